@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans import features, panel
+from tessera.plans import (
+    case_reports, features, models, panel, panel_reports, quality, static_reports,
+    weather_reports)
 from tessera.plans.config import DEFAULT
 from tessera.session import new_run_dir
 from tessera.sources import SourceSet, read_table, store_table
@@ -64,3 +66,259 @@ def daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def capital_country_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.capital_country_map(SourceSet(spark, source_dir).countries)
+
+
+# Weather reports.
+
+def city_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.city_daily_weather(SourceSet(spark, source_dir).weather)
+
+
+def daytime_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.daytime_temperature(SourceSet(spark, source_dir).weather)
+
+
+def rainy_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.rainy_hours(SourceSet(spark, source_dir).weather)
+
+
+def daily_max_gust(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.daily_max_gust(SourceSet(spark, source_dir).weather)
+
+
+def night_only_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return weather_reports.night_only_days(src.weather, src.countries)
+
+
+def capital_weather_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return weather_reports.capital_weather_gaps(src.weather, src.countries)
+
+
+def weather_monthly_climate(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return weather_reports.weather_monthly_climate(
+        features.daily_weather(src.weather, src.countries))
+
+
+def weather_repeated_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.weather_repeated_readings(SourceSet(spark, source_dir).weather)
+
+
+def temperature_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.temperature_quantiles_approx(SourceSet(spark, source_dir).weather)
+
+
+def reporting_cities_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.reporting_cities_approx(SourceSet(spark, source_dir).weather)
+
+
+def heavy_hitter_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.heavy_hitter_cities(SourceSet(spark, source_dir).weather)
+
+
+# Case and testing reports.
+
+def _grid(src: SourceSet) -> DataFrame:
+    return case_reports.spine_calendar_grid(src.covid19_basic_differences)
+
+
+def calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.calendar_features(SourceSet(spark, source_dir).covid19_basic_differences)
+
+
+def spine_calendar_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _grid(SourceSet(spark, source_dir))
+
+
+def cumulative_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.cumulative_cases(_grid(SourceSet(spark, source_dir)))
+
+
+def rolling_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.rolling_cases(_grid(SourceSet(spark, source_dir)))
+
+
+def first_case_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.first_case_date(SourceSet(spark, source_dir).covid19_basic_differences)
+
+
+def early_growth_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return case_reports.early_growth_rate(
+        case_reports.cumulative_cases(_grid(src)),
+        case_reports.first_case_date(src.covid19_basic_differences))
+
+
+def weekday_reporting_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.weekday_reporting_effect(_grid(SourceSet(spark, source_dir)))
+
+
+def cases_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.cases_quantiles_approx(
+        SourceSet(spark, source_dir).covid19_basic_differences)
+
+
+def positivity_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return case_reports.positivity_rate(_grid(src), src.lookup_table, src.covid19_tests)
+
+
+def tests_fill_forward(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return case_reports.tests_fill_forward(_grid(src), src.lookup_table, src.covid19_tests)
+
+
+def country_period_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return case_reports.country_period_totals(src.covid19_basic_differences, src.covid19_tests,
+                                              src.lookup_table, src.countries)
+
+
+def top_countries_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.top_countries_per_capita(country_period_totals(spark, source_dir))
+
+
+def tests_performed_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.tests_performed_series(SourceSet(spark, source_dir).covid19_tests)
+
+
+def tests_double_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.tests_double_reported(SourceSet(spark, source_dir).covid19_tests)
+
+
+def tests_series_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_reports.tests_series_inventory(SourceSet(spark, source_dir).covid19_tests)
+
+
+# Static-source reports.
+
+def key_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return static_reports.crosswalk(src.lookup_table, src.countries)
+
+
+def period_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.life_change(SourceSet(spark, source_dir).life_expectancy)
+
+
+def economy_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.economy_snapshot(SourceSet(spark, source_dir).economies)
+
+
+def economy_year_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.economy_year_dedup(SourceSet(spark, source_dir).economies)
+
+
+def economy_period_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.economy_period_change(SourceSet(spark, source_dir).economies)
+
+
+def gdp_per_capita_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.gdp_per_capita_series(SourceSet(spark, source_dir).economies)
+
+
+def latest_gini(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.latest_gini(SourceSet(spark, source_dir).economies)
+
+
+def share_of_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.religion_share_rows(SourceSet(spark, source_dir).religions)
+
+
+def religion_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.religion_totals(SourceSet(spark, source_dir).religions)
+
+
+def religion_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.religion_pivot(SourceSet(spark, source_dir).religions)
+
+
+def dominant_religion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.dominant_religion(
+        static_reports.religion_share_rows(SourceSet(spark, source_dir).religions))
+
+
+def share_sum_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return static_reports.share_sum_check(features.religion_shares(src.religions, src.countries))
+
+
+def religion_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return static_reports.religion_share_trend(SourceSet(spark, source_dir).religions)
+
+
+def _profile(src: SourceSet) -> DataFrame:
+    return features.country_profile(src.lookup_table, src.countries, src.life_expectancy,
+                                    src.economies)
+
+
+def country_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return static_reports.country_features(
+        _profile(src), features.religion_shares(src.religions, src.countries))
+
+
+# Data-quality reports.
+
+def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_validation(SourceSet(spark, source_dir))
+
+
+def unmatched_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unmatched_names(SourceSet(spark, source_dir))
+
+
+def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return quality.coverage_report(build_panel(src, sort=False), src.covid19_basic_differences)
+
+
+def distinct_names_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.distinct_names_approx(SourceSet(spark, source_dir))
+
+
+def name_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.name_components(SourceSet(spark, source_dir))
+
+
+# Panel summaries and models.
+
+def season_weekend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return panel_reports.season_weekend_summary(
+        build_panel(SourceSet(spark, source_dir), sort=False))
+
+
+def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return panel_reports.feature_correlations(
+        build_panel(SourceSet(spark, source_dir), sort=False))
+
+
+def weekly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return panel_reports.weekly_panel(build_panel(SourceSet(spark, source_dir), sort=False))
+
+
+def panel_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A seeded ten-percent sample of the stored panel."""
+    src = SourceSet(spark, source_dir)
+    stored = _stored(build_panel(src, sort=False), "panel_sample", "daily_panel")
+    return panel_reports.panel_sample(stored)
+
+
+def infection_model_ols(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.least_squares(build_panel(SourceSet(spark, source_dir), sort=False))
+
+
+def infection_model_poisson(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.poisson_regression(build_panel(SourceSet(spark, source_dir), sort=False))
+
+
+def country_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.country_clusters(country_features(spark, source_dir))
+
+
+def feature_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    return models.impute_panel(build_panel(src, sort=False), _profile(src),
+                               features.religion_shares(src.religions, src.countries))
