@@ -322,3 +322,62 @@ def feature_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceSet(spark, source_dir)
     return models.impute_panel(build_panel(src, sort=False), _profile(src),
                                features.religion_shares(src.religions, src.countries))
+
+
+# Stored, resumable jobs.
+
+def panel_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the staged panel job in a fresh job folder and return the stored panel."""
+    from tessera.plans import staged
+    return staged.run_panel_job(spark, source_dir, new_run_dir(spark, "panel_from_sources"))
+
+
+def panel_refresh_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the panel of the early case rows, merge the later ones, return the result."""
+    from tessera.plans import staged
+    return staged.run_refresh_job(spark, source_dir, new_run_dir(spark, "panel_refresh"))
+
+
+# Streaming jobs: each drains its stream (files present now) and returns the result.
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = new_run_dir(spark, job)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def weather_stream_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tessera.streaming import rollups, sources
+    src = SourceSet(spark, source_dir)
+    out, ckpt = _stream_dirs(spark, "weather_stream_rollup")
+    readings = sources.read_stream(spark, src.path("weather"), "weather")
+    return rollups.weather_stream_rollup(readings, src.countries, out, ckpt)
+
+
+def tests_stream_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tessera.streaming import rollups, sources
+    src = SourceSet(spark, source_dir)
+    out, ckpt = _stream_dirs(spark, "tests_stream_series")
+    reports = sources.read_stream(spark, src.path("covid19_tests"), "covid19_tests")
+    return rollups.tests_stream_series(reports, out, ckpt)
+
+
+def cases_stream_weekly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tessera.streaming import rollups, sources
+    src = SourceSet(spark, source_dir)
+    out, ckpt = _stream_dirs(spark, "cases_stream_weekly_totals")
+    cases = sources.read_stream(spark, src.path("covid19_basic_differences"),
+                                "covid19_basic_differences")
+    return rollups.cases_stream_weekly_totals(cases, out, ckpt)
+
+
+def cases_stream_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored feature tables first, then the case stream enriched against them."""
+    from tessera.plans import staged
+    from tessera.streaming import enrich, sources
+    src = SourceSet(spark, source_dir)
+    run = new_run_dir(spark, "cases_stream_panel")
+    stages = staged.stored_features(src, f"{run}/features")
+    cases = sources.read_stream(spark, src.path("covid19_basic_differences"),
+                                "covid19_basic_differences")
+    return enrich.cases_stream_panel(cases, src.covid19_tests, stages, f"{run}/out",
+                                     f"{run}/checkpoint")

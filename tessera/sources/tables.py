@@ -36,7 +36,10 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     spark = df.sparkSession
     if table_exists(spark, path):
         raise TableExists(f"table already stored at {path}")
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    # Names starting with "_" are skipped by Spark's file listing, so an
+    # abandoned staging folder never shows up as data or as a partition.
+    parent_path, _, leaf = path.rstrip("/").rpartition("/")
+    staging = f"{parent_path}/_staging-{leaf}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
