@@ -9,7 +9,6 @@ stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.plans import (
     case_reports, features, models, panel, panel_reports, quality, static_reports,
@@ -61,7 +60,7 @@ def daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 24-column panel, stored sorted by country and returned sorted."""
     src = SourceSet(spark, source_dir)
     stored = _stored(build_panel(src), "daily_panel", "daily_panel")
-    return stored.orderBy(F.col("country").asc_nulls_first())
+    return panel.sort_by_country(stored)
 
 
 def capital_country_map(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,10 +49,20 @@ def assemble_panel(cases: DataFrame, tests: DataFrame, profile: DataFrame,
     calendar = {"weekend": weekend_flag(F.col("date")), "season": season_code(F.col("date"))}
     out = df.select(*[calendar[c].alias(c) if c in calendar else F.col(c) for c in PANEL_COLUMNS])
     if sort:
-        out = out.orderBy(F.col("country").asc_nulls_first())
+        out = sort_by_country(out)
     return out
 
 
+def sort_by_country(panel: DataFrame) -> DataFrame:
+    """Ascending by country, NULLs first.
+
+    The date is a tiebreaker: the range partitioning of the sort can then
+    cut a country holding a large part of the rows into several partitions
+    instead of handing all of them to one task.
+    """
+    return panel.orderBy(F.col("country").asc_nulls_first(), F.col("date").asc_nulls_first())
+
+
 def _panel_sql() -> str:
     from tessera.plans.features import (
         COUNTRY_PROFILE_SQL, DAILY_WEATHER_SQL, RELIGION_SHARES_SQL)

@@ -23,27 +23,28 @@ def season_weekend_summary(panel: DataFrame) -> DataFrame:
 def feature_correlations(panel: DataFrame) -> DataFrame:
     """Pearson correlation of each feature with the confirmed count.
 
-    All 21 correlations come from one global aggregation (sample variances
-    and covariance, each over the rows where both values are present), which
-    Spark combines per task before a single final merge.
+    The panel is unpivoted to (feature, value, confirmed) rows and grouped
+    by feature: four aggregates (count, covariance, two variances) over the
+    rows where both values are present, combined per task before one small
+    shuffle of at most one row per feature and task.
     """
     y = F.col("confirmed").cast("double")
-    aggs = []
-    for i, name in enumerate(FEATURES):
-        x = F.col(name).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xb, yb = F.when(both, x), F.when(both, y)
-        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_samp(xb, yb).alias(f"c{i}"),
-                 F.var_samp(xb).alias(f"vx{i}"), F.var_samp(yb).alias(f"vy{i}")]
-    wide = panel.agg(*aggs)
-    rows = []
-    for i, name in enumerate(FEATURES):
-        corr = F.when(F.col(f"n{i}") >= 2, F.try_divide(
-            F.col(f"c{i}"), F.sqrt(F.col(f"vx{i}") * F.col(f"vy{i}"))))
-        corr = F.when((F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0), corr)
-        rows.append(F.struct(F.lit(name).alias("feature"), F.col(f"n{i}").alias("n"),
-                             corr.alias("correlation")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("x"))
+        for name in FEATURES])).alias("p")
+    long = (panel.filter(F.col("confirmed").isNotNull())
+            .select(y.alias("y"), pairs)
+            .select("p.feature", "p.x", "y")
+            .filter(F.col("x").isNotNull()))
+    stats = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("c"),
+        F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
+    corr = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
+                  F.try_divide(F.col("c"), F.sqrt(F.col("vx") * F.col("vy"))))
+    names = panel.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
+    joined = names.join(stats, "feature", "left")
+    return joined.select("feature", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                         corr.alias("correlation"))
 
 
 def weekly_panel(panel: DataFrame) -> DataFrame:
