@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import (
-    case_reports, features, models, panel, panel_reports, quality, static_reports,
+    case_reports, features, models, panel, panel_reports, quality, staged, static_reports,
     weather_reports)
 from tessera.plans.config import DEFAULT
 from tessera.session import new_run_dir
@@ -46,8 +46,12 @@ def daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
                    "daily_weather", "daily_weather")
 
 
-def build_panel(src: SourceSet, sort: bool = True) -> DataFrame:
-    """The panel computed lazily from the raw sources."""
+def lazy_panel(src: SourceSet, sort: bool = True) -> DataFrame:
+    """The panel as one plan straight from the raw sources, nothing stored.
+
+    The planner cannot size the derived feature tables here, so the case
+    rows are shuffled for the joins; ``build_panel`` avoids that.
+    """
     return panel.assemble_panel(
         src.covid19_basic_differences, panel.tests_series(src.covid19_tests),
         features.country_profile(src.lookup_table, src.countries,
@@ -56,10 +60,24 @@ def build_panel(src: SourceSet, sort: bool = True) -> DataFrame:
         features.daily_weather(src.weather, src.countries), DEFAULT, sort=sort)
 
 
+def build_panel(src: SourceSet, sort: bool = True) -> DataFrame:
+    """The panel over freshly stored feature tables.
+
+    The three feature tables are small (a row per country or per
+    country-day) but derived, and the weather one costs a full pass over the
+    readings. Stored once, the planner reads their real size, so each joins
+    the case rows by broadcast when it fits the broadcast threshold: the case
+    rows are scanned once and never shuffled. A table over the threshold
+    falls back to a sort-merge join.
+    """
+    stages = staged.stored_features(src, new_run_dir(src.spark, "features"))
+    return staged.panel_from_stages(src.covid19_basic_differences, src.covid19_tests,
+                                    stages, DEFAULT, sort=sort)
+
+
 def daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 24-column panel, stored sorted by country and returned sorted."""
-    src = SourceSet(spark, source_dir)
-    stored = _stored(build_panel(src), "daily_panel", "daily_panel")
+    """The 24-column panel, stored with its feature tables, returned sorted by country."""
+    stored = staged.run_panel_job(spark, source_dir, new_run_dir(spark, "daily_panel"))
     return panel.sort_by_country(stored)
 
 
@@ -327,13 +345,11 @@ def feature_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the staged panel job in a fresh job folder and return the stored panel."""
-    from tessera.plans import staged
     return staged.run_panel_job(spark, source_dir, new_run_dir(spark, "panel_from_sources"))
 
 
 def panel_refresh_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the panel of the early case rows, merge the later ones, return the result."""
-    from tessera.plans import staged
     return staged.run_refresh_job(spark, source_dir, new_run_dir(spark, "panel_refresh"))
 
 
@@ -371,7 +387,6 @@ def cases_stream_weekly_totals(spark: SparkSession, source_dir: str) -> DataFram
 
 def cases_stream_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored feature tables first, then the case stream enriched against them."""
-    from tessera.plans import staged
     from tessera.streaming import enrich, sources
     src = SourceSet(spark, source_dir)
     run = new_run_dir(spark, "cases_stream_panel")

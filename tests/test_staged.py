@@ -33,7 +33,7 @@ def test_rerun_reuses_stored_stages(spark, sf001, tmp_path):
     assert before == after
     uninterrupted = staged.run_panel_job(spark, sf001, str(tmp_path / "job2"))
     assert rows(resumed) == rows(uninterrupted)
-    assert rows(resumed) == rows(jobs.build_panel(src, sort=False))
+    assert rows(resumed) == rows(jobs.lazy_panel(src, sort=False))
     # A third run finds everything stored and rebuilds nothing.
     assert rows(staged.run_panel_job(spark, sf001, job)) == rows(uninterrupted)
 
@@ -41,7 +41,7 @@ def test_rerun_reuses_stored_stages(spark, sf001, tmp_path):
 def test_merge_replaces_keys_and_is_idempotent(spark, odd, tmp_path):
     once = staged.run_refresh_job(spark, odd, str(tmp_path / "a"), merges=1)
     twice = staged.run_refresh_job(spark, odd, str(tmp_path / "b"), merges=2)
-    full = jobs.build_panel(SourceSet(spark, odd), sort=False)
+    full = jobs.lazy_panel(SourceSet(spark, odd), sort=False)
     assert rows(once) == rows(full)
     assert rows(twice) == rows(full)
 
