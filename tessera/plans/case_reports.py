@@ -61,6 +61,39 @@ def rolling_cases(grid: DataFrame, days: int = 7) -> DataFrame:
                        F.count(F.lit(1)).over(w).cast("int").alias("days_in_window"))
 
 
+def panel_missing_days(grid: DataFrame) -> DataFrame:
+    """Per country, days of the range with no case row, told apart from zero counts.
+
+    ``missing_days`` have no row at all; ``null_count_days`` have rows whose
+    counts are all NULL; ``zero_count_days`` report 0. The longest run of
+    consecutive missing days uses gaps and islands: along a country's dates,
+    a missing day minus the number of missing days so far is the same for
+    every day of one run. The window runs over at most the range's days per
+    country, and both aggregations combine partial rows before the shuffle.
+    """
+    absent = F.col("reported_rows") == 0
+    so_far = F.sum(absent.cast("int")).over(
+        _by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    keyed = grid.select("country", "date", "confirmed", absent.alias("_absent"),
+                        F.when(absent, F.date_sub(F.col("date"), so_far)).alias("_run"))
+    per_run = keyed.groupBy("country", "_run").agg(
+        F.count(F.lit(1)).alias("_days"),
+        F.count_if(F.col("_absent")).alias("_missing"),
+        F.count_if(~F.col("_absent") & F.col("confirmed").isNull()).alias("_null"),
+        F.count_if(F.col("confirmed") == 0).alias("_zero"),
+        F.min(F.when(F.col("_absent"), F.col("date"))).alias("_first"),
+        F.max(F.when(F.col("_absent"), F.col("date"))).alias("_last"))
+    return per_run.groupBy("country").agg(
+        F.sum("_days").cast("bigint").alias("grid_days"),
+        F.sum("_missing").cast("bigint").alias("missing_days"),
+        F.sum("_null").cast("bigint").alias("null_count_days"),
+        F.sum("_zero").cast("bigint").alias("zero_count_days"),
+        F.min("_first").alias("first_missing_date"),
+        F.max("_last").alias("last_missing_date"),
+        F.coalesce(F.max(F.when(F.col("_run").isNotNull(), F.col("_days"))), F.lit(0))
+        .cast("bigint").alias("longest_missing_run"))
+
+
 def first_case_date(cases: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """First date with a positive count per country, with totals over all rows."""
     first = F.min(F.when(F.col("confirmed") > 0, F.col("date")))
@@ -250,6 +283,29 @@ LEFT JOIN (SELECT country, date, sum(confirmed) AS confirmed, count(*) AS report
 
 SPINE_CALENDAR_GRID_SQL = _GRID_SQL
 
+PANEL_MISSING_DAYS_SQL = f"""
+WITH g AS ({_GRID_SQL}),
+runs AS (
+    SELECT country, date - CAST(row_number() OVER (PARTITION BY country ORDER BY date) AS INTEGER)
+           AS island
+    FROM g WHERE reported_rows = 0),
+longest AS (
+    SELECT country, max(n) AS longest
+    FROM (SELECT country, island, count(*) AS n FROM runs GROUP BY country, island)
+    GROUP BY country)
+SELECT g.country,
+       CAST(count(*) AS BIGINT) AS grid_days,
+       CAST(count(*) FILTER (WHERE reported_rows = 0) AS BIGINT) AS missing_days,
+       CAST(count(*) FILTER (WHERE reported_rows > 0 AND confirmed IS NULL) AS BIGINT)
+           AS null_count_days,
+       CAST(count(*) FILTER (WHERE confirmed = 0) AS BIGINT) AS zero_count_days,
+       min(date) FILTER (WHERE reported_rows = 0) AS first_missing_date,
+       max(date) FILTER (WHERE reported_rows = 0) AS last_missing_date,
+       CAST(coalesce(any_value(l.longest), 0) AS BIGINT) AS longest_missing_run
+FROM g LEFT JOIN longest l ON l.country = g.country
+GROUP BY g.country
+"""
+
 CALENDAR_FEATURES_SQL = """
 SELECT country, date, confirmed,
        CAST(CASE WHEN isodow(date) IN (6, 7) THEN 1 ELSE 0 END AS INTEGER) AS weekend,

@@ -149,6 +149,11 @@ def spine_calendar_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     return _grid(SourceSet(spark, source_dir))
 
 
+def panel_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, range days without a case row, NULL-count days and zero days."""
+    return case_reports.panel_missing_days(_grid(SourceSet(spark, source_dir)))
+
+
 def cumulative_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.cumulative_cases(_grid(SourceSet(spark, source_dir)))
 
