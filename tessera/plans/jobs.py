@@ -123,6 +123,11 @@ def weather_repeated_readings(spark: SparkSession, source_dir: str) -> DataFrame
     return weather_reports.weather_repeated_readings(SourceSet(spark, source_dir).weather)
 
 
+def weather_station_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slots read more than once, with each measure's spread across the readings."""
+    return weather_reports.weather_station_spread(SourceSet(spark, source_dir).weather)
+
+
 def temperature_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_reports.temperature_quantiles_approx(SourceSet(spark, source_dir).weather)
 

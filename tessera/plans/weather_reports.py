@@ -113,6 +113,36 @@ def weather_repeated_readings(weather: DataFrame) -> DataFrame:
                     "temp_spread"))
 
 
+# Measures read at every weather slot, compared across repeated readings.
+SLOT_MEASURES = ("temp", "rain", "gust", "wind", "humidity", "cloud", "pressure")
+
+
+def weather_station_spread(weather: DataFrame,
+                           measures: tuple[str, ...] = SLOT_MEASURES) -> DataFrame:
+    """Slots read more than once, with the spread of every measure across the readings.
+
+    Several stations can report under one city name; their readings of one
+    slot should agree. Per measure, the spread is the largest minus the
+    smallest non-NULL value (NULL when none is present), and a measure is
+    partly missing when some readings hold it and others do not. One
+    aggregation per slot of minima, maxima and counts, all combined per map
+    task before the shuffle.
+    """
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    for m in measures:
+        aggs += [F.max(m).alias(f"_max_{m}"), F.min(m).alias(f"_min_{m}"),
+                 F.count(m).alias(f"_n_{m}")]
+    slots = weather.groupBy("city", "date", "hour").agg(*aggs).filter(F.col("readings") > 1)
+    spreads = {m: (F.col(f"_max_{m}") - F.col(f"_min_{m}")).cast("double") for m in measures}
+    disagreeing = sum((F.coalesce(spreads[m], F.lit(0.0)) > 0).cast("int") for m in measures)
+    partly = sum(((F.col(f"_n_{m}") > 0) & (F.col(f"_n_{m}") < F.col("readings"))).cast("int")
+                 for m in measures)
+    return slots.select("city", "date", "hour", "readings",
+                        *[spreads[m].alias(f"{m}_spread") for m in measures],
+                        disagreeing.alias("measures_disagreeing"),
+                        partly.alias("measures_partly_missing"))
+
+
 def temperature_quantiles_approx(weather: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of temperature per city.
 
@@ -232,3 +262,33 @@ FROM ({DAILY_WEATHER_SQL}) GROUP BY country, date_trunc('month', date)
 
 
 WEATHER_MONTHLY_CLIMATE_SQL = _monthly_sql()
+
+WEATHER_STATION_SPREAD_SQL = """
+SELECT city, date, hour, CAST(count(*) AS BIGINT) AS readings,
+       CAST(max(temp) - min(temp) AS DOUBLE) AS temp_spread,
+       CAST(max(rain) - min(rain) AS DOUBLE) AS rain_spread,
+       CAST(max(gust) - min(gust) AS DOUBLE) AS gust_spread,
+       CAST(max(wind) - min(wind) AS DOUBLE) AS wind_spread,
+       CAST(max(humidity) - min(humidity) AS DOUBLE) AS humidity_spread,
+       CAST(max(cloud) - min(cloud) AS DOUBLE) AS cloud_spread,
+       CAST(max(pressure) - min(pressure) AS DOUBLE) AS pressure_spread,
+       CAST((coalesce(max(temp) - min(temp), 0) > 0)::INT
+            + (coalesce(max(rain) - min(rain), 0) > 0)::INT
+            + (coalesce(max(gust) - min(gust), 0) > 0)::INT
+            + (coalesce(max(wind) - min(wind), 0) > 0)::INT
+            + (coalesce(max(humidity) - min(humidity), 0) > 0)::INT
+            + (coalesce(max(cloud) - min(cloud), 0) > 0)::INT
+            + (coalesce(max(pressure) - min(pressure), 0) > 0)::INT AS INTEGER)
+           AS measures_disagreeing,
+       CAST((count(temp) BETWEEN 1 AND count(*) - 1)::INT
+            + (count(rain) BETWEEN 1 AND count(*) - 1)::INT
+            + (count(gust) BETWEEN 1 AND count(*) - 1)::INT
+            + (count(wind) BETWEEN 1 AND count(*) - 1)::INT
+            + (count(humidity) BETWEEN 1 AND count(*) - 1)::INT
+            + (count(cloud) BETWEEN 1 AND count(*) - 1)::INT
+            + (count(pressure) BETWEEN 1 AND count(*) - 1)::INT AS INTEGER)
+           AS measures_partly_missing
+FROM weather
+GROUP BY city, date, hour
+HAVING count(*) > 1
+"""
