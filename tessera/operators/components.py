@@ -14,8 +14,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, key: list[str],
     prefixed ``a_`` and ``b_`` (one row per edge, either direction). Labels
     spread along edges one hop per round (min-label propagation) until no
     label changes, so a chain of any length converges. Each round is one join
-    and one aggregation; the labels are checkpointed to the session's
-    checkpoint folder every round so the plan does not grow with the rounds.
+    and one aggregation. The edges in both directions are checkpointed once,
+    so rounds read them instead of recomputing them from the sources; the
+    labels are checkpointed to the session's checkpoint folder every round so
+    the plan does not grow with the rounds.
     """
     a = [f"a_{k}" for k in key]
     b = [f"b_{k}" for k in key]
@@ -23,7 +25,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, key: list[str],
                          *[F.col(c).alias(f"v_{k}") for c, k in zip(b, key)])
             .unionByName(edges.select(*[F.col(c).alias(f"u_{k}") for c, k in zip(b, key)],
                                       *[F.col(c).alias(f"v_{k}") for c, k in zip(a, key)]))
-            .distinct())
+            .distinct().checkpoint())
     labels = nodes.select(*key, F.col(label).alias("_label")).distinct().checkpoint()
     while True:
         neighbour = (both.join(labels.select(*[F.col(k).alias(f"v_{k}") for k in key],
