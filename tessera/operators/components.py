@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, *, key: list[str],
                          label: str) -> DataFrame:
@@ -19,6 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, key: list[str],
     labels are checkpointed to the session's checkpoint folder every round so
     the plan does not grow with the rounds.
     """
+    shared_dir(nodes.sparkSession)
     a = [f"a_{k}" for k in key]
     b = [f"b_{k}" for k in key]
     both = (edges.select(*[F.col(c).alias(f"u_{k}") for c, k in zip(a, key)],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +39,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables and streaming checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    set with ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local folder: executors on other hosts could not see it.
+    set with ``SparkContext.setCheckpointDir``). When neither is set and the
+    session runs in local mode, every task runs on this one machine, so a
+    fresh folder on its disk is set as the checkpoint folder and used. On a
+    cluster there is no such fallback: executors on other hosts could not see
+    a machine-local folder.
     """
     folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
@@ -51,6 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             folder = jdir.get()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-local-"))
+        folder = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not folder:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir to a folder "
