@@ -82,44 +82,53 @@ def daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def capital_country_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One country and code per capital name, and how many countries share the name."""
     return features.capital_country_map(SourceSet(spark, source_dir).countries)
 
 
 # Weather reports.
 
 def city_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily weather of every reporting city, by the rules of the capital table."""
     return weather_reports.city_daily_weather(SourceSet(spark, source_dir).weather)
 
 
 def daytime_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean daytime temperature per city and day in the panel range."""
     return weather_reports.daytime_temperature(SourceSet(spark, source_dir).weather)
 
 
 def rainy_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours with rain per city and day in the panel range, three per rainy reading."""
     return weather_reports.rainy_hours(SourceSet(spark, source_dir).weather)
 
 
 def daily_max_gust(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strongest gust per city and day over all readings."""
     return weather_reports.daily_max_gust(SourceSet(spark, source_dir).weather)
 
 
 def night_only_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capital days in range with readings but none in daytime, which the daily table drops."""
     src = SourceSet(spark, source_dir)
     return weather_reports.night_only_days(src.weather, src.countries)
 
 
 def capital_weather_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, capital days in range with daytime readings, night-only or none."""
     src = SourceSet(spark, source_dir)
     return weather_reports.capital_weather_gaps(src.weather, src.countries)
 
 
 def weather_monthly_climate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly climate per country from its capital's daily weather."""
     src = SourceSet(spark, source_dir)
     return weather_reports.weather_monthly_climate(
         features.daily_weather(src.weather, src.countries))
 
 
 def weather_repeated_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slots read more than once, with exact copies and the temperature spread."""
     return weather_reports.weather_repeated_readings(SourceSet(spark, source_dir).weather)
 
 
@@ -129,14 +138,17 @@ def weather_station_spread(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def temperature_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of temperature per city."""
     return weather_reports.temperature_quantiles_approx(SourceSet(spark, source_dir).weather)
 
 
 def reporting_cities_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct reporting cities per date."""
     return weather_reports.reporting_cities_approx(SourceSet(spark, source_dir).weather)
 
 
 def heavy_hitter_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cities holding an outsized share of all readings, with their reading counts."""
     return weather_reports.heavy_hitter_cities(SourceSet(spark, source_dir).weather)
 
 
@@ -147,10 +159,12 @@ def _grid(src: SourceSet) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekend flag and season code of every case row."""
     return case_reports.calendar_features(SourceSet(spark, source_dir).covid19_basic_differences)
 
 
 def spine_calendar_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every case-data country crossed with every day of the range, repeats collapsed."""
     return _grid(SourceSet(spark, source_dir))
 
 
@@ -160,18 +174,22 @@ def panel_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cumulative_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of confirmed cases per country over the complete grid."""
     return case_reports.cumulative_cases(_grid(SourceSet(spark, source_dir)))
 
 
 def rolling_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing seven-day mean of confirmed cases per country over the complete grid."""
     return case_reports.rolling_cases(_grid(SourceSet(spark, source_dir)))
 
 
 def first_case_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First day with a positive count per country, with totals over all its rows."""
     return case_reports.first_case_date(SourceSet(spark, source_dir).covid19_basic_differences)
 
 
 def early_growth_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exponential growth rate of cumulative cases over each country's first 30 days."""
     src = SourceSet(spark, source_dir)
     return case_reports.early_growth_rate(
         case_reports.cumulative_cases(_grid(src)),
@@ -179,100 +197,122 @@ def early_growth_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekday_reporting_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each weekday's share of a country's confirmed cases, to expose weekend dips."""
     return case_reports.weekday_reporting_effect(_grid(SourceSet(spark, source_dir)))
 
 
 def cases_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of daily confirmed counts per country."""
     return case_reports.cases_quantiles_approx(
         SourceSet(spark, source_dir).covid19_basic_differences)
 
 
 def positivity_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed cases per test performed, per country and day."""
     src = SourceSet(spark, source_dir)
     return case_reports.positivity_rate(_grid(src), src.lookup_table, src.covid19_tests)
 
 
 def tests_fill_forward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test counts per grid day, days without one filled from the latest earlier figure."""
     src = SourceSet(spark, source_dir)
     return case_reports.tests_fill_forward(_grid(src), src.lookup_table, src.covid19_tests)
 
 
 def country_period_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases and tests per country over the range, with cases per 100,000 people."""
     src = SourceSet(spark, source_dir)
     return case_reports.country_period_totals(src.covid19_basic_differences, src.covid19_tests,
                                               src.lookup_table, src.countries)
 
 
 def top_countries_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten countries with the most cases per 100,000 people."""
     return case_reports.top_countries_per_capita(country_period_totals(spark, source_dir))
 
 
 def tests_performed_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 'tests performed' series, one row per code and day."""
     return case_reports.tests_performed_series(SourceSet(spark, source_dir).covid19_tests)
 
 
 def tests_double_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country-days reported under more than one testing series."""
     return case_reports.tests_double_reported(SourceSet(spark, source_dir).covid19_tests)
 
 
 def tests_series_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which testing series each code reports, over which dates and how often."""
     return case_reports.tests_series_inventory(SourceSet(spark, source_dir).covid19_tests)
 
 
 # Static-source reports.
 
 def key_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country-level lookup names linked to the attributes table through the code."""
     src = SourceSet(spark, source_dir)
     return static_reports.crosswalk(src.lookup_table, src.countries)
 
 
 def period_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Life-expectancy change from 1965 to 2015 per country, the years paired by name."""
     return features.life_change(SourceSet(spark, source_dir).life_expectancy)
 
 
 def economy_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gini of the Gini year beside mortality and GDP per person of the economy year."""
     return features.economy_snapshot(SourceSet(spark, source_dir).economies)
 
 
 def economy_year_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One economy-year row per country, repeats collapsed."""
     return static_reports.economy_year_dedup(SourceSet(spark, source_dir).economies)
 
 
 def economy_period_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in GDP per person and under-5 mortality from 2016 to 2019 per country."""
     return static_reports.economy_period_change(SourceSet(spark, source_dir).economies)
 
 
 def gdp_per_capita_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GDP per person for every country and year of the economy source."""
     return static_reports.gdp_per_capita_series(SourceSet(spark, source_dir).economies)
 
 
 def latest_gini(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most recent reported Gini coefficient per country up to 2019, with its year."""
     return static_reports.latest_gini(SourceSet(spark, source_dir).economies)
 
 
 def share_of_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each religion row's percentage of its country's positive population, long form."""
     return static_reports.religion_share_rows(SourceSet(spark, source_dir).religions)
 
 
 def religion_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total positive population per country and year of the religion source."""
     return static_reports.religion_totals(SourceSet(spark, source_dir).religions)
 
 
 def religion_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Religion populations as one row per country and year, a column per label."""
     return static_reports.religion_pivot(SourceSet(spark, source_dir).religions)
 
 
 def dominant_religion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The religion with the largest share of each country's population."""
     return static_reports.dominant_religion(
         static_reports.religion_share_rows(SourceSet(spark, source_dir).religions))
 
 
 def share_sum_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries whose religion shares do not add up to about 100 percent."""
     src = SourceSet(spark, source_dir)
     return static_reports.share_sum_check(features.religion_shares(src.religions, src.countries))
 
 
 def religion_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each religion's share between the census and projection years."""
     return static_reports.religion_share_trend(SourceSet(spark, source_dir).religions)
 
 
@@ -282,6 +322,7 @@ def _profile(src: SourceSet) -> DataFrame:
 
 
 def country_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per country-level name with all static features and religion shares."""
     src = SourceSet(spark, source_dir)
     return static_reports.country_features(
         _profile(src), features.religion_shares(src.religions, src.countries))
@@ -290,39 +331,47 @@ def country_features(spark: SparkSession, source_dir: str) -> DataFrame:
 # Data-quality reports.
 
 def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: rows read, rows missing a key part, rows sharing a key."""
     return quality.source_validation(SourceSet(spark, source_dir))
 
 
 def unmatched_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names and codes that find no partner in the panel's joins, with row counts."""
     return quality.unmatched_names(SourceSet(spark, source_dir))
 
 
 def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, how many panel rows received each kind of feature."""
     src = SourceSet(spark, source_dir)
     return quality.coverage_report(build_panel(src, sort=False), src.covid19_basic_differences)
 
 
 def distinct_names_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct country names per source, to size the name matching."""
     return quality.distinct_names_approx(SourceSet(spark, source_dir))
 
 
 def name_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of names and codes across all sources that denote one country."""
     return quality.name_components(SourceSet(spark, source_dir))
 
 
 # Panel summaries and models.
 
 def season_weekend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean daily confirmed count by season code and weekend flag."""
     return panel_reports.season_weekend_summary(
         build_panel(SourceSet(spark, source_dir), sort=False))
 
 
 def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of each panel feature with the confirmed count."""
     return panel_reports.feature_correlations(
         build_panel(SourceSet(spark, source_dir), sort=False))
 
 
 def weekly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel rolled up to country-weeks."""
     return panel_reports.weekly_panel(build_panel(SourceSet(spark, source_dir), sort=False))
 
 
@@ -334,18 +383,22 @@ def panel_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def infection_model_ols(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares coefficients explaining confirmed counts by panel features."""
     return models.least_squares(build_panel(SourceSet(spark, source_dir), sort=False))
 
 
 def infection_model_poisson(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Poisson regression (log link) of confirmed counts on panel features."""
     return models.poisson_regression(build_panel(SourceSet(spark, source_dir), sort=False))
 
 
 def country_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries grouped into clusters of similar static features."""
     return models.country_clusters(country_features(spark, source_dir))
 
 
 def feature_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel with missing static and weather features filled in."""
     src = SourceSet(spark, source_dir)
     return models.impute_panel(build_panel(src, sort=False), _profile(src),
                                features.religion_shares(src.religions, src.countries))
@@ -371,6 +424,7 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def weather_stream_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily capital weather maintained from readings arriving as a stream."""
     from tessera.streaming import rollups, sources
     src = SourceSet(spark, source_dir)
     out, ckpt = _stream_dirs(spark, "weather_stream_rollup")
@@ -379,6 +433,7 @@ def weather_stream_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tests_stream_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 'tests performed' series maintained from test reports arriving as a stream."""
     from tessera.streaming import rollups, sources
     src = SourceSet(spark, source_dir)
     out, ckpt = _stream_dirs(spark, "tests_stream_series")
@@ -387,6 +442,7 @@ def tests_stream_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cases_stream_weekly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly confirmed totals per country maintained from a stream of case rows."""
     from tessera.streaming import rollups, sources
     src = SourceSet(spark, source_dir)
     out, ckpt = _stream_dirs(spark, "cases_stream_weekly_totals")
