@@ -94,6 +94,32 @@ def panel_missing_days(grid: DataFrame) -> DataFrame:
         .cast("bigint").alias("longest_missing_run"))
 
 
+def lagged_case_features(grid: DataFrame, lags: tuple[int, ...] = (1, 7, 14),
+                         days: int = 7) -> DataFrame:
+    """Earlier counts and week-over-week growth per country and grid day.
+
+    Models of daily counts use the recent past as inputs. On the complete
+    grid one row is one day, so a lag of n rows is n calendar days; a lag
+    keeps a NULL count NULL. ``cases_7d`` and ``cases_prev_7d`` sum the last
+    ``days`` days and the ``days`` before them (NULL counted as 0), and the
+    growth ratio is their quotient once both windows are full, NULL for a
+    zero earlier week. Windows are partitioned by country and never hold
+    more rows than the range has days.
+    """
+    w = _by_date()
+    filled = F.coalesce(F.col("confirmed"), F.lit(0))
+    recent = F.sum(filled).over(w.rowsBetween(-(days - 1), Window.currentRow))
+    earlier = F.sum(filled).over(w.rowsBetween(-(2 * days - 1), -days))
+    full = F.count(F.lit(1)).over(w.rowsBetween(-(2 * days - 1), Window.currentRow)) == 2 * days
+    return grid.select(
+        "country", "date", "confirmed",
+        *[F.lag("confirmed", n).over(w).alias(f"confirmed_lag{n}") for n in lags],
+        recent.cast("bigint").alias("cases_7d"),
+        earlier.cast("bigint").alias("cases_prev_7d"),
+        F.when(full, F.try_divide(recent.cast("double"), earlier.cast("double")))
+        .alias("weekly_growth_ratio"))
+
+
 def first_case_date(cases: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """First date with a positive count per country, with totals over all rows."""
     first = F.min(F.when(F.col("confirmed") > 0, F.col("date")))
@@ -306,6 +332,25 @@ FROM g LEFT JOIN longest l ON l.country = g.country
 GROUP BY g.country
 """
 
+LAGGED_CASE_FEATURES_SQL = f"""
+SELECT country, date, confirmed,
+       lag(confirmed, 1) OVER (PARTITION BY country ORDER BY date) AS confirmed_lag1,
+       lag(confirmed, 7) OVER (PARTITION BY country ORDER BY date) AS confirmed_lag7,
+       lag(confirmed, 14) OVER (PARTITION BY country ORDER BY date) AS confirmed_lag14,
+       CAST(sum(coalesce(confirmed, 0)) OVER (PARTITION BY country ORDER BY date
+            ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS cases_7d,
+       CAST(sum(coalesce(confirmed, 0)) OVER (PARTITION BY country ORDER BY date
+            ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING) AS BIGINT) AS cases_prev_7d,
+       CASE WHEN count(*) OVER (PARTITION BY country ORDER BY date
+                 ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14
+            THEN CAST(sum(coalesce(confirmed, 0)) OVER (PARTITION BY country ORDER BY date
+                      ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE)
+                 / nullif(sum(coalesce(confirmed, 0)) OVER (PARTITION BY country ORDER BY date
+                      ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING), 0)
+       END AS weekly_growth_ratio
+FROM ({_GRID_SQL})
+"""
+
 CALENDAR_FEATURES_SQL = """
 SELECT country, date, confirmed,
        CAST(CASE WHEN isodow(date) IN (6, 7) THEN 1 ELSE 0 END AS INTEGER) AS weekend,

@@ -183,6 +183,11 @@ def rolling_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.rolling_cases(_grid(SourceSet(spark, source_dir)))
 
 
+def lagged_case_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts 1, 7 and 14 days earlier and week-over-week growth per country and day."""
+    return case_reports.lagged_case_features(_grid(SourceSet(spark, source_dir)))
+
+
 def first_case_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """First day with a positive count per country, with totals over all its rows."""
     return case_reports.first_case_date(SourceSet(spark, source_dir).covid19_basic_differences)
