@@ -1,4 +1,4 @@
-"""Parameters of the panel job; the defaults are those of the original study."""
+"""Parameters of the panel job: years, date range, labels and filters, with their defaults."""
 
 from __future__ import annotations
 
