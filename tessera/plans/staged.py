@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,20 @@ def ensure_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 def stored_features(src: SourceSet, job_dir: str,
                     cfg: PanelConfig = DEFAULT) -> dict[str, DataFrame]:
-    """The three feature tables, stored under ``job_dir`` and read back."""
-    return {name: ensure_stage(src.spark, f"{job_dir}/{name}", build)
-            for name, build in feature_builders(src, cfg).items()}
+    """The three feature tables, stored under ``job_dir`` and read back.
+
+    The stages do not depend on each other, so their jobs are submitted
+    together from separate threads: the small profile and religion stages
+    use the cluster while the pass over the weather readings is running.
+    """
+    builders = feature_builders(src, cfg)
+    for name in ("lookup_table", "countries", "life_expectancy", "economies", "religions",
+                 "weather"):
+        src.table(name)
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(ensure_stage, src.spark, f"{job_dir}/{name}", build)
+                   for name, build in builders.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def panel_from_stages(cases: DataFrame, covid19_tests: DataFrame, stages: dict[str, DataFrame],
