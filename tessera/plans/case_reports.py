@@ -120,6 +120,31 @@ def lagged_case_features(grid: DataFrame, lags: tuple[int, ...] = (1, 7, 14),
         .alias("weekly_growth_ratio"))
 
 
+def negative_count_corrections(cases: DataFrame) -> DataFrame:
+    """Countries whose daily counts include negative values, and how large they are.
+
+    Daily counts are differences of cumulative totals, so a revision shows
+    up as a negative day. Per country: how many such rows, their sum, the
+    largest single one, the first and last date, and the share of the
+    positive counts they cancel. One aggregation with map-side combining.
+    """
+    c = F.col("confirmed")
+    negative = c < 0
+    per_country = (cases.filter(F.col("country").isNotNull()).groupBy("country")
+                   .agg(F.count_if(negative).alias("correction_rows"),
+                        F.sum(F.when(negative, c)).alias("correction_total"),
+                        F.min(F.when(negative, c)).alias("largest_correction"),
+                        F.min(F.when(negative, F.col("date"))).alias("first_correction_date"),
+                        F.max(F.when(negative, F.col("date"))).alias("last_correction_date"),
+                        F.sum(F.when(c > 0, c)).alias("_positive")))
+    return (per_country.filter(F.col("correction_rows") > 0)
+            .select("country", "correction_rows", "correction_total", "largest_correction",
+                    "first_correction_date", "last_correction_date",
+                    F.try_divide(-F.col("correction_total").cast("double"),
+                                 F.col("_positive").cast("double"))
+                    .alias("share_of_positive")))
+
+
 def first_case_date(cases: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """First date with a positive count per country, with totals over all rows."""
     first = F.min(F.when(F.col("confirmed") > 0, F.col("date")))
@@ -351,6 +376,21 @@ SELECT country, date, confirmed,
 FROM ({_GRID_SQL})
 """
 
+NEGATIVE_COUNT_CORRECTIONS_SQL = """
+SELECT country,
+       CAST(count(*) FILTER (WHERE confirmed < 0) AS BIGINT) AS correction_rows,
+       sum(confirmed) FILTER (WHERE confirmed < 0) AS correction_total,
+       min(confirmed) FILTER (WHERE confirmed < 0) AS largest_correction,
+       min(date) FILTER (WHERE confirmed < 0) AS first_correction_date,
+       max(date) FILTER (WHERE confirmed < 0) AS last_correction_date,
+       -CAST(sum(confirmed) FILTER (WHERE confirmed < 0) AS DOUBLE)
+           / nullif(sum(confirmed) FILTER (WHERE confirmed > 0), 0) AS share_of_positive
+FROM covid19_basic_differences
+WHERE country IS NOT NULL
+GROUP BY country
+HAVING count(*) FILTER (WHERE confirmed < 0) > 0
+"""
+
 CALENDAR_FEATURES_SQL = """
 SELECT country, date, confirmed,
        CAST(CASE WHEN isodow(date) IN (6, 7) THEN 1 ELSE 0 END AS INTEGER) AS weekend,

@@ -188,6 +188,12 @@ def lagged_case_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.lagged_case_features(_grid(SourceSet(spark, source_dir)))
 
 
+def negative_count_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries with negative daily counts (revisions), with their size and dates."""
+    return case_reports.negative_count_corrections(
+        SourceSet(spark, source_dir).covid19_basic_differences)
+
+
 def first_case_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """First day with a positive count per country, with totals over all its rows."""
     return case_reports.first_case_date(SourceSet(spark, source_dir).covid19_basic_differences)
