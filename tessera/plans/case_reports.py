@@ -145,6 +145,41 @@ def negative_count_corrections(cases: DataFrame) -> DataFrame:
                     .alias("share_of_positive")))
 
 
+def case_doubling_time(grid: DataFrame) -> DataFrame:
+    """Days since the case count was last at most half its current level.
+
+    The level of a day is the peak of the running total of confirmed cases
+    so far (NULL counted as 0), so revisions downwards do not make it fall.
+    ``doubling_days`` is the day minus the latest day whose level was at most
+    half of it; NULL when the level is 0 or was never that low on the grid.
+
+    The level never falls along the dates, so the days at or below a value
+    form a prefix, and the match is an as-of lookup: each day enters once as
+    an anchor (its level) and once as a probe (half its level), sorted by
+    value with anchors before probes on ties, and the last anchor date
+    before a probe is the answer. One window per country over at most twice
+    the range's days; no pairs of days are formed.
+    """
+    w = _by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).over(w)
+    levels = (grid.select("country", "date", running.alias("_cum"))
+              .select("country", "date", F.max("_cum").over(w).cast("bigint").alias("level")))
+    anchors = levels.select("country", F.col("level").cast("double").alias("_value"),
+                            F.lit(0).alias("_kind"), F.col("date").alias("_anchor"),
+                            F.lit(None).cast("date").alias("date"),
+                            F.lit(None).cast("bigint").alias("level"))
+    probes = levels.select("country", (F.col("level").cast("double") / 2).alias("_value"),
+                           F.lit(1).alias("_kind"), F.lit(None).cast("date").alias("_anchor"),
+                           "date", "level")
+    order = Window.partitionBy("country").orderBy("_value", "_kind", "_anchor") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = (anchors.unionByName(probes)
+               .select("*", F.last("_anchor", ignorenulls=True).over(order).alias("_match"))
+               .filter(F.col("_kind") == 1))
+    days = F.when(F.col("level") > 0, F.datediff(F.col("date"), F.col("_match")))
+    return matched.select("country", "date", "level", days.cast("int").alias("doubling_days"))
+
+
 def first_case_date(cases: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """First date with a positive count per country, with totals over all rows."""
     first = F.min(F.when(F.col("confirmed") > 0, F.col("date")))
@@ -391,6 +426,28 @@ GROUP BY country
 HAVING count(*) FILTER (WHERE confirmed < 0) > 0
 """
 
+CASE_DOUBLING_TIME_SQL = f"""
+WITH g AS ({_GRID_SQL}),
+cum AS (
+    SELECT country, date,
+           sum(coalesce(confirmed, 0)) OVER (PARTITION BY country ORDER BY date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+    FROM g),
+lv AS (
+    SELECT country, date,
+           CAST(max(running) OVER (PARTITION BY country ORDER BY date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS level
+    FROM cum)
+SELECT a.country, a.date, a.level,
+       CASE WHEN a.level > 0 THEN
+           CAST(a.date - (SELECT max(b.date) FROM lv b
+                          WHERE b.country = a.country
+                            AND CAST(b.level AS DOUBLE) <= CAST(a.level AS DOUBLE) / 2)
+                AS INTEGER)
+       END AS doubling_days
+FROM lv a
+"""
+
 CALENDAR_FEATURES_SQL = """
 SELECT country, date, confirmed,
        CAST(CASE WHEN isodow(date) IN (6, 7) THEN 1 ELSE 0 END AS INTEGER) AS weekend,

@@ -194,6 +194,11 @@ def negative_count_corrections(spark: SparkSession, source_dir: str) -> DataFram
         SourceSet(spark, source_dir).covid19_basic_differences)
 
 
+def case_doubling_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country and grid day, days since the case count was last at most half as high."""
+    return case_reports.case_doubling_time(_grid(SourceSet(spark, source_dir)))
+
+
 def first_case_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """First day with a positive count per country, with totals over all its rows."""
     return case_reports.first_case_date(SourceSet(spark, source_dir).covid19_basic_differences)
