@@ -403,6 +403,11 @@ def infection_model_ols(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.least_squares(build_panel(SourceSet(spark, source_dir), sort=False))
 
 
+def infection_model_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares model fitted before October 2020, scored on the days after."""
+    return models.least_squares_holdout(build_panel(SourceSet(spark, source_dir), sort=False))
+
+
 def infection_model_poisson(spark: SparkSession, source_dir: str) -> DataFrame:
     """Poisson regression (log link) of confirmed counts on panel features."""
     return models.poisson_regression(build_panel(SourceSet(spark, source_dir), sort=False))

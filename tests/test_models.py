@@ -71,3 +71,37 @@ def test_clusters_and_imputation(spark, odd):
                 <= panel.filter(f"{column} IS NULL").count())
     # Values present in the panel are never changed.
     assert imputed.filter("imputed > 0").count() >= 0
+
+
+def _holdout_by_numpy(panel, cutoff):
+    cols = ["date", "confirmed", *models.OLS_FEATURES]
+    data = [r for r in panel.select(*cols).collect() if all(v is not None for v in r)]
+    split = np.array([r[0] < cutoff for r in data])
+    y = np.array([float(r[1]) for r in data])
+    x = np.array([[1.0] + [float(v) for v in r[2:]] for r in data])
+    beta = np.linalg.lstsq(x[split], y[split], rcond=None)[0]
+    mean_y = y[split].mean()
+    want = {}
+    for name, mask in (("train", split), ("test", ~split)):
+        if not mask.any():
+            continue
+        err = y[mask] - x[mask] @ beta
+        base = y[mask] - mean_y
+        want[name] = (int(mask.sum()), np.sqrt(np.mean(err ** 2)), np.mean(np.abs(err)),
+                      np.sqrt(np.mean(base ** 2)), 1 - np.sum(err ** 2) / np.sum(base ** 2))
+    return want
+
+
+def test_holdout_scores_match_numpy(spark, sf001, odd):
+    import datetime as dt
+    cutoff = dt.date(2020, 10, 1)
+    for folder in (sf001, odd):
+        panel = jobs.build_panel(SourceSet(spark, folder), sort=False)
+        want = _holdout_by_numpy(panel, cutoff)
+        got = {r.split: r for r in models.least_squares_holdout(panel, cutoff).collect()}
+        assert set(got) == set(want) == {"train", "test"}
+        for name, (rows, rmse, mae, base, r2) in want.items():
+            g = got[name]
+            assert g.rows == rows
+            assert np.allclose([g.rmse, g.mae, g.baseline_rmse, g.r2], [rmse, mae, base, r2],
+                               rtol=1e-6, atol=1e-9)
