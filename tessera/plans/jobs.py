@@ -137,6 +137,13 @@ def weather_station_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_reports.weather_station_spread(SourceSet(spark, source_dir).weather)
 
 
+def temperature_case_lag_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, correlation of capital temperature with cases 0, 7 and 14 days later."""
+    src = SourceSet(spark, source_dir)
+    return weather_reports.temperature_case_lag_correlation(
+        _grid(src), src.lookup_table, features.daily_weather(src.weather, src.countries))
+
+
 def temperature_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of temperature per city."""
     return weather_reports.temperature_quantiles_approx(SourceSet(spark, source_dir).weather)

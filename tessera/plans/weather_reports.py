@@ -7,12 +7,13 @@ a busy city name with many stations costs no more shuffle than a quiet one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import month_start
 from tessera.operators import daily_rollup
 from tessera.plans.config import DEFAULT, PanelConfig
+from tessera.plans.case_reports import country_codes
 from tessera.plans.features import city_days
 
 
@@ -143,6 +144,49 @@ def weather_station_spread(weather: DataFrame,
                         partly.alias("measures_partly_missing"))
 
 
+def temperature_case_lag_correlation(grid: DataFrame, lookup_table: DataFrame,
+                                     daily: DataFrame,
+                                     lags: tuple[int, ...] = (0, 7, 14)) -> DataFrame:
+    """Per country and lag, correlation of capital temperature with later case counts.
+
+    Infections show up in the counts days after exposure, so the daytime
+    mean temperature of day d is paired with the grid's confirmed count of
+    day d + lag. A case-data name takes the least code of its country-level
+    lookup rows, and the temperature is the daily table's value for that
+    code and day (the mean if several capitals share a code). The complete
+    grid has one row per day, so a lead of n rows is n days; pairs need
+    both values. Pearson correlation from sample covariance and variances,
+    NULL with fewer than two pairs or a constant side. The lags are
+    unpivoted into rows and the statistics are one aggregation per country
+    and lag, combined per task before the shuffle.
+    """
+    codes = country_codes(lookup_table)
+    temps = (daily.filter(F.col("iso3").isNotNull()).groupBy("iso3", "date")
+             .agg(F.avg("Avg_daily_temp").alias("_temp"))
+             .select(F.col("iso3").alias("_t_iso3"), F.col("date").alias("_t_date"), "_temp"))
+    w = Window.partitionBy("country").orderBy("date")
+    later = grid.select("country", "date",
+                        *[F.lead("confirmed", n).over(w).alias(f"_y{n}") for n in lags])
+    joined = (later.join(codes, "country", "left")
+              .join(temps, (F.col("code") == F.col("_t_iso3"))
+                    & (F.col("date") == F.col("_t_date")), "left"))
+    pairs = joined.select(
+        "country", F.col("_temp").alias("x"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("lag_days"),
+                                     F.col(f"_y{n}").cast("double").alias("y"))
+                            for n in lags])).alias("_p"))
+    both = F.col("x").isNotNull() & F.col("_p.y").isNotNull()
+    x = F.when(both, F.col("x"))
+    y = F.when(both, F.col("_p.y"))
+    stats = pairs.groupBy("country", F.col("_p.lag_days").alias("lag_days")).agg(
+        F.count_if(both).alias("n"), F.covar_samp(x, y).alias("_c"),
+        F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"))
+    corr = F.when((F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+                  F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy")))
+    return stats.select("country", F.col("lag_days").cast("int").alias("lag_days"),
+                        F.col("n").cast("bigint").alias("n"), corr.alias("correlation"))
+
+
 def temperature_quantiles_approx(weather: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of temperature per city.
 
@@ -292,3 +336,41 @@ FROM weather
 GROUP BY city, date, hour
 HAVING count(*) > 1
 """
+
+
+def _lag_correlation_sql() -> str:
+    from tessera.plans.case_reports import _CODES_SQL, _GRID_SQL
+    from tessera.plans.features import DAILY_WEATHER_SQL
+    both = "x IS NOT NULL AND y IS NOT NULL"
+    return f"""
+WITH g AS ({_GRID_SQL}),
+codes AS ({_CODES_SQL}),
+dw AS ({DAILY_WEATHER_SQL}),
+temps AS (SELECT iso3, date, avg(Avg_daily_temp) AS temp
+          FROM dw WHERE iso3 IS NOT NULL GROUP BY iso3, date),
+later AS (
+    SELECT country, date, confirmed AS y0,
+           lead(confirmed, 7) OVER (PARTITION BY country ORDER BY date) AS y7,
+           lead(confirmed, 14) OVER (PARTITION BY country ORDER BY date) AS y14
+    FROM g),
+pairs AS (
+    SELECT l.country, v.lag_days, t.temp AS x,
+           CAST(CASE v.lag_days WHEN 0 THEN l.y0 WHEN 7 THEN l.y7 ELSE l.y14 END AS DOUBLE) AS y
+    FROM later l
+    LEFT JOIN codes c ON c.country = l.country
+    LEFT JOIN temps t ON t.iso3 = c.code AND t.date = l.date
+    CROSS JOIN (VALUES (0), (7), (14)) v(lag_days))
+SELECT country, CAST(lag_days AS INTEGER) AS lag_days,
+       CAST(count(*) FILTER (WHERE {both}) AS BIGINT) AS n,
+       CASE WHEN count(*) FILTER (WHERE {both}) >= 2
+             AND var_samp(x) FILTER (WHERE {both}) > 0
+             AND var_samp(y) FILTER (WHERE {both}) > 0
+            THEN covar_samp(x, y) FILTER (WHERE {both})
+                 / sqrt(var_samp(x) FILTER (WHERE {both}) * var_samp(y) FILTER (WHERE {both}))
+       END AS correlation
+FROM pairs
+GROUP BY country, lag_days
+"""
+
+
+TEMPERATURE_CASE_LAG_CORRELATION_SQL = _lag_correlation_sql()
