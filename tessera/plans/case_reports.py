@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import ratio, season_code, weekday_number, weekend_flag
+from tessera.functions import ratio, season_code, week_start, weekday_number, weekend_flag
 from tessera.plans.config import DEFAULT, PanelConfig
 
 
@@ -180,6 +180,37 @@ def case_doubling_time(grid: DataFrame) -> DataFrame:
     return matched.select("country", "date", "level", days.cast("int").alias("doubling_days"))
 
 
+def case_peak_week(grid: DataFrame) -> DataFrame:
+    """Per country, the week of the range with the most confirmed cases.
+
+    Weeks start on Monday; a week's total sums the grid's counts with NULL
+    as 0, so the first and last week of the range may be partial. The peak
+    is the largest weekly total, the earliest such week on a tie, and is
+    NULL when no week has a positive total. ``weeks_to_peak`` counts weeks
+    from the country's first week of the range, ``peak_share`` is the peak's
+    share of all cases over the range (NULL for a total of 0). Two
+    aggregations, both combined per map task; the second sees at most one
+    row per week of the range per country.
+    """
+    weekly = (grid.groupBy("country", week_start(F.col("date")).alias("week_start"))
+              .agg(F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).alias("total")))
+    per_country = weekly.groupBy("country").agg(
+        F.count(F.lit(1)).alias("weeks"), F.min("week_start").alias("_first"),
+        F.sum("total").alias("range_total"),
+        F.min(F.struct((-F.col("total")).alias("neg"), F.col("week_start").alias("w")))
+        .alias("_peak"))
+    peak_total = -F.col("_peak.neg")
+    positive = peak_total > 0
+    return per_country.select(
+        "country", F.col("weeks").cast("bigint").alias("weeks"),
+        F.when(positive, F.col("_peak.w")).alias("peak_week_start"),
+        F.when(positive, peak_total).cast("bigint").alias("peak_total"),
+        F.when(positive, (F.datediff(F.col("_peak.w"), F.col("_first")) / 7).cast("int"))
+        .alias("weeks_to_peak"),
+        F.col("range_total").cast("bigint").alias("range_total"),
+        F.when(positive, ratio(peak_total, F.col("range_total"))).alias("peak_share"))
+
+
 def first_case_date(cases: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """First date with a positive count per country, with totals over all rows."""
     first = F.min(F.when(F.col("confirmed") > 0, F.col("date")))
@@ -589,3 +620,24 @@ SELECT ISO, entity, CAST(count(*) AS BIGINT) AS rows, min(date) AS first_date,
        CAST(count(*) OVER (PARTITION BY ISO) - 1 AS BIGINT) AS other_series
 FROM covid19_tests GROUP BY ISO, entity
 """
+
+CASE_PEAK_WEEK_SQL = f"""
+WITH g AS ({_GRID_SQL}),
+wk AS (
+    SELECT country, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
+           sum(coalesce(confirmed, 0)) AS total
+    FROM g GROUP BY 1, 2),
+pk AS (
+    SELECT country, count(*) AS weeks, min(week_start) AS first_week,
+           sum(total) AS range_total,
+           arg_min(week_start, (-total, week_start)) AS peak_week,
+           max(total) AS peak
+    FROM wk GROUP BY country)
+SELECT country, CAST(weeks AS BIGINT) AS weeks,
+       CASE WHEN peak > 0 THEN peak_week END AS peak_week_start,
+       CAST(CASE WHEN peak > 0 THEN peak END AS BIGINT) AS peak_total,
+       CASE WHEN peak > 0 THEN CAST((peak_week - first_week) / 7 AS INTEGER) END AS weeks_to_peak,
+       CAST(range_total AS BIGINT) AS range_total,
+       CASE WHEN peak > 0 THEN CAST(peak AS DOUBLE) / nullif(range_total, 0) END AS peak_share
+FROM pk
+"""

@@ -206,6 +206,11 @@ def case_doubling_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.case_doubling_time(_grid(SourceSet(spark, source_dir)))
 
 
+def case_peak_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, the week of the range with the most confirmed cases and its share."""
+    return case_reports.case_peak_week(_grid(SourceSet(spark, source_dir)))
+
+
 def first_case_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """First day with a positive count per country, with totals over all its rows."""
     return case_reports.first_case_date(SourceSet(spark, source_dir).covid19_basic_differences)
@@ -297,6 +302,11 @@ def economy_period_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return static_reports.economy_period_change(SourceSet(spark, source_dir).economies)
 
 
+def life_expectancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares trend of life expectancy per country over all reported years."""
+    return static_reports.life_expectancy_trend(SourceSet(spark, source_dir).life_expectancy)
+
+
 def gdp_per_capita_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """GDP per person for every country and year of the economy source."""
     return static_reports.gdp_per_capita_series(SourceSet(spark, source_dir).economies)
