@@ -293,6 +293,30 @@ def positivity_rate(grid: DataFrame, lookup_table: DataFrame, covid19_tests: Dat
                      ratio(F.col("confirmed"), F.col("tests")).alias("positivity"))
 
 
+def tests_per_case_weekly(daily: DataFrame) -> DataFrame:
+    """Tests performed per confirmed case, per country and Monday-start week.
+
+    ``daily`` holds the grid's rows with the day's tests, as
+    :func:`positivity_rate` returns them. A week sums the confirmed counts
+    (NULL as 0) and the tests of the days that have a test report; the
+    ratio is NULL when the week has no test report or no positive case
+    total. If tests follow cases, the ratio stays level; a falling ratio
+    means cases are found with fewer tests each. One aggregation per
+    country-week, combined per map task.
+    """
+    weekly = daily.groupBy("country", week_start(F.col("date")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).alias("confirmed"),
+        F.count("tests").alias("test_days"), F.sum("tests").alias("tests"))
+    return weekly.select(
+        "country", "week_start", F.col("days").cast("int").alias("days"),
+        F.col("confirmed").cast("bigint").alias("confirmed"),
+        F.col("test_days").cast("int").alias("test_days"),
+        F.col("tests").cast("bigint").alias("tests"),
+        F.when(F.col("confirmed") > 0, ratio(F.col("tests"), F.col("confirmed")))
+        .alias("tests_per_case"))
+
+
 def tests_fill_forward(grid: DataFrame, lookup_table: DataFrame, covid19_tests: DataFrame,
                        cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Latest earlier (or same-day) test report of the country's code on each grid row.
@@ -552,6 +576,18 @@ LEFT JOIN (SELECT ISO, date, sum(tests_performed) AS tests FROM covid19_tests
        ON t.ISO = c.code AND t.date = g.date
 """
 
+TESTS_PER_CASE_WEEKLY_SQL = f"""
+SELECT country, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
+       CAST(count(*) AS INTEGER) AS days,
+       CAST(sum(coalesce(confirmed, 0)) AS BIGINT) AS confirmed,
+       CAST(count(tests) AS INTEGER) AS test_days,
+       CAST(sum(tests) AS BIGINT) AS tests,
+       CASE WHEN sum(coalesce(confirmed, 0)) > 0
+            THEN CAST(sum(tests) AS DOUBLE) / sum(coalesce(confirmed, 0)) END AS tests_per_case
+FROM ({POSITIVITY_RATE_SQL})
+GROUP BY 1, 2
+"""
+
 TESTS_FILL_FORWARD_SQL = f"""
 WITH grid AS ({_GRID_SQL}),
 codes AS ({_CODES_SQL}),

@@ -241,6 +241,13 @@ def positivity_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.positivity_rate(_grid(src), src.lookup_table, src.covid19_tests)
 
 
+def tests_per_case_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tests performed per confirmed case, per country and week of the range."""
+    src = SourceSet(spark, source_dir)
+    return case_reports.tests_per_case_weekly(
+        case_reports.positivity_rate(_grid(src), src.lookup_table, src.covid19_tests))
+
+
 def tests_fill_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test counts per grid day, days without one filled from the latest earlier figure."""
     src = SourceSet(spark, source_dir)

@@ -67,3 +67,26 @@ def test_life_expectancy_trend(spark):
     assert got["Noisy"]["slope_per_year"] == pytest.approx(slope)
     assert got["Noisy"]["r2"] == pytest.approx(r2)
     assert got["One"]["slope_per_year"] is None and got["One"]["r2"] is None
+
+
+def test_tests_per_case_weekly(spark):
+    # Week 1: cases and tests on some days; week 2: tests but no cases;
+    # week 3: cases but no test report; NULL counts count as 0.
+    data = []
+    monday = D(2020, 3, 2)
+    for day in range(21):
+        date = monday + dt.timedelta(days=day)
+        week = day // 7
+        confirmed = {0: 10, 1: 0, 2: 4}[week] if day % 7 < 2 else None
+        tests = {0: 50, 1: 30, 2: None}[week] if day % 7 == 0 else None
+        data.append(("A", date, confirmed, tests))
+    daily = spark.createDataFrame(
+        data, "country string, date date, confirmed bigint, tests bigint")
+    got = case_reports.tests_per_case_weekly(daily)
+    assert got.columns == ["country", "week_start", "days", "confirmed", "test_days",
+                           "tests", "tests_per_case"]
+    assert rows(got) == normalize([
+        ("A", D(2020, 3, 2), 7, 20, 1, 50, 2.5),
+        ("A", D(2020, 3, 9), 7, 0, 1, 30, None),
+        ("A", D(2020, 3, 16), 7, 8, 0, None, None),
+    ])
