@@ -11,19 +11,22 @@ own table named by its batch id. A replayed batch after a restart finds its
 table already stored and is skipped, and the file source's offsets in the
 checkpoint make sure no input file is read twice or missed, so the result
 neither loses nor double counts a row. The current result is the latest
-change per key, published as a new version of the result table.
+change per key, kept as a compacted table that each publish extends with
+the batches stored since, and published as a new version of the result
+table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions import week_start
 from tessera.plans.config import DEFAULT, PanelConfig
 from tessera.plans.features import capital_country_map
 from tessera.sources import VersionedTable, store_table
-from tessera.sources.tables import TableExists, table_exists
+from tessera.sources.tables import TableExists, read_table, table_exists
 
 BATCH = "_batch"
 
@@ -49,19 +52,54 @@ class ChangeLog:
         except TableExists:
             return
 
-    def latest(self) -> DataFrame:
-        """The latest value of every key."""
+    def compacted_path(self, batch_id: int) -> str:
+        return f"{self.path}/compacted/upto{batch_id:012d}"
+
+    def _listed(self, folder: str, prefix: str) -> list[int]:
+        """Batch ids of the stored tables named ``<prefix><id>`` in ``folder``."""
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/changes")
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+                found.append(int(name[len(prefix):]))
+        return sorted(found)
+
+    def latest(self) -> DataFrame:
+        """The latest value of every key.
+
+        The changes are folded into compacted tables: ``upto<n>`` holds the
+        latest change per key of all batches up to ``n``. A call reads the
+        newest compacted table and only the batches after it, and stores
+        the merge as the next compacted table, so the work per call grows
+        with the number of keys and new batches, not with the stream's
+        history.
+        """
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        if not fs.exists(root) or not fs.globStatus(
-                jvm.org.apache.hadoop.fs.Path(f"{self.path}/changes/b*")):
+        compacted = self._listed("compacted", "upto")
+        base = compacted[-1] if compacted else None
+        newer = [b for b in self._listed("changes", "b") if base is None or b > base]
+        if base is None and not newer:
             return self.spark.createDataFrame([], self.schema)
-        changes = self.spark.read.parquet(f"{self.path}/changes/b*")
-        latest = changes.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        if newer:
+            stored = StructType([*self.schema.fields, StructField(BATCH, LongType())])
+            parts = self.spark.read.schema(stored).parquet(*[self.batch_path(b) for b in newer])
+            if base is not None:
+                parts = parts.unionByName(read_table(self.spark, self.compacted_path(base)))
+            merged = parts.groupBy(*self.keys).agg(
+                F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_v"))
+            merged = merged.select(*self.keys, *[F.col(f"_v.{c}").alias(c)
+                                                 for c in [*values, BATCH]])
+            base = newer[-1]
+            try:
+                store_table(merged, self.compacted_path(base))
+            except TableExists:
+                pass
+        return read_table(self.spark, self.compacted_path(base)).select(*self.keys, *values)
 
 
 def run_keyed_rollup(aggregated: DataFrame, keys: list[str], out_dir: str,
