@@ -396,6 +396,33 @@ def tests_double_reported(covid19_tests: DataFrame, cfg: PanelConfig = DEFAULT)
             .filter(F.size("entities") >= 2))
 
 
+def tests_reporting_gaps(covid19_tests: DataFrame, cfg: PanelConfig = DEFAULT,
+                         long_gap_days: int = 7) -> DataFrame:
+    """How often each code reports the panel's testing series, and its longest silences.
+
+    The panel fills a missing test count with the latest earlier report, so
+    the gaps between reports bound how stale a filled value can be. A
+    report day is a date with at least one non-NULL count of the series.
+    Per code: report days, first and last one, the mean and the longest gap
+    in days between consecutive report days, and how many gaps exceed
+    ``long_gap_days``. Report days are collapsed per code and date first
+    (combined per map task), so the window over a code never holds more
+    rows than it has distinct dates.
+    """
+    days = (covid19_tests.filter((F.col("entity") == cfg.test_entity) & F.col("ISO").isNotNull()
+                                 & F.col("date").isNotNull()
+                                 & F.col("tests_performed").isNotNull())
+            .groupBy("ISO", "date").agg(F.count(F.lit(1)).alias("_n")))
+    gap = F.datediff(F.col("date"), F.lag("date").over(Window.partitionBy("ISO").orderBy("date")))
+    gaps = days.select("ISO", "date", gap.alias("_gap"))
+    return gaps.groupBy("ISO").agg(
+        F.count(F.lit(1)).cast("bigint").alias("report_days"),
+        F.min("date").alias("first_report"), F.max("date").alias("last_report"),
+        F.avg("_gap").alias("mean_gap_days"),
+        F.max("_gap").cast("int").alias("longest_gap_days"),
+        F.count_if(F.col("_gap") > long_gap_days).cast("bigint").alias("long_gaps"))
+
+
 def tests_series_inventory(covid19_tests: DataFrame) -> DataFrame:
     """Per code and series: rows, date span, distinct days, NULL counts and totals."""
     per_series = covid19_tests.groupBy("ISO", "entity").agg(
@@ -657,6 +684,19 @@ SELECT ISO, entity, CAST(count(*) AS BIGINT) AS rows, min(date) AS first_date,
 FROM covid19_tests GROUP BY ISO, entity
 """
 
+TESTS_REPORTING_GAPS_SQL = """
+WITH d AS (
+    SELECT DISTINCT ISO, date FROM covid19_tests
+    WHERE entity = 'tests performed' AND ISO IS NOT NULL AND date IS NOT NULL
+      AND tests_performed IS NOT NULL),
+g AS (SELECT ISO, date, date - lag(date) OVER (PARTITION BY ISO ORDER BY date) AS gap FROM d)
+SELECT ISO, CAST(count(*) AS BIGINT) AS report_days, min(date) AS first_report,
+       max(date) AS last_report, avg(gap) AS mean_gap_days,
+       CAST(max(gap) AS INTEGER) AS longest_gap_days,
+       CAST(count(*) FILTER (WHERE gap > 7) AS BIGINT) AS long_gaps
+FROM g GROUP BY ISO
+"""
+
 CASE_PEAK_WEEK_SQL = f"""
 WITH g AS ({_GRID_SQL}),
 wk AS (

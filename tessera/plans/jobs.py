@@ -276,6 +276,11 @@ def tests_double_reported(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.tests_double_reported(SourceSet(spark, source_dir).covid19_tests)
 
 
+def tests_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report days of the testing series per code, with mean and longest gaps."""
+    return case_reports.tests_reporting_gaps(SourceSet(spark, source_dir).covid19_tests)
+
+
 def tests_series_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which testing series each code reports, over which dates and how often."""
     return case_reports.tests_series_inventory(SourceSet(spark, source_dir).covid19_tests)

@@ -90,3 +90,25 @@ def test_tests_per_case_weekly(spark):
         ("A", D(2020, 3, 9), 7, 0, 1, 30, None),
         ("A", D(2020, 3, 16), 7, 8, 0, None, None),
     ])
+
+
+def test_tests_reporting_gaps(spark):
+    data = [
+        ("AAA", D(2020, 4, 1), "tests performed", 10),
+        ("AAA", D(2020, 4, 1), "tests performed", 10),   # repeated report
+        ("AAA", D(2020, 4, 3), "tests performed", None),  # no count: not a report day
+        ("AAA", D(2020, 4, 4), "tests performed", 12),
+        ("AAA", D(2020, 4, 20), "tests performed", 30),
+        ("AAA", D(2020, 4, 5), "people tested", 7),       # another series
+        ("BBB", D(2020, 5, 1), "tests performed", 5),
+        (None, D(2020, 5, 1), "tests performed", 5),
+    ]
+    tests = spark.createDataFrame(
+        data, "ISO string, date date, entity string, tests_performed bigint")
+    got = case_reports.tests_reporting_gaps(tests)
+    assert got.columns == ["ISO", "report_days", "first_report", "last_report",
+                           "mean_gap_days", "longest_gap_days", "long_gaps"]
+    assert rows(got) == normalize([
+        ("AAA", 3, D(2020, 4, 1), D(2020, 4, 20), 9.5, 16, 1),
+        ("BBB", 1, D(2020, 5, 1), D(2020, 5, 1), None, None, 0),
+    ])
