@@ -120,6 +120,13 @@ def capital_weather_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_reports.capital_weather_gaps(src.weather, src.countries)
 
 
+def capital_weather_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, the hottest, coldest, windiest and rainiest capital day of the range."""
+    src = SourceSet(spark, source_dir)
+    return weather_reports.capital_weather_extremes(
+        features.daily_weather(src.weather, src.countries))
+
+
 def weather_monthly_climate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly climate per country from its capital's daily weather."""
     src = SourceSet(spark, source_dir)

@@ -95,6 +95,41 @@ def weather_monthly_climate(daily: DataFrame) -> DataFrame:
             .select("country", "iso3", "month", "days", "avg_temp", "rainy_hours", "max_wind"))
 
 
+def _earliest_extreme(value, largest: bool, positive_only: bool = False):
+    """(key, date) of the extreme value, earliest date on a tie, as a ``min`` aggregate."""
+    key = -value if largest else value
+    keep = value > 0 if positive_only else value.isNotNull()
+    return F.min(F.when(keep, F.struct(key.alias("k"), F.col("date").alias("d"))))
+
+
+def capital_weather_extremes(daily: DataFrame) -> DataFrame:
+    """Per country, the hottest, coldest, windiest and rainiest capital day of the range.
+
+    From the daily capital weather table: the day with the highest and the
+    lowest daytime mean temperature, the strongest gust and the most rainy
+    hours, each with its value, the earliest such day on a tie. A measure
+    with no value on any day gives NULLs; so do rainy hours when no day had
+    rain. Each pick is a ``min`` over (value, date) pairs, one aggregation
+    per country combined per map task, so no window or sort over a
+    country's days is needed.
+    """
+    temp, wind = F.col("Avg_daily_temp"), F.col("max_wind")
+    rain = F.col("Number_of_rainy_hours")
+    per_country = daily.groupBy("country").agg(
+        F.min("iso3").alias("iso3"), F.count(F.lit(1)).alias("days"),
+        _earliest_extreme(temp, largest=True).alias("_hot"),
+        _earliest_extreme(temp, largest=False).alias("_cold"),
+        _earliest_extreme(wind, largest=True).alias("_wind"),
+        _earliest_extreme(rain, largest=True, positive_only=True).alias("_rain"))
+    return per_country.select(
+        "country", "iso3", F.col("days").cast("bigint").alias("days"),
+        F.col("_hot.d").alias("hottest_date"), (-F.col("_hot.k")).alias("max_temp"),
+        F.col("_cold.d").alias("coldest_date"), F.col("_cold.k").alias("min_temp"),
+        F.col("_wind.d").alias("windiest_date"), (-F.col("_wind.k")).alias("max_wind"),
+        F.col("_rain.d").alias("rainiest_date"),
+        (-F.col("_rain.k")).cast("bigint").alias("max_rainy_hours"))
+
+
 def weather_repeated_readings(weather: DataFrame) -> DataFrame:
     """Slots (city, date, hour) with several readings, and whether they agree.
 
@@ -307,6 +342,29 @@ FROM ({DAILY_WEATHER_SQL}) GROUP BY country, date_trunc('month', date)
 
 WEATHER_MONTHLY_CLIMATE_SQL = _monthly_sql()
 
+
+def _extremes_sql() -> str:
+    from tessera.plans.features import DAILY_WEATHER_SQL
+    return f"""
+SELECT country, min(iso3) AS iso3, CAST(count(*) AS BIGINT) AS days,
+       arg_min(date, (-Avg_daily_temp, date)) FILTER (WHERE Avg_daily_temp IS NOT NULL)
+           AS hottest_date,
+       -min(-Avg_daily_temp) AS max_temp,
+       arg_min(date, (Avg_daily_temp, date)) FILTER (WHERE Avg_daily_temp IS NOT NULL)
+           AS coldest_date,
+       min(Avg_daily_temp) AS min_temp,
+       arg_min(date, (-max_wind, date)) FILTER (WHERE max_wind IS NOT NULL) AS windiest_date,
+       -min(-max_wind) AS max_wind,
+       arg_min(date, (-Number_of_rainy_hours, date)) FILTER (WHERE Number_of_rainy_hours > 0)
+           AS rainiest_date,
+       CAST(max(Number_of_rainy_hours) FILTER (WHERE Number_of_rainy_hours > 0) AS BIGINT)
+           AS max_rainy_hours
+FROM ({DAILY_WEATHER_SQL}) GROUP BY country
+"""
+
+
+CAPITAL_WEATHER_EXTREMES_SQL = _extremes_sql()
+
 WEATHER_STATION_SPREAD_SQL = """
 SELECT city, date, hour, CAST(count(*) AS BIGINT) AS readings,
        CAST(max(temp) - min(temp) AS DOUBLE) AS temp_spread,

@@ -112,3 +112,26 @@ def test_tests_reporting_gaps(spark):
         ("AAA", 3, D(2020, 4, 1), D(2020, 4, 20), 9.5, 16, 1),
         ("BBB", 1, D(2020, 5, 1), D(2020, 5, 1), None, None, 0),
     ])
+
+
+def test_capital_weather_extremes(spark):
+    from tessera.plans import weather_reports
+    data = [
+        ("Tie", "TTT", D(2020, 6, 2), 9.0, 30.0, 3),
+        ("Tie", "TTT", D(2020, 6, 1), 7.0, 30.0, 6),   # same top temperature, earlier day
+        ("Tie", "TTT", D(2020, 6, 3), 5.0, None, 6),
+        ("Tie", "TTT", D(2020, 6, 4), None, -1.5, 0),
+        ("Dry", None, D(2020, 6, 1), 4.0, None, 0),
+        ("Dry", None, D(2020, 6, 2), 2.0, None, 0),
+        ("Blank", "BBB", D(2020, 6, 1), None, None, 0),
+    ]
+    daily = spark.createDataFrame(data, "country string, iso3 string, date date, "
+                                        "max_wind double, Avg_daily_temp double, "
+                                        "Number_of_rainy_hours bigint")
+    got = weather_reports.capital_weather_extremes(daily)
+    assert rows(got) == normalize([
+        ("Tie", "TTT", 4, D(2020, 6, 1), 30.0, D(2020, 6, 4), -1.5, D(2020, 6, 2), 9.0,
+         D(2020, 6, 1), 6),
+        ("Dry", None, 2, None, None, None, None, D(2020, 6, 1), 4.0, None, None),
+        ("Blank", "BBB", 1, None, None, None, None, None, None, None, None),
+    ])
