@@ -105,3 +105,51 @@ def test_holdout_scores_match_numpy(spark, sf001, odd):
             assert g.rows == rows
             assert np.allclose([g.rmse, g.mae, g.baseline_rmse, g.r2], [rmse, mae, base, r2],
                                rtol=1e-6, atol=1e-9)
+
+
+def test_imputation_against_brute_force(spark):
+    import datetime as dt
+    import math
+    D = dt.date
+    data = [
+        ("A", D(2020, 3, 1), 100, 10.0, 4.0, 3), ("A", D(2020, 3, 2), None, None, None, None),
+        ("A", D(2020, 3, 3), 300, 14.0, None, 6), ("A", D(2020, 4, 1), None, None, 2.0, None),
+        ("B", D(2020, 3, 1), None, 20.0, 8.0, 0), ("B", D(2020, 4, 2), 50, None, None, 9),
+        (None, D(2020, 3, 5), None, None, 1.0, None),    # odd row: no country
+        ("B", None, None, None, None, None),             # odd row: no date
+    ]
+    cols = ["country", "date", "population", "Avg_daily_temp", "max_wind",
+            "Number_of_rainy_hours"]
+    panel = spark.createDataFrame(data, "country string, date date, population bigint, "
+                                        "Avg_daily_temp double, max_wind double, "
+                                        "Number_of_rainy_hours bigint")
+    profile = spark.createDataFrame([(10,), (20,), (30,)], "population bigint")
+    shares = spark.createDataFrame([("X",)], "iso3 string")
+    got = models.impute_panel(panel, profile, shares).collect()
+
+    def mean(values):
+        values = [v for v in values if v is not None]
+        return sum(values) / len(values) if values else None
+
+    def month(d):
+        return (d.year, d.month) if d else None
+
+    expected = []
+    for row in data:
+        rec = dict(zip(cols, row))
+        out, filled = dict(rec), 0
+        if rec["population"] is None:
+            out["population"], filled = 20, filled + 1
+        for c in cols[3:]:
+            if rec[c] is not None or rec["date"] is None:
+                continue
+            same = [r[cols.index(c)] for r in data if r[1] and month(r[1]) == month(rec["date"])]
+            own = [r[cols.index(c)] for r in data if r[1] and month(r[1]) == month(rec["date"])
+                   and r[0] == rec["country"]]
+            fill = mean(own) if mean(own) is not None else mean(same)
+            if fill is not None and c == "Number_of_rainy_hours":
+                fill = math.floor(fill + 0.5)
+            if fill is not None:
+                out[c], filled = fill, filled + 1
+        expected.append(tuple(out[c] for c in cols) + (filled,))
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
