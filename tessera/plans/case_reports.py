@@ -381,6 +381,42 @@ def top_countries_per_capita(totals: DataFrame, k: int = 10) -> DataFrame:
                       "cases_per_100k", "total_confirmed", "population")
 
 
+def weekly_case_rank(grid: DataFrame, lookup_table: DataFrame,
+                     countries: DataFrame) -> DataFrame:
+    """Per country and Monday-start week, cases per 100,000 and the week's rank.
+
+    A week sums the grid's counts with NULL as 0. The population comes from
+    the country's lookup code, as in :func:`country_period_totals`; without
+    a code or a positive population the rate and the rank are NULL. Countries
+    are ranked within the week by rate, highest first, and equal rates share
+    a rank. ``rank_change`` is last week's rank minus this week's, so a
+    positive value means the country climbed. The grid is first reduced to
+    one row per country and week (combined per map task), so both windows
+    see at most weeks x countries rows.
+    """
+    weekly = (grid.groupBy("country", week_start(F.col("date")).alias("week_start"))
+              .agg(F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).alias("confirmed")))
+    codes = country_codes(lookup_table).withColumnRenamed("country", "_c_country")
+    pops = (countries.filter(F.col("iso3").isNotNull()).groupBy("iso3")
+            .agg(F.max("population").alias("population")))
+    people = (codes.join(pops, codes["code"] == pops["iso3"], "inner")
+              .select("_c_country", "population"))
+    rated = (weekly.join(people, weekly["country"] == people["_c_country"], "left")
+             .select("country", "week_start", F.col("confirmed").cast("bigint").alias("confirmed"),
+                     F.try_divide(F.col("confirmed").cast("double") * F.lit(100000.0),
+                                  F.col("population").cast("double")).alias("cases_per_100k")))
+    rate = F.col("cases_per_100k")
+    in_week = Window.partitionBy("week_start", rate.isNull()).orderBy(rate.desc())
+    ranked = rated.select(
+        "country", "week_start", "confirmed", "cases_per_100k",
+        F.when(rate.isNotNull(), F.rank().over(in_week)).cast("int").alias("rank"),
+        F.count(rate).over(Window.partitionBy("week_start")).cast("int")
+        .alias("countries_ranked"))
+    by_week = Window.partitionBy("country").orderBy("week_start")
+    return ranked.withColumn(
+        "rank_change", (F.lag("rank").over(by_week) - F.col("rank")).cast("int"))
+
+
 def tests_performed_series(covid19_tests: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Rows of the panel's testing series, as stored."""
     return (covid19_tests.filter(F.col("entity") == cfg.test_entity)
@@ -662,6 +698,35 @@ FROM ({COUNTRY_PERIOD_TOTALS_SQL}) WHERE cases_per_100k IS NOT NULL
 ORDER BY cases_per_100k DESC, country ASC LIMIT 10
 """
 
+WEEKLY_CASE_RANK_SQL = f"""
+WITH wk AS (
+    SELECT country, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
+           sum(coalesce(confirmed, 0)) AS confirmed
+    FROM ({_GRID_SQL}) g GROUP BY 1, 2
+), pops AS (
+    SELECT iso3, max(population) AS population FROM countries
+    WHERE iso3 IS NOT NULL GROUP BY iso3
+), rated AS (
+    SELECT w.country, w.week_start, CAST(w.confirmed AS BIGINT) AS confirmed,
+           CAST(w.confirmed AS DOUBLE) * 100000.0 / NULLIF(CAST(p.population AS DOUBLE), 0)
+               AS cases_per_100k
+    FROM wk w LEFT JOIN ({_CODES_SQL}) c ON w.country = c.country
+    LEFT JOIN pops p ON p.iso3 = c.code
+), ranked AS (
+    SELECT *,
+           CASE WHEN cases_per_100k IS NOT NULL THEN
+               rank() OVER (PARTITION BY week_start, cases_per_100k IS NULL
+                            ORDER BY cases_per_100k DESC) END AS rnk,
+           count(cases_per_100k) OVER (PARTITION BY week_start) AS countries_ranked
+    FROM rated
+)
+SELECT country, week_start, confirmed, cases_per_100k, CAST(rnk AS INTEGER) AS rank,
+       CAST(countries_ranked AS INTEGER) AS countries_ranked,
+       CAST(lag(rnk) OVER (PARTITION BY country ORDER BY week_start) - rnk AS INTEGER)
+           AS rank_change
+FROM ranked
+"""
+
 TESTS_PERFORMED_SERIES_SQL = """
 SELECT ISO, date, tests_performed FROM covid19_tests WHERE entity = 'tests performed'
 """

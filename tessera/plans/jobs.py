@@ -273,6 +273,12 @@ def top_countries_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.top_countries_per_capita(country_period_totals(spark, source_dir))
 
 
+def weekly_case_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country and week, cases per 100,000, the rank among countries and its change."""
+    src = SourceSet(spark, source_dir)
+    return case_reports.weekly_case_rank(_grid(src), src.lookup_table, src.countries)
+
+
 def tests_performed_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 'tests performed' series, one row per code and day."""
     return case_reports.tests_performed_series(SourceSet(spark, source_dir).covid19_tests)

@@ -135,3 +135,38 @@ def test_capital_weather_extremes(spark):
         ("Dry", None, 2, None, None, None, None, D(2020, 6, 1), 4.0, None, None),
         ("Blank", "BBB", 1, None, None, None, None, None, None, None, None),
     ])
+
+
+def test_weekly_case_rank(spark):
+    # Two Monday-start weeks. "Tied" and "Same" have equal rates in week one;
+    # "NoPop" has no population, "ZeroPop" a population of 0 and "NoCode" no
+    # lookup code, so none of them is ranked. A NULL count counts as 0.
+    counts = {"Tied": [20, 5], "Same": [10, 40], "Low": [None, 1],
+              "NoPop": [7, 7], "ZeroPop": [3, 3], "NoCode": [9, 9]}
+    data = []
+    for country, (first, second) in counts.items():
+        for day in range(14):
+            value = (first if day < 7 else second) if day % 7 == 0 else 0
+            data.append((country, D(2020, 3, 2) + dt.timedelta(days=day), value))
+    grid = spark.createDataFrame(data, "country string, date date, confirmed bigint")
+    lookup = spark.createDataFrame(
+        [("Tied", "TIE", None), ("Same", "SAM", None), ("Same", "SAM", "Province"),
+         ("Low", "LOW", None), ("NoPop", "NOP", None), ("ZeroPop", "ZER", None),
+         ("NoCode", None, None)],
+        "country string, iso3 string, province string")
+    countries = spark.createDataFrame(
+        [("Republic of Tied", "TIE", 200000), ("Same", "SAM", 100000),
+         ("Low", "LOW", 100000), ("NoPop", "NOP", None), ("ZeroPop", "ZER", 0)],
+        "country string, iso3 string, population bigint")
+    got = case_reports.weekly_case_rank(grid, lookup, countries)
+    assert got.columns == ["country", "week_start", "confirmed", "cases_per_100k", "rank",
+                           "countries_ranked", "rank_change"]
+    w1, w2 = D(2020, 3, 2), D(2020, 3, 9)
+    assert rows(got) == normalize([
+        ("Tied", w1, 20, 10.0, 1, 3, None), ("Tied", w2, 5, 2.5, 2, 3, -1),
+        ("Same", w1, 10, 10.0, 1, 3, None), ("Same", w2, 40, 40.0, 1, 3, 0),
+        ("Low", w1, 0, 0.0, 3, 3, None), ("Low", w2, 1, 1.0, 3, 3, 0),
+        ("NoPop", w1, 7, None, None, 3, None), ("NoPop", w2, 7, None, None, 3, None),
+        ("ZeroPop", w1, 3, None, None, 3, None), ("ZeroPop", w2, 3, None, None, 3, None),
+        ("NoCode", w1, 9, None, None, 3, None), ("NoCode", w2, 9, None, None, 3, None),
+    ])
