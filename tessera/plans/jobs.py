@@ -386,6 +386,16 @@ def country_features(spark: SparkSession, source_dir: str) -> DataFrame:
         _profile(src), features.religion_shares(src.religions, src.countries))
 
 
+def static_feature_case_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Across countries, correlation of each static feature with cases per 100,000."""
+    src = SourceSet(spark, source_dir)
+    cross_section = static_reports.country_features(
+        _profile(src), features.religion_shares(src.religions, src.countries))
+    totals = case_reports.country_period_totals(src.covid19_basic_differences, src.covid19_tests,
+                                                src.lookup_table, src.countries)
+    return panel_reports.static_feature_case_correlation(cross_section, totals)
+
+
 # Data-quality reports.
 
 def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import week_start
+from tessera.plans.case_reports import COUNTRY_PERIOD_TOTALS_SQL
+from tessera.plans.static_reports import COUNTRY_FEATURES_SQL
 from tessera.sources.schemas import PANEL_COLUMNS
 
 FEATURES = tuple(c for c in PANEL_COLUMNS if c not in ("country", "date", "confirmed"))
 
+# Numeric columns of the country cross-section: profile measures and religion shares.
+STATIC_FEATURES = (
+    "population_density", "population", "median_age_2018", "life_exp_difference", "Gini_2016",
+    "Mortality_under5_2019", "GDP_per_capita_2019", "Islam_share", "Christianity_share",
+    "Unaffiliated_Religions_share", "Hinduism_share", "Buddhism_share", "Folk_Religions_share",
+    "Other_Religions_share", "Judaism_share")
+
 
 def season_weekend_summary(panel: DataFrame) -> DataFrame:
     """Mean daily confirmed count per (season, weekend)."""
@@ -20,19 +29,20 @@ def season_weekend_summary(panel: DataFrame) -> DataFrame:
                     (F.col("total_confirmed") / F.col("panel_rows")).alias("mean_confirmed")))
 
 
-def feature_correlations(panel: DataFrame) -> DataFrame:
-    """Pearson correlation of each feature with the confirmed count.
+def _correlations(df: DataFrame, target: str, features) -> DataFrame:
+    """Pearson correlation of each of ``features`` with ``target`` over ``df``.
 
-    The panel is unpivoted to (feature, value, confirmed) rows and grouped
-    by feature: four aggregates (count, covariance, two variances) over the
-    rows where both values are present, combined per task before one small
-    shuffle of at most one row per feature and task.
+    The rows are unpivoted to (feature, x, y) and grouped by feature: four
+    aggregates (count, covariance, two variances) over the rows where both
+    values are present, combined per task before one small shuffle of at
+    most one row per feature and task. The correlation is NULL with fewer
+    than two pairs or a constant side; features without a pair get n = 0.
     """
-    y = F.col("confirmed").cast("double")
+    y = F.col(target).cast("double")
     pairs = F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("x"))
-        for name in FEATURES])).alias("p")
-    long = (panel.filter(F.col("confirmed").isNotNull())
+        for name in features])).alias("p")
+    long = (df.filter(F.col(target).isNotNull())
             .select(y.alias("y"), pairs)
             .select("p.feature", "p.x", "y")
             .filter(F.col("x").isNotNull()))
@@ -41,12 +51,38 @@ def feature_correlations(panel: DataFrame) -> DataFrame:
         F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
     corr = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
                   F.try_divide(F.col("c"), F.sqrt(F.col("vx") * F.col("vy"))))
-    names = panel.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
+    names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     joined = names.join(stats, "feature", "left")
     return joined.select("feature", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                          corr.alias("correlation"))
 
 
+def feature_correlations(panel: DataFrame) -> DataFrame:
+    """Pearson correlation of each panel feature with the daily confirmed count."""
+    return _correlations(panel, "confirmed", FEATURES)
+
+
+def static_feature_case_correlation(country_features: DataFrame,
+                                    totals: DataFrame) -> DataFrame:
+    """Across countries, correlation of each static feature with cases per 100,000.
+
+    ``country_features`` holds the profile with religion shares (one row per
+    country-level lookup row), ``totals`` the range totals per case-data
+    country as :func:`case_reports.country_period_totals` returns them. Every
+    static feature depends only on the country's code, so the two meet on
+    the code; exact repeats of a profile row are collapsed first so that a
+    repeated lookup row does not count a country twice. Countries without a
+    rate (no code or no positive population) are left out. Unlike
+    :func:`feature_correlations`, each country counts once however many days
+    it reported.
+    """
+    profile = (country_features.filter(F.col("iso3").isNotNull())
+               .select("iso3", *STATIC_FEATURES).distinct())
+    rates = totals.filter(F.col("cases_per_100k").isNotNull()).select("code", "cases_per_100k")
+    both = rates.join(profile, rates["code"] == profile["iso3"], "inner")
+    return _correlations(both, "cases_per_100k", STATIC_FEATURES)
+
+
 def weekly_panel(panel: DataFrame) -> DataFrame:
     """Panel rows rolled up to country-weeks (weeks start on Monday)."""
     return (panel.filter(F.col("date").isNotNull())
@@ -108,3 +144,26 @@ FROM p""")
 
 
 FEATURE_CORRELATIONS_SQL = _correlations_sql()
+
+
+def _static_correlations_sql() -> str:
+    columns = ", ".join(STATIC_FEATURES)
+    parts = []
+    for name in STATIC_FEATURES:
+        pair = f"{name} IS NOT NULL"
+        parts.append(f"""
+SELECT '{name}' AS feature, CAST(count(CASE WHEN {pair} THEN 1 END) AS BIGINT) AS n,
+       CASE WHEN count(CASE WHEN {pair} THEN 1 END) >= 2
+             AND var_samp(CAST({name} AS DOUBLE)) > 0
+             AND var_samp(CASE WHEN {pair} THEN cases_per_100k END) > 0
+            THEN corr(cases_per_100k, CAST({name} AS DOUBLE)) END AS correlation
+FROM c""")
+    return f"""WITH f AS (
+    SELECT DISTINCT iso3, {columns} FROM ({COUNTRY_FEATURES_SQL}) WHERE iso3 IS NOT NULL
+), t AS (
+    SELECT code, cases_per_100k FROM ({COUNTRY_PERIOD_TOTALS_SQL}) WHERE cases_per_100k IS NOT NULL
+), c AS (SELECT t.cases_per_100k, f.* FROM t JOIN f ON t.code = f.iso3)
+""" + "\nUNION ALL\n".join(parts)
+
+
+STATIC_FEATURE_CASE_CORRELATION_SQL = _static_correlations_sql()

@@ -170,3 +170,47 @@ def test_weekly_case_rank(spark):
         ("ZeroPop", w1, 3, None, None, 3, None), ("ZeroPop", w2, 3, None, None, 3, None),
         ("NoCode", w1, 9, None, None, 3, None), ("NoCode", w2, 9, None, None, 3, None),
     ])
+
+
+def test_static_feature_case_correlation(spark):
+    from tessera.plans import panel_reports
+
+    features = panel_reports.STATIC_FEATURES
+    schema = ", ".join(["country_lt string", "iso3 string", "country_countries string"]
+                       + [f"{c} {'bigint' if c == 'population' else 'double'}"
+                          for c in features])
+
+    def profile(name, code, density, gdp, age):
+        values = {c: None for c in features}
+        values.update(population_density=density, GDP_per_capita_2019=gdp,
+                      median_age_2018=age, Islam_share=5.0)
+        return (name, code, name) + tuple(values[c] for c in features)
+
+    cross_section = spark.createDataFrame([
+        profile("A", "AAA", 10.0, 1000.0, 30.0),
+        profile("A", "AAA", 10.0, 1000.0, 30.0),      # repeated lookup row
+        profile("B", "BBB", 20.0, 3000.0, 25.0),
+        profile("C", "CCC", 40.0, None, 41.0),        # no GDP
+        profile("D", "DDD", 35.0, 2500.0, 38.0),
+        profile("E", "EEE", 90.0, 9000.0, 50.0),      # no rate below
+        profile("F", None, 70.0, 7000.0, 20.0),       # no code
+    ], schema)
+    totals = spark.createDataFrame([
+        ("A", "AAA", 5.0), ("B", "BBB", 12.0), ("C", "CCC", 30.0), ("D", "DDD", 18.0),
+        ("E", "EEE", None),
+    ], "country string, code string, cases_per_100k double")
+    got = {r["feature"]: (r["n"], r["correlation"]) for r in
+           panel_reports.static_feature_case_correlation(cross_section, totals).collect()}
+    assert set(got) == set(features)
+    rate = np.array([5.0, 12.0, 30.0, 18.0])
+    density = np.array([10.0, 20.0, 40.0, 35.0])
+    age = np.array([30.0, 25.0, 41.0, 38.0])
+    assert got["population_density"][0] == 4
+    assert got["population_density"][1] == pytest.approx(np.corrcoef(density, rate)[0, 1])
+    assert got["median_age_2018"][1] == pytest.approx(np.corrcoef(age, rate)[0, 1])
+    gdp_rate = np.array([5.0, 12.0, 18.0])
+    gdp = np.array([1000.0, 3000.0, 2500.0])
+    assert got["GDP_per_capita_2019"][0] == 3
+    assert got["GDP_per_capita_2019"][1] == pytest.approx(np.corrcoef(gdp, gdp_rate)[0, 1])
+    assert got["Islam_share"] == (4, None)        # constant feature
+    assert got["Gini_2016"] == (0, None)          # never reported
