@@ -224,6 +224,42 @@ def first_case_date(cases: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
                     "total_confirmed", "reported_days"))
 
 
+def epidemic_spread_weekly(first_cases: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """How many countries had reported a case, week by week over the range.
+
+    ``first_cases`` holds one row per case-data country as
+    :func:`first_case_date` returns it. For each Monday-start week that
+    overlaps the range, ``new_countries`` counts the countries whose first
+    positive count falls in that week, ``countries_with_cases`` those whose
+    first positive count is on or before the week's Sunday (earlier dates
+    included), and ``share_with_cases`` divides that by every case-data
+    country, including those that never report a positive count. The
+    countries are first reduced to one row per first-case week, so the
+    running count over the weeks runs on at most one row per week.
+    """
+    first_week = week_start(F.col("first_case_date"))
+    by_week = (first_cases.groupBy(first_week.alias("week_start"))
+               .agg(F.count(F.lit(1)).alias("countries"),
+                    F.count("first_case_date").alias("first_cases")))
+    range_weeks = first_cases.sparkSession.range(1).select(F.explode(F.sequence(
+        week_start(F.lit(cfg.start)), week_start(F.lit(cfg.end)), F.expr("INTERVAL 1 WEEK")))
+        .alias("week_start"), F.lit(True).alias("_in_range"))
+    weeks = by_week.join(range_weeks, "week_start", "full")
+    running = (Window.orderBy(F.col("week_start").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    everything = Window.partitionBy()
+    new = F.coalesce(F.col("first_cases"), F.lit(0))
+    counted = weeks.select(
+        "week_start", "_in_range", new.alias("new_countries"),
+        F.sum(new).over(running).alias("countries_with_cases"),
+        F.sum(F.coalesce(F.col("countries"), F.lit(0))).over(everything).alias("case_countries"))
+    return counted.filter(F.col("_in_range")).select(
+        "week_start", F.col("new_countries").cast("bigint").alias("new_countries"),
+        F.col("countries_with_cases").cast("bigint").alias("countries_with_cases"),
+        F.col("case_countries").cast("bigint").alias("case_countries"),
+        ratio(F.col("countries_with_cases"), F.col("case_countries")).alias("share_with_cases"))
+
+
 def early_growth_rate(cumulative: DataFrame, first_cases: DataFrame,
                       days: int = 30) -> DataFrame:
     """Least-squares slope of ln(cumulative cases) over the first ``days`` days.
@@ -598,6 +634,31 @@ SELECT country, min(CASE WHEN confirmed > 0 THEN date END) AS first_case_date,
 FROM covid19_basic_differences WHERE country IS NOT NULL GROUP BY country
 """
 
+EPIDEMIC_SPREAD_WEEKLY_SQL = f"""
+WITH f AS ({FIRST_CASE_DATE_SQL}),
+weeks AS (
+    SELECT CAST(w AS DATE) AS week_start
+    FROM generate_series(
+        CAST(DATE '2020-01-22' - CAST(isodow(DATE '2020-01-22') - 1 AS INTEGER) AS DATE),
+        CAST(DATE '2020-11-09' - CAST(isodow(DATE '2020-11-09') - 1 AS INTEGER) AS DATE),
+        INTERVAL 7 DAY) t(w)
+), counted AS (
+    SELECT w.week_start,
+           (SELECT count(*) FROM f
+            WHERE f.first_case_date BETWEEN w.week_start AND w.week_start + 6) AS new_countries,
+           (SELECT count(*) FROM f WHERE f.first_case_date <= w.week_start + 6)
+               AS countries_with_cases,
+           (SELECT count(*) FROM f) AS case_countries
+    FROM weeks w
+)
+SELECT week_start, CAST(new_countries AS BIGINT) AS new_countries,
+       CAST(countries_with_cases AS BIGINT) AS countries_with_cases,
+       CAST(case_countries AS BIGINT) AS case_countries,
+       CAST(countries_with_cases AS DOUBLE) / NULLIF(CAST(case_countries AS DOUBLE), 0)
+           AS share_with_cases
+FROM counted
+"""
+
 EARLY_GROWTH_RATE_SQL = f"""
 WITH cum AS ({CUMULATIVE_CASES_SQL}),
 firsts AS ({FIRST_CASE_DATE_SQL}),

@@ -223,6 +223,12 @@ def first_case_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.first_case_date(SourceSet(spark, source_dir).covid19_basic_differences)
 
 
+def epidemic_spread_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week of the range, countries with a first case that week and so far."""
+    return case_reports.epidemic_spread_weekly(
+        case_reports.first_case_date(SourceSet(spark, source_dir).covid19_basic_differences))
+
+
 def early_growth_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exponential growth rate of cumulative cases over each country's first 30 days."""
     src = SourceSet(spark, source_dir)

@@ -214,3 +214,23 @@ def test_static_feature_case_correlation(spark):
     assert got["GDP_per_capita_2019"][1] == pytest.approx(np.corrcoef(gdp, gdp_rate)[0, 1])
     assert got["Islam_share"] == (4, None)        # constant feature
     assert got["Gini_2016"] == (0, None)          # never reported
+
+
+def test_epidemic_spread_weekly(spark):
+    # Range Wednesday 2020-03-04 to Monday 2020-03-16: weeks of 03-02, 03-09
+    # and 03-16. "Early" had its first case before the range, "Never" none,
+    # "Late" only after the range; two countries start in the week of 03-09.
+    from tessera.plans.config import PanelConfig
+    cfg = PanelConfig(start=D(2020, 3, 4), end=D(2020, 3, 16))
+    firsts = spark.createDataFrame([
+        ("Early", D(2020, 2, 20)), ("Mon", D(2020, 3, 9)), ("Sun", D(2020, 3, 15)),
+        ("Last", D(2020, 3, 16)), ("Never", None), ("Late", D(2020, 4, 1)),
+    ], "country string, first_case_date date")
+    got = case_reports.epidemic_spread_weekly(firsts, cfg)
+    assert got.columns == ["week_start", "new_countries", "countries_with_cases",
+                           "case_countries", "share_with_cases"]
+    assert rows(got) == normalize([
+        (D(2020, 3, 2), 0, 1, 6, 1 / 6),
+        (D(2020, 3, 9), 2, 3, 6, 3 / 6),
+        (D(2020, 3, 16), 1, 4, 6, 4 / 6),
+    ])
