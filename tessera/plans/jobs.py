@@ -120,6 +120,12 @@ def capital_weather_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_reports.capital_weather_gaps(src.weather, src.countries)
 
 
+def capital_daily_atmosphere(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per capital country and day, humidity, cloud cover and air pressure."""
+    src = SourceSet(spark, source_dir)
+    return weather_reports.capital_daily_atmosphere(src.weather, src.countries)
+
+
 def capital_weather_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country, the hottest, coldest, windiest and rainiest capital day of the range."""
     src = SourceSet(spark, source_dir)

@@ -14,7 +14,7 @@ from tessera.functions import month_start
 from tessera.operators import daily_rollup
 from tessera.plans.config import DEFAULT, PanelConfig
 from tessera.plans.case_reports import country_codes
-from tessera.plans.features import city_days
+from tessera.plans.features import CAPITAL_COUNTRY_MAP_SQL, capital_country_map, city_days
 
 
 def city_daily_weather(weather: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -102,6 +102,33 @@ def _earliest_extreme(value, largest: bool, positive_only: bool = False):
     return F.min(F.when(keep, F.struct(key.alias("k"), F.col("date").alias("d"))))
 
 
+def capital_daily_atmosphere(weather: DataFrame, countries: DataFrame,
+                             cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Humidity, cloud cover and air pressure per capital country and day.
+
+    The capital days are those of the daily weather table: readings of the
+    range, days with at least one daytime reading, capitals matched by name
+    with one country per capital. ``avg_humidity`` and ``avg_cloud`` average
+    the daytime readings, ``avg_pressure`` and ``pressure_range`` (largest
+    minus smallest) use every reading of the day; NULL readings are skipped.
+    One aggregation per city and day, combined per map task, before the
+    join with the capitals, as in the daily weather table.
+    """
+    daytime = F.col("hour").isin(*cfg.daytime_hours)
+    days = (weather.filter(F.col("date").between(F.lit(cfg.start), F.lit(cfg.end)))
+            .groupBy("city", "date")
+            .agg(F.avg(F.when(daytime, F.col("humidity"))).alias("avg_humidity"),
+                 F.avg(F.when(daytime, F.col("cloud"))).alias("avg_cloud"),
+                 F.avg("pressure").alias("avg_pressure"),
+                 (F.max("pressure") - F.min("pressure")).alias("pressure_range"),
+                 F.count_if(daytime).alias("_daytime"))
+            .filter(F.col("_daytime") > 0))
+    capitals = capital_country_map(countries)
+    return (days.join(capitals, days["city"] == capitals["capital_city"], "inner")
+            .select("country", "iso3", "date", "avg_humidity", "avg_cloud", "avg_pressure",
+                    "pressure_range"))
+
+
 def capital_weather_extremes(daily: DataFrame) -> DataFrame:
     """Per country, the hottest, coldest, windiest and rainiest capital day of the range.
 
@@ -255,6 +282,25 @@ def heavy_hitter_cities(weather: DataFrame, threshold: float = 0.01) -> DataFram
                     (F.col("readings_estimate") / total).alias("share_estimate")))
 
 
+CAPITAL_DAILY_ATMOSPHERE_SQL = f"""
+WITH daytime AS (
+    SELECT city, date, avg(humidity) AS avg_humidity, avg(cloud) AS avg_cloud
+    FROM weather
+    WHERE hour IN (6, 9, 12, 15, 18)
+      AND date BETWEEN DATE '2020-01-22' AND DATE '2020-11-09'
+    GROUP BY city, date
+), whole_day AS (
+    SELECT city, date, avg(pressure) AS avg_pressure,
+           max(pressure) - min(pressure) AS pressure_range
+    FROM weather WHERE date BETWEEN DATE '2020-01-22' AND DATE '2020-11-09'
+    GROUP BY city, date
+)
+SELECT c.country, c.iso3, d.date, d.avg_humidity, d.avg_cloud, w.avg_pressure,
+       w.pressure_range
+FROM daytime d JOIN whole_day w ON d.city = w.city AND d.date = w.date
+JOIN ({CAPITAL_COUNTRY_MAP_SQL}) c ON d.city = c.capital_city
+"""
+
 CITY_DAILY_WEATHER_SQL = """
 SELECT city, date,
        avg(CASE WHEN hour IN (6, 9, 12, 15, 18) THEN temp END) AS avg_temp,

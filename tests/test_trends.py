@@ -234,3 +234,30 @@ def test_epidemic_spread_weekly(spark):
         (D(2020, 3, 9), 2, 3, 6, 3 / 6),
         (D(2020, 3, 16), 1, 4, 6, 4 / 6),
     ])
+
+
+def test_capital_daily_atmosphere(spark):
+    from tessera.plans import weather_reports
+    schema = ("city string, date date, hour int, temp double, rain double, gust double, "
+              "wind double, humidity int, cloud int, pressure double")
+    day, night_only, outside = D(2020, 5, 1), D(2020, 5, 2), D(2020, 12, 1)
+    weather = spark.createDataFrame([
+        ("Cap", day, 0, None, None, None, None, 90, 100, 1000.0),   # night: pressure only
+        ("Cap", day, 9, None, None, None, None, 60, 20, 1004.0),
+        ("Cap", day, 9, None, None, None, None, 60, 20, 1004.0),    # repeated reading
+        ("Cap", day, 12, None, None, None, None, None, 40, None),   # NULL humidity, pressure
+        ("Cap", night_only, 21, None, None, None, None, 80, 80, 1010.0),
+        ("Cap", outside, 12, None, None, None, None, 50, 50, 1020.0),
+        ("Town", day, 12, None, None, None, None, 10, 10, 990.0),   # not a capital
+        ("Twin", day, 15, None, None, None, None, 70, 0, 1001.0),
+    ], schema)
+    countries = spark.createDataFrame([
+        ("Capland", "CAP", "Cap"), ("Alpha", "AAA", "Twin"), ("Beta", "BBB", "Twin"),
+    ], "country string, iso3 string, capital_city string")
+    got = weather_reports.capital_daily_atmosphere(weather, countries)
+    assert got.columns == ["country", "iso3", "date", "avg_humidity", "avg_cloud",
+                           "avg_pressure", "pressure_range"]
+    assert rows(got) == normalize([
+        ("Capland", "CAP", day, 60.0, 80 / 3, 3008.0 / 3, 4.0),
+        ("Alpha", "AAA", day, 70.0, 0.0, 1001.0, 0.0),
+    ])
