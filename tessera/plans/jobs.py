@@ -375,6 +375,13 @@ def dominant_religion(spark: SparkSession, source_dir: str) -> DataFrame:
         static_reports.religion_share_rows(SourceSet(spark, source_dir).religions))
 
 
+def religious_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, the Gini-Simpson diversity and effective number of religions."""
+    src = SourceSet(spark, source_dir)
+    return static_reports.religious_diversity(
+        features.religion_shares(src.religions, src.countries))
+
+
 def share_sum_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Countries whose religion shares do not add up to about 100 percent."""
     src = SourceSet(spark, source_dir)

@@ -261,3 +261,29 @@ def test_capital_daily_atmosphere(spark):
         ("Capland", "CAP", day, 60.0, 80 / 3, 3008.0 / 3, 4.0),
         ("Alpha", "AAA", day, 70.0, 0.0, 1001.0, 0.0),
     ])
+
+
+def test_religious_diversity(spark):
+    from tessera.sources.schemas import RELIGION_LABELS, share_column
+    cols = [share_column(label) for label in RELIGION_LABELS]
+    schema = ", ".join(["country string", "iso3 string"] + [f"{c} double" for c in cols])
+
+    def row(name, values):
+        full = {c: 0.0 for c in cols}
+        full.update(values)
+        return (name, name[:3].upper()) + tuple(full[c] for c in cols)
+
+    shares = spark.createDataFrame([
+        row("Halves", {"Islam_share": 50.0, "Christianity_share": 50.0}),
+        row("Single", {"Hinduism_share": 100.0}),
+        row("Gaps", {"Judaism_share": 60.0, "Buddhism_share": None}),  # one share missing
+        row("Zeros", {}),
+        ("Empty", "EMP") + (None,) * len(cols),
+    ], schema)
+    got = {r["country"]: tuple(r)[2:] for r in
+           static_reports.religious_diversity(shares).collect()}
+    assert got["Halves"] == (8, pytest.approx(0.5), pytest.approx(2.0))
+    assert got["Single"] == (8, pytest.approx(0.0), pytest.approx(1.0))
+    assert got["Gaps"] == (7, pytest.approx(1 - 0.36), pytest.approx(1 / 0.36))
+    assert got["Zeros"] == (8, pytest.approx(1.0), None)
+    assert got["Empty"] == (0, None, None)
