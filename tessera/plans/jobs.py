@@ -157,6 +157,14 @@ def temperature_case_lag_correlation(spark: SparkSession, source_dir: str) -> Da
         _grid(src), src.lookup_table, features.daily_weather(src.weather, src.countries))
 
 
+def humidity_case_lag_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, correlation of capital humidity with cases 0, 7 and 14 days later."""
+    src = SourceSet(spark, source_dir)
+    return weather_reports.humidity_case_lag_correlation(
+        _grid(src), src.lookup_table,
+        weather_reports.capital_daily_atmosphere(src.weather, src.countries))
+
+
 def temperature_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of temperature per city."""
     return weather_reports.temperature_quantiles_approx(SourceSet(spark, source_dir).weather)

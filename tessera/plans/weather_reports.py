@@ -14,7 +14,8 @@ from tessera.functions import month_start
 from tessera.operators import daily_rollup
 from tessera.plans.config import DEFAULT, PanelConfig
 from tessera.plans.case_reports import country_codes
-from tessera.plans.features import CAPITAL_COUNTRY_MAP_SQL, capital_country_map, city_days
+from tessera.plans.features import (
+    CAPITAL_COUNTRY_MAP_SQL, DAILY_WEATHER_SQL, capital_country_map, city_days)
 
 
 def city_daily_weather(weather: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -211,11 +212,34 @@ def temperature_case_lag_correlation(grid: DataFrame, lookup_table: DataFrame,
                                      lags: tuple[int, ...] = (0, 7, 14)) -> DataFrame:
     """Per country and lag, correlation of capital temperature with later case counts.
 
-    Infections show up in the counts days after exposure, so the daytime
-    mean temperature of day d is paired with the grid's confirmed count of
-    day d + lag. A case-data name takes the least code of its country-level
-    lookup rows, and the temperature is the daily table's value for that
-    code and day (the mean if several capitals share a code). The complete
+    ``daily`` is the daily weather table; the measure is its daytime mean
+    temperature. See :func:`weather_case_lag_correlation`.
+    """
+    return weather_case_lag_correlation(grid, lookup_table, daily, "Avg_daily_temp", lags)
+
+
+def humidity_case_lag_correlation(grid: DataFrame, lookup_table: DataFrame,
+                                  atmosphere: DataFrame,
+                                  lags: tuple[int, ...] = (0, 7, 14)) -> DataFrame:
+    """Per country and lag, correlation of capital humidity with later case counts.
+
+    ``atmosphere`` is :func:`capital_daily_atmosphere`'s table; the measure
+    is its daytime mean humidity. See :func:`weather_case_lag_correlation`.
+    """
+    return weather_case_lag_correlation(grid, lookup_table, atmosphere, "avg_humidity", lags)
+
+
+def weather_case_lag_correlation(grid: DataFrame, lookup_table: DataFrame,
+                                 daily: DataFrame, measure: str,
+                                 lags: tuple[int, ...] = (0, 7, 14)) -> DataFrame:
+    """Per country and lag, correlation of a capital's daily measure with later cases.
+
+    Infections show up in the counts days after exposure, so the measure
+    of day d (a column of ``daily``, keyed by ``iso3`` and ``date``) is
+    paired with the grid's confirmed count of day d + lag. A case-data name
+    takes the least code of its country-level lookup rows, and the measure
+    is the daily table's value for that code and day (the mean if several
+    capitals share a code). The complete
     grid has one row per day, so a lead of n rows is n days; pairs need
     both values. Pearson correlation from sample covariance and variances,
     NULL with fewer than two pairs or a constant side. The lags are
@@ -224,8 +248,8 @@ def temperature_case_lag_correlation(grid: DataFrame, lookup_table: DataFrame,
     """
     codes = country_codes(lookup_table)
     temps = (daily.filter(F.col("iso3").isNotNull()).groupBy("iso3", "date")
-             .agg(F.avg("Avg_daily_temp").alias("_temp"))
-             .select(F.col("iso3").alias("_t_iso3"), F.col("date").alias("_t_date"), "_temp"))
+             .agg(F.avg(measure).alias("_measure"))
+             .select(F.col("iso3").alias("_t_iso3"), F.col("date").alias("_t_date"), "_measure"))
     w = Window.partitionBy("country").orderBy("date")
     later = grid.select("country", "date",
                         *[F.lead("confirmed", n).over(w).alias(f"_y{n}") for n in lags])
@@ -233,7 +257,7 @@ def temperature_case_lag_correlation(grid: DataFrame, lookup_table: DataFrame,
               .join(temps, (F.col("code") == F.col("_t_iso3"))
                     & (F.col("date") == F.col("_t_date")), "left"))
     pairs = joined.select(
-        "country", F.col("_temp").alias("x"),
+        "country", F.col("_measure").alias("x"),
         F.explode(F.array(*[F.struct(F.lit(n).alias("lag_days"),
                                      F.col(f"_y{n}").cast("double").alias("y"))
                             for n in lags])).alias("_p"))
@@ -442,15 +466,14 @@ HAVING count(*) > 1
 """
 
 
-def _lag_correlation_sql() -> str:
+def _lag_correlation_sql(daily_sql: str, measure: str) -> str:
     from tessera.plans.case_reports import _CODES_SQL, _GRID_SQL
-    from tessera.plans.features import DAILY_WEATHER_SQL
     both = "x IS NOT NULL AND y IS NOT NULL"
     return f"""
 WITH g AS ({_GRID_SQL}),
 codes AS ({_CODES_SQL}),
-dw AS ({DAILY_WEATHER_SQL}),
-temps AS (SELECT iso3, date, avg(Avg_daily_temp) AS temp
+dw AS ({daily_sql}),
+temps AS (SELECT iso3, date, avg({measure}) AS temp
           FROM dw WHERE iso3 IS NOT NULL GROUP BY iso3, date),
 later AS (
     SELECT country, date, confirmed AS y0,
@@ -477,4 +500,6 @@ GROUP BY country, lag_days
 """
 
 
-TEMPERATURE_CASE_LAG_CORRELATION_SQL = _lag_correlation_sql()
+TEMPERATURE_CASE_LAG_CORRELATION_SQL = _lag_correlation_sql(DAILY_WEATHER_SQL, "Avg_daily_temp")
+HUMIDITY_CASE_LAG_CORRELATION_SQL = _lag_correlation_sql(CAPITAL_DAILY_ATMOSPHERE_SQL,
+                                                         "avg_humidity")
