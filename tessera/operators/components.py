@@ -8,40 +8,62 @@ from pyspark.sql import functions as F
 from tessera.session import shared_dir
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the least node around it."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m"))
+    return (both.filter(F.col("v") > F.col("u")).join(least, "u")
+            .select(F.col("v").alias("u"), F.least("u", "m").alias("v")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return (edges.join(least, "u").filter(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(least.select("u", F.col("m").alias("v"))))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, *, key: list[str],
                          label: str) -> DataFrame:
     """Label every node with the least ``label`` value of its component.
 
     ``nodes`` has the key columns and ``label``; ``edges`` has the key columns
-    prefixed ``a_`` and ``b_`` (one row per edge, either direction). Labels
-    spread along edges one hop per round (min-label propagation) until no
-    label changes, so a chain of any length converges. Each round is one join
-    and one aggregation. The edges in both directions are checkpointed once,
-    so rounds read them instead of recomputing them from the sources; the
-    labels are checkpointed to the session's checkpoint folder every round so
-    the plan does not grow with the rounds.
+    prefixed ``a_`` and ``b_`` (one row per edge, either direction). Edges with
+    a null key on either side link nothing.
+
+    Each round links nodes to the least node around them, first from larger
+    neighbours, then from smaller ones, until every component is a star
+    around its least node. Distances shrink geometrically, so the number of
+    rounds follows the logarithm of the longest chain. Every step is a join
+    and a combined aggregation; edges are never gathered per node. Each
+    round's edges go to the session's checkpoint folder, so the plan does not
+    grow and a lost executor costs at most one round.
     """
     shared_dir(nodes.sparkSession)
-    a = [f"a_{k}" for k in key]
-    b = [f"b_{k}" for k in key]
-    both = (edges.select(*[F.col(c).alias(f"u_{k}") for c, k in zip(a, key)],
-                         *[F.col(c).alias(f"v_{k}") for c, k in zip(b, key)])
-            .unionByName(edges.select(*[F.col(c).alias(f"u_{k}") for c, k in zip(b, key)],
-                                      *[F.col(c).alias(f"v_{k}") for c, k in zip(a, key)]))
-            .distinct().checkpoint())
-    labels = nodes.select(*key, F.col(label).alias("_label")).distinct().checkpoint()
+    plain = key == [label]
+    names = nodes.select(*key, F.col(label).alias("_label")).distinct()
+    names = names.withColumn(
+        "_node", F.col("_label") if plain else F.struct("_label", *key)).checkpoint()
+    if plain:
+        ends = edges.select(F.col(f"a_{label}").alias("u"), F.col(f"b_{label}").alias("v"))
+    else:
+        ends = edges
+        for side, name in (("a", "u"), ("b", "v")):
+            ends = ends.join(
+                names.select(*[F.col(k).alias(f"{side}_{k}") for k in key],
+                             F.col("_node").alias(name)), [f"{side}_{k}" for k in key])
+        ends = ends.select("u", "v")
+    stars = (ends.filter(F.col("u") != F.col("v"))
+             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+             .distinct().checkpoint())
+    before = None
     while True:
-        neighbour = (both.join(labels.select(*[F.col(k).alias(f"v_{k}") for k in key],
-                                             "_label"), [f"v_{k}" for k in key], "inner")
-                     .groupBy(*[F.col(f"u_{k}").alias(k) for k in key])
-                     .agg(F.min("_label").alias("_nlabel")))
-        updated = (labels.join(neighbour, key, "left")
-                   .select(*key, F.least(F.col("_label"), F.coalesce(F.col("_nlabel"),
-                                                                     F.col("_label")))
-                           .alias("_new"), "_label"))
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("_new") != F.col("_label")).limit(1).count()
-        labels = updated.select(*key, F.col("_new").alias("_label"))
-        if changed == 0:
+        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels.withColumnRenamed("_label", "component")
+        before = state
+        stars = _small_star(_large_star(stars).distinct()).distinct().checkpoint()
+    return (names.join(stars.withColumnRenamed("u", "_node"), "_node", "left")
+            .select(*key, (F.coalesce("v", "_node") if plain
+                           else F.coalesce("v", "_node")["_label"]).alias("component")))

@@ -1,5 +1,6 @@
 """Name clusters against a union-find over the same rows."""
 
+from tessera.operators import components, connected_components
 from tessera.plans import jobs
 from tessera.sources import SourceSet
 
@@ -44,3 +45,16 @@ def test_name_components_match_union_find(spark, odd):
     got = {(r.node, r.kind): (r.cluster, r.cluster_size)
            for r in jobs.name_components(spark, odd).collect()}
     assert got == expected
+
+
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
+    """A chain of 1,000 links in one cluster, beside a single node."""
+    links = [(i, i + 1) for i in range(1000)]
+    nodes = spark.createDataFrame([(i,) for i in range(1001)] + [(5000,)], "id long")
+    edges = spark.createDataFrame(links, "a_id long, b_id long")
+    rounds = []
+    step = components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda e: rounds.append(1) or step(e))
+    got = dict(connected_components(nodes, edges, key=["id"], label="id").collect())
+    assert got == {**{i: 0 for i in range(1001)}, 5000: 5000}
+    assert len(rounds) <= 15
