@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import read
-from tessera.llm.text import pieces, words
 
 #: Tokens in a sequence.
 WINDOW = 4096
@@ -24,81 +25,109 @@ END = 2
 SHARD_TOKENS = 2_000_000
 #: BM25 saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
-#: Words whose ids are remembered by a task.
-REMEMBERED = 200_000
+#: Words of a seed that more than one in so many documents have are not looked up.
+COMMON = 16
+#: Words whose ids a worker remembers from one shard to the next, about.
+REMEMBERED = 700_000
+
+# Latin texts are cut into words here; these are the characters for which the
+# cut is the tokenizer's own: no combining marks, no control characters.
+_LATIN = re.compile("[\t\n\r -~\u00a0-\u012f\u0131-\u024f\u2010-\u2027\u2030-\u203a]*")
+_LETTER = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u024f"
+_NUMBER = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+_WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+")
 
 
 class WordTokenizer:
     """Token ids of texts for a tokenizer that treats each word by itself.
 
-    White space always parts tokens, so a text's ids are those of its words in
-    turn, and ids of words seen before are looked up.
+    The tokenizer lowers case, cuts texts into runs of letters, single digits
+    and runs of other signs, and marks the last token of each. A Latin text's
+    ids are thus those of its words in turn, and most words have been seen
+    before. Other texts are given to the tokenizer whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.last = last
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[bytes, int] = {}
+        """Forget all words; their places change."""
+        self.place: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.start = np.zeros(REMEMBERED * 2, np.int64)
-        self.used = 0
-
-    def _learn(self, new: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, found in zip(new, encoded):
-            ids, n = found.ids, len(self.place)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            if n + 2 > len(self.start):
-                self.start = np.concatenate([self.start, np.zeros_like(self.start)])
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.place[word] = n
-            self.used += len(ids)
-            self.start[n + 1] = self.used
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of one text with ``END`` behind them."""
-        found = text.encode().split()
-        if new := [w for w in dict.fromkeys(found) if w not in self.place]:
-            if len(self.place) > REMEMBERED:
-                self.clear()
-                new = list(dict.fromkeys(found))
-            self._learn(new)
-        at = np.fromiter(map(self.place.__getitem__, found), np.int64, len(found))
+        self.start = np.zeros(1 << 20, np.int64)
+
+    def _tokenize(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, np.uint32)
+
+    def _learn(self, new: list[str]) -> None:
+        ids = self._tokenize(" ".join(new))
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(new):
+            raise ValueError("the tokenizer does not treat words by themselves")
+        n, used = len(self.place), self.start[len(self.place)]
+        while used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while n + len(new) >= len(self.start):
+            self.start = np.concatenate([self.start, np.zeros_like(self.start)])
+        self.ids[used:used + len(ids)] = ids
+        self.start[n + 1:n + 1 + len(new)] = used + ends
+        self.place.update(zip(new, range(n, n + len(new))))
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of one text with ``END`` behind them, and the places of its words."""
+        if "<|" in text or not _LATIN.fullmatch(text):
+            ids = self._tokenize(text)
+            return np.append(ids, np.uint32(END)), -1 - np.unique(ids).astype(np.int64)
+        found = _WORD.findall(text.lower())
+        try:
+            at = np.fromiter(map(self.place.__getitem__, found), np.int64, len(found))
+        except KeyError:
+            self._learn([w for w in dict.fromkeys(found) if w not in self.place])
+            at = np.fromiter(map(self.place.__getitem__, found), np.int64, len(found))
         size = self.start[at + 1] - self.start[at]
         ends = np.cumsum(size)
         total = int(ends[-1]) if len(ends) else 0
         out = np.empty(total + 1, np.uint32)
         out[:total] = self.ids[np.arange(total) + np.repeat(self.start[at] - (ends - size), size)]
         out[total] = END
-        return out
+        return out, at
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, with the words it has learnt."""
+    return WordTokenizer(path)
 
 
 class InvertedIndex:
-    """BM25 index over one shard of documents."""
+    """BM25 index over one shard of documents, each given by its words' numbers."""
 
     def __init__(self, terms: list[np.ndarray]):
+        self.documents = len(terms)
         size = np.array([len(t) for t in terms])
-        doc = np.repeat(np.arange(len(terms)), size)
-        all_terms, term = np.unique(np.concatenate(terms), return_inverse=True)
-        key, count = np.unique(term * len(terms) + doc, return_counts=True)
-        self.term, self.doc = key // len(terms), key % len(terms)
-        self.start = np.searchsorted(self.term, np.arange(len(all_terms) + 1))
+        flat = np.concatenate(terms)
+        self.least = flat.min(initial=0)
+        key = (flat - self.least) * self.documents + np.repeat(np.arange(self.documents), size)
+        key, count = np.unique(key, return_counts=True)
+        term, self.doc = np.divmod(key, self.documents)
+        self.start = np.searchsorted(term, np.arange(term.max(initial=0) + 2))
         df = np.diff(self.start)
-        idf = np.log1p((len(terms) - df + 0.5) / (df + 0.5))
+        idf = np.log1p((self.documents - df + 0.5) / (df + 0.5))
         scale = K1 * (1 - B + B * size / max(size.mean(), 1))
-        self.weight = idf[self.term] * count * (K1 + 1) / (count + scale[self.doc])
-        order = np.argsort(self.doc, kind="stable")
-        self.terms_of = np.split(self.term[order], np.cumsum(np.bincount(self.doc, minlength=len(terms)))[:-1])
-        self.documents = len(terms)
+        self.weight = idf[term] * count * (K1 + 1) / (count + scale[self.doc])
 
-    def scores(self, seed: int) -> np.ndarray:
-        """Score of every document for the distinct words of ``seed``."""
-        terms = self.terms_of[seed]
+    def scores(self, seed: np.ndarray) -> np.ndarray:
+        """Score of every document for the distinct, less common words of ``seed``."""
+        terms = np.unique(seed) - self.least
+        size = self.start[terms + 1] - self.start[terms]
+        terms = terms[size <= max(self.documents // COMMON, 1)]
         size = self.start[terms + 1] - self.start[terms]
         at = np.arange(size.sum()) + np.repeat(self.start[terms] - (np.cumsum(size) - size), size)
         return np.bincount(self.doc[at], self.weight[at], self.documents)
@@ -127,7 +156,7 @@ def pack_shard(tokens: list[np.ndarray], terms: list[np.ndarray], window: int =
                 return
             unused[current], done = False, 0
         if not offset or not queue:
-            score = index.scores(current)
+            score = index.scores(terms[current])
             left = np.flatnonzero(unused)
             # Enough neighbours for this window at the shard's usual length.
             most = min(len(left), 64)
@@ -163,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
              ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = worker_tokenizer(tokenizer)
         first_sequence = TaskContext.get().partitionId() << 32
         names, tokens, terms, held = [], [], [], 0
 
@@ -182,19 +211,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
             return pa.RecordBatch.from_arrays(out, names=schema.names)
 
         for batch in batches:
-            for first, data, bounds in pieces(batch.column(1)):
-                h, at = words(data, bounds)
-                begin = first
-                for i in range(len(bounds) - 1):
-                    tokens.append(encoder.encode(batch.column(1)[first + i].as_py() or ""))
-                    terms.append(h[at[i]:at[i + 1]])
-                    held += len(tokens[-1])
-                    if held >= shard_tokens:
-                        names.append(batch.column(0).slice(begin, first + i + 1 - begin))
-                        begin = first + i + 1
-                        yield close()
-                if begin < first + len(bounds) - 1:
-                    names.append(batch.column(0).slice(begin, first + len(bounds) - 1 - begin))
+            begin = 0
+            for i, text in enumerate(batch.column(1)):
+                ids, places = encoder.encode(text.as_py() or "")
+                tokens.append(ids)
+                terms.append(places)
+                held += len(ids)
+                if held >= shard_tokens:
+                    names.append(batch.column(0).slice(begin, i + 1 - begin))
+                    begin = i + 1
+                    yield close()
+                    if len(encoder.place) > REMEMBERED:
+                        encoder.clear()
+            if begin < len(batch):
+                names.append(batch.column(0).slice(begin))
         if tokens:
             yield close()
 
