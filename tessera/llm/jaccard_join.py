@@ -60,8 +60,9 @@ def _count_shared(texts: DataFrame) -> DataFrame:
     """Shingles seen more than once near each other, and what lists would cost.
 
     Rows of kind 0 hold a shingle and how many documents of one batch have it.
-    Rows of kind 1 hold a size band, its documents, and the lengths of the
-    lists that their shingles would meet, for scaling from the batch to all.
+    Rows of kind 1 hold a size band and, by how frequent shingles are in the
+    batch (``level``), the share of all documents that a shingle's list meets,
+    summed over the documents. At level null they count the documents.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,33 +73,46 @@ def _count_shared(texts: DataFrame) -> DataFrame:
             sizes = np.array([len(s) for s in sets])
             key, place, count = np.unique(np.concatenate(sets), return_inverse=True,
                                           return_counts=True)
-            met = np.add.reduceat(count[place] - 1, np.cumsum(sizes) - sizes) / sizes / len(sets)
             band = _size_band(sizes)
-            bands = np.unique(band)
             often = count > 1
-            yield pa.RecordBatch.from_pydict({
-                "kind": np.repeat([0, 1], [often.sum(), len(bands)]),
-                "key": np.concatenate([key[often].view(np.int64), bands]),
-                "n": np.concatenate([count[often], [np.sum(band == b) for b in bands]]),
-                "met": np.concatenate([np.zeros(often.sum()),
-                                       [met[band == b].sum() for b in bands]])})
+            yield _rows(0, key[often].view(np.int64), None, count[often], None)
+            bands, n = np.unique(band, return_counts=True)
+            yield _rows(1, bands, None, n, None)
+            met = (count[place] - 1) / np.repeat(sizes, sizes) / len(sets)
+            level = _level(count / len(sets))[place]
+            pair, at = np.unique(np.stack([np.repeat(band, sizes), level])[:, often[place]],
+                                 axis=1, return_inverse=True)
+            yield _rows(1, pair[0], pair[1], None, np.bincount(at, met[often[place]], pair.shape[1]))
 
-    return texts.mapInArrow(scan, "kind long, key long, n long, met double")
+    return texts.mapInArrow(scan, "kind long, key long, level long, n long, met double")
 
 
-def _light_size(bands: list, documents: int) -> int:
+def _rows(kind: int, key, level, n, met) -> pa.RecordBatch:
+    columns = [np.full(len(key), kind), key, level, n, met]
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(len(key), t) if c is None else pa.array(c, t) for c, t in
+         zip(columns, [pa.int64()] * 4 + [pa.float64()])], names=["kind", "key", "level", "n", "met"])
+
+
+def _level(count: np.ndarray) -> np.ndarray:
+    return np.floor(4 * np.log2(count)).astype(np.int64)
+
+
+def _light_size(bands: list, least_level: float) -> int:
     """The largest set size for which listing pairs costs less than scanning lists.
 
     Listing costs a row for each pair of first shingles; scanning costs a row
-    for each first shingle and for each document met in its list.
+    for each first shingle and for each document met in its list. Frequent
+    shingles, those from ``least_level`` on, are not among the first.
     """
-    light = 1
-    for band in sorted(bands, key=lambda b: b["key"]):
-        n = int(2 ** ((band["key"] + 1) / 4))
+    size = {b["key"]: b["n"] for b in bands if b["level"] is None}
+    documents, light = sum(size.values()), 1
+    for band in sorted(size):
+        met = sum(b["met"] for b in bands if b["key"] == band and b["level"] is not None
+                  and b["level"] + 4 * np.log2(documents) < least_level)
+        n = int(2 ** ((band + 1) / 4))
         first = _prefix(n, 2)
-        listing = first * (first - 1) / 2
-        scanning = _prefix(n, 1) * (1 + band["met"] / band["n"] * documents)
-        if listing > scanning:
+        if first * (first - 1) / 2 > _prefix(n, 1) * (1 + met / size[band] * documents):
             break
         light = n
     return light
@@ -196,9 +210,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     order = np.argsort(keys)
     rank = np.empty(len(keys), np.int64)  # least frequent first, ties by hash
     rank[np.lexsort((keys, often["n"].to_numpy(np.int64)))] = np.arange(len(keys))
-    bands = (counts.filter("kind = 1").groupBy("key")
+    bands = (counts.filter("kind = 1").groupBy("key", "level")
              .agg(F.sum("n").alias("n"), F.sum("met").alias("met")).collect())
-    light = _light_size(bands, sum(b["n"] for b in bands))
+    light = _light_size(bands, least)
 
     signed = store(_signatures(docs, id_col, text_col, (keys[order], rank[order]), light),
                    "jaccard-join")
