@@ -28,7 +28,7 @@ K1, B = 1.2, 0.75
 #: Words of a seed that more than one in so many documents have are not looked up.
 COMMON = 16
 #: Words whose ids a worker remembers from one shard to the next, about.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 
 # Latin texts are cut into words here; these are the characters for which the
 # cut is the tokenizer's own: no combining marks, no control characters.
