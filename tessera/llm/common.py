@@ -41,21 +41,35 @@ def unit_hash(*cols: Column | str, seed: int = 0) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
-def with_ids_in(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` occurs in the single column of ``ids``.
+def _split_by_ids(df: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows whose ``key`` may be in ``ids``, the rows where it is not, and the ids.
 
-    Most other rows are dropped where they are read, by a bit filter of fixed
-    size (``FILTER_WORDS`` rows at most, so it can be broadcast); only what
-    passes it is shuffled for the exact semi-join. Long texts therefore stay
-    in place.
+    A bit filter of fixed size (``FILTER_WORDS`` rows at most, so it can be
+    broadcast) decides where the rows are read.
     """
     other = ids.columns[0]
+    w, m = free_name(df, "_word"), free_name(df, "_mask")
     word = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_WORDS)).cast("int")
     # shiftleft takes the distance as a column only in SQL text
     mask = lambda c: F.expr(f"shiftleft(1L, cast(pmod(xxhash64(`{c}`, 7L), 64) as int))")
-    w, m = free_name(df, "_word"), free_name(df, "_mask")
     bits = ids.groupBy(word(other).alias(w)).agg(F.bit_or(mask(other)).alias(m))
-    near = (df.join(F.broadcast(bits), word(key) == F.col(w))
-            .filter(F.col(m).bitwiseAND(mask(key)) != 0).drop(w, m))
+    marked = df.join(F.broadcast(bits), word(key) == F.col(w), "left")
+    maybe = F.coalesce(F.col(m).bitwiseAND(mask(key)) != 0, F.lit(False))
     exact = ids.select(F.col(other).alias(w)).distinct()
-    return near.join(exact, near[key] == exact[w], "left_semi")
+    return marked.filter(maybe).drop(w, m), marked.filter(~maybe).drop(w, m), exact
+
+
+def with_ids_in(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` occurs in the single column of ``ids``.
+
+    Only rows that pass a bit filter are shuffled for the exact semi-join, so
+    most long texts stay where they are.
+    """
+    near, _, exact = _split_by_ids(df, ids, key)
+    return near.join(exact, near[key] == exact[exact.columns[0]], "left_semi")
+
+
+def without_ids_in(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is null or not in the single column of ``ids``."""
+    near, apart, exact = _split_by_ids(df, ids, key)
+    return apart.unionByName(near.join(exact, near[key] == exact[exact.columns[0]], "left_anti"))

@@ -21,6 +21,7 @@ outside its largest component look for partners.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +30,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import free_name, read, store, with_ids_in
+from tessera.llm.common import read, store, with_ids_in, without_ids_in
 from tessera.llm.text import mix, pieces, word_sets
 from tessera.operators import connected_components
 
 WORDS = 5
 #: At most so many frequent shingles go last in the order; they are sent to every task.
 MOST_FREQUENT = 1 << 17
+#: One in so many sets is used to estimate costs, which bear on speed only.
+COSTED = 8
 
 
 def _least_overlap(n: Column) -> Column:
@@ -52,7 +55,8 @@ def _prefix(n: int, shared: int) -> int:
     return n - (4 * n + 4) // 5 + shared
 
 
-def _size_band(n: np.ndarray) -> np.ndarray:
+def _band(n: np.ndarray) -> np.ndarray:
+    """Four bands for each doubling of ``n``."""
     return np.floor(4 * np.log2(n)).astype(np.int64)
 
 
@@ -62,7 +66,7 @@ def _count_shared(texts: DataFrame) -> DataFrame:
     Rows of kind 0 hold a shingle and how many documents of one batch have it.
     Rows of kind 1 hold a size band and, by how frequent shingles are in the
     batch (``level``), the share of all documents that a shingle's list meets,
-    summed over the documents. At level null they count the documents.
+    summed over every ``COSTED``-th document. At level null they count these.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,19 +74,22 @@ def _count_shared(texts: DataFrame) -> DataFrame:
                     for s in word_sets(data, bounds, WORDS) if len(s)]
             if not sets:
                 continue
-            sizes = np.array([len(s) for s in sets])
-            key, place, count = np.unique(np.concatenate(sets), return_inverse=True,
-                                          return_counts=True)
-            band = _size_band(sizes)
+            key, count = np.unique(np.concatenate(sets), return_counts=True)
             often = count > 1
-            yield _rows(0, key[often].view(np.int64), None, count[often], None)
-            bands, n = np.unique(band, return_counts=True)
+            key, count = key[often], count[often]
+            yield _rows(0, key.view(np.int64), None, count, None)
+            bands, n = np.unique(_band(np.array([len(s) for s in sets[::COSTED]])),
+                                 return_counts=True)
             yield _rows(1, bands, None, n, None)
-            met = (count[place] - 1) / np.repeat(sizes, sizes) / len(sets)
-            level = _level(count / len(sets))[place]
-            pair, at = np.unique(np.stack([np.repeat(band, sizes), level])[:, often[place]],
-                                 axis=1, return_inverse=True)
-            yield _rows(1, pair[0], pair[1], None, np.bincount(at, met[often[place]], pair.shape[1]))
+            lists = Counter()
+            for s in sets[::COSTED] if len(key) else []:
+                at = np.minimum(np.searchsorted(key, s), len(key) - 1)
+                met, times = np.unique(count[at[key[at] == s]], return_counts=True)
+                for level, share in zip(_band(met / len(sets)), (met - 1) * times / len(s) / len(sets)):
+                    lists[int(_band(len(s))), int(level)] += share
+            if lists:
+                band, level = np.array(list(lists)).T
+                yield _rows(1, band, level, None, np.array(list(lists.values())))
 
     return texts.mapInArrow(scan, "kind long, key long, level long, n long, met double")
 
@@ -94,10 +101,6 @@ def _rows(kind: int, key, level, n, met) -> pa.RecordBatch:
          zip(columns, [pa.int64()] * 4 + [pa.float64()])], names=["kind", "key", "level", "n", "met"])
 
 
-def _level(count: np.ndarray) -> np.ndarray:
-    return np.floor(4 * np.log2(count)).astype(np.int64)
-
-
 def _light_size(bands: list, least_level: float) -> int:
     """The largest set size for which listing pairs costs less than scanning lists.
 
@@ -106,7 +109,7 @@ def _light_size(bands: list, least_level: float) -> int:
     shingles, those from ``least_level`` on, are not among the first.
     """
     size = {b["key"]: b["n"] for b in bands if b["level"] is None}
-    documents, light = sum(size.values()), 1
+    documents, light = sum(size.values()) * COSTED, 1
     for band in sorted(size):
         met = sum(b["met"] for b in bands if b["key"] == band and b["level"] is not None
                   and b["level"] + 4 * np.log2(documents) < least_level)
@@ -221,7 +224,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeated = store(classes.filter(F.col("first") != F.col("last")), "jaccard-join")
     copies = (signed.select("id", "digest").join(repeated, "digest")
               .filter(F.col("id") != F.col("first")).select("id", "first"))
-    one_each = signed.join(copies.select("id"), "id", "left_anti").filter("id is not null")
+    one_each = without_ids_in(signed.filter("id is not null"), copies.select("id"), "id")
     lists = (one_each.select("id", "n", (F.col("n") <= light).alias("light"),
                              F.explode("single").alias("key"))
              .union(one_each.select("id", "n", F.lit(None).cast("boolean"), F.explode("pairs"))))
@@ -229,9 +232,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
            .filter(F.col("pivot") != F.col("last")).drop("last"))
     lists = store(lists.join(met, "key"), "jaccard-join")
 
-    # One partner for each set: the pivot it shares most lists with.
+    # One partner for each set: the pivot it shares most lists with. Sets of one
+    # size share at least 0.09 n lists if linked; with less than half of that,
+    # the comparison is left to the next step.
     nearest = (lists.filter(F.col("id") != F.col("pivot")).groupBy("id", "pivot")
-               .agg(F.count(F.lit(1)).alias("lists"))
+               .agg(F.count(F.lit(1)).alias("lists"), F.max("n").alias("n"))
+               .filter(F.col("lists") > F.col("n") * 0.045)
                .groupBy("id").agg(F.max(F.struct("lists", "pivot"))["pivot"].alias("b"))
                .withColumnRenamed("id", "a"))
     stars = store(_linked(store(nearest, "jaccard-join"), docs, id_col, text_col), "jaccard-join")
@@ -274,9 +280,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the least id of each component of similar documents."""
     found = similar_documents(docs, id_col, text_col)
-    key = free_name(docs, "_key")
-    extra = found.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(key))
-    return docs.join(extra.distinct(), docs[id_col] == extra[key], "left_anti")
+    extra = store(found.filter(F.col(id_col) != F.col("component_id")).select(id_col), "jaccard-join")
+    return without_ids_in(docs, extra, id_col)
 
 
 def document_components(spark, folder: str) -> DataFrame:
