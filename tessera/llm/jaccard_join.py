@@ -12,7 +12,7 @@ shingles one by one, and its partners are found by scanning these lists. The
 cost of both ways, measured on all documents, sets the size that parts them.
 
 Large groups. Sets that are equal are joined as one. Then every set is first
-compared with one partner only, the least id it shares most lists with, so a
+compared with one partner only, a central set it shares most lists with, so a
 group of thousands of near copies becomes one component without listing its
 pairs. What remains are pairs across components; in each list only members
 outside its largest component look for partners.
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +41,6 @@ MOST_FREQUENT = 1 << 17
 COSTED = 8
 
 
-def _least_overlap(n: Column) -> Column:
-    """Shingles that a set of ``n`` must share with any linked set: 0.8 n, rounded up."""
-    return F.floor((n * 4 + 4) / 5)
-
-
 def _prefix(n: int, shared: int) -> int:
     """How many first shingles of a set of ``n`` must hold ``shared`` common ones.
 
@@ -144,7 +139,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, frequent: tuple[np.
                     single.append(ordered[:_prefix(n, 1)].view(np.int64) if n and listed else [])
                     if 1 < n <= light:
                         first = ordered[:_prefix(n, 2)]
-                        a, b = np.triu_indices(len(first), 1)
+                        b, a = np.tril_indices(len(first), -1)  # by the later one
                         pairs.append(mix(mix(first)[a] + first[b]).view(np.int64))
                     else:
                         pairs.append([])
@@ -225,13 +220,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copies = (signed.select("id", "digest").join(repeated, "digest")
               .filter(F.col("id") != F.col("first")).select("id", "first"))
     one_each = without_ids_in(signed.filter("id is not null"), copies.select("id"), "id")
+    # ``place`` counts the shingles before the first that a list is for.
+    later = F.floor((F.sqrt(F.col("at") * 8 + 1) + 1) / 2).cast("int")
     lists = (one_each.select("id", "n", (F.col("n") <= light).alias("light"),
-                             F.explode("single").alias("key"))
-             .union(one_each.select("id", "n", F.lit(None).cast("boolean"), F.explode("pairs"))))
-    met = (lists.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-           .filter(F.col("pivot") != F.col("last")).drop("last"))
+                             F.posexplode("single").alias("place", "key"))
+             .union(one_each.select("id", "n", F.lit(None).cast("boolean"),
+                                    F.posexplode("pairs").alias("at", "key"))
+                    .select("id", "n", F.lit(None).cast("boolean"), later - 1, "key")))
+    met = lists.groupBy("key").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
     lists = store(lists.join(met, "key"), "jaccard-join")
 
+    # In each list, the member whose own lists are the fullest waits for the others.
+    # Of near copies, that is the one with the fewest changes.
+    central = lists.groupBy("id").agg(F.struct(F.sum("met").alias("met"), "id").alias("central"))
+    lists = store(lists.drop("met").join(central, "id"), "jaccard-join")
+    pivots = lists.groupBy("key").agg(F.max("central")["id"].alias("pivot"))
+    lists = store(lists.drop("central").join(pivots, "key"), "jaccard-join")
+
     # One partner for each set: the pivot it shares most lists with. Sets of one
     # size share at least 0.09 n lists if linked; with less than half of that,
     # the comparison is left to the next step.
@@ -252,22 +257,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .filter("parts > 1").drop("parts"))
     placed = store(placed.join(largest, "key"), "jaccard-join")
     u = placed.filter(F.col("component") != F.col("main")).select(
-        "key", *[F.col(c).alias(f"u_{c}") for c in ("id", "n", "light", "component")])
-    v = placed.select("key", "main", *[F.col(c).alias(f"v_{c}") for c in ("id", "n", "light", "component")])
+        "key", *[F.col(c).alias(f"u_{c}") for c in ("id", "n", "place", "light", "component")])
+    v = placed.select("key", "main", *[F.col(c).alias(f"v_{c}")
+                                       for c in ("id", "n", "place", "light", "component")])
+    # All that two linked sets share stands from their first common shingle on.
+    overlap = F.floor((F.col("u_n") + F.col("v_n")) * 4 / 9 + F.lit(0.999))
     across = (u.join(v, "key").filter(
         (F.col("u_component") != F.col("v_component"))
         & ((F.col("v_component") == F.col("main")) | (F.col("u_id") < F.col("v_id")))
-        & (F.col("u_n") * 5 >= F.col("v_n") * 4) & (F.col("v_n") * 5 >= F.col("u_n") * 4)
+        & (F.col("u_n") - F.col("u_place") >= overlap) & (F.col("v_n") - F.col("v_place") >= overlap)
         # Two light sets meet in lists of pairs.
         & ~(F.coalesce(F.col("u_light") & F.col("v_light"), F.lit(False)))))
-    # Of the first shingles, linked sets share more the closer their sizes are.
-    overlap = F.floor((F.col("u_n") + F.col("v_n")) * 4 / 9 + F.lit(0.999))
-    spare = overlap - _least_overlap(F.greatest("u_n", "v_n"))
-    needed = F.when(F.col("by_pair"), (spare + 2) * (spare + 1) / 2).otherwise(spare + 1)
-    candidates = (across.groupBy(F.least("u_id", "v_id").alias("a"), F.greatest("u_id", "v_id").alias("b"))
-                  .agg(F.count(F.lit(1)).alias("lists"), F.max("u_n").alias("u_n"),
-                       F.max("v_n").alias("v_n"), F.bool_or(F.col("u_light").isNull()).alias("by_pair"))
-                  .filter(F.col("lists") >= needed).select("a", "b"))
+    candidates = across.select(F.least("u_id", "v_id").alias("a"),
+                               F.greatest("u_id", "v_id").alias("b")).distinct()
     more = store(_linked(store(candidates, "jaccard-join"), docs, id_col, text_col), "jaccard-join")
     links = stars.union(more).union(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     everyone = signed.select("id").filter("id is not null")
