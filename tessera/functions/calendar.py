@@ -7,6 +7,8 @@ season 3, like any date that matches none of the listed cases.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,6 @@ def month_start(date: Column) -> Column:
     return F.trunc(date, "month")
 
 
-def compact_date(text: str) -> Column:
-    """A ``yyyyMMdd`` literal such as '20200122' as a date."""
-    return F.to_date(F.lit(text), "yyyyMMdd")
+def compact_date(text: str) -> dt.date:
+    """The date written as ``yyyyMMdd``, such as '20200122'."""
+    return dt.datetime.strptime(text, "%Y%m%d").date()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
+from tessera.functions.calendar import compact_date
 from tessera.operators.rollup import DAYTIME_HOURS, HOURS_PER_READING
 from tessera.sources.schemas import RELIGION_LABELS
 
@@ -21,9 +22,15 @@ class PanelConfig:
     daytime_hours: tuple[int, ...] = DAYTIME_HOURS
     hours_per_reading: int = HOURS_PER_READING
     # Weather is limited to the span of the case data; the case rows are not.
-    start: dt.date = dt.date(2020, 1, 22)
-    end: dt.date = dt.date(2020, 11, 9)
+    # Both bounds may also be given as text, yyyyMMdd.
+    start: dt.date | str = dt.date(2020, 1, 22)
+    end: dt.date | str = dt.date(2020, 11, 9)
     test_entity: str = "tests performed"
 
+    def __post_init__(self):
+        for name in ("start", "end"):
+            if isinstance(bound := getattr(self, name), str):
+                object.__setattr__(self, name, compact_date(bound))
+
 
 DEFAULT = PanelConfig()

@@ -98,12 +98,14 @@ def weekly_panel(panel: DataFrame) -> DataFrame:
 def panel_sample(panel: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Keep each panel row independently with probability ``fraction``.
 
-    Bernoulli sampling keeps every country's share close to ``fraction``
-    without listing the countries first. The draw depends on the seed and on
-    the rows' layout, so sampling the same stored panel with the same seed
-    gives the same rows.
+    The draw hashes the seed, the row's values and, for rows that repeat, the
+    number of the repeat. It does not depend on files or partitions. A country's
+    share varies around ``fraction`` as independent draws do.
     """
-    return panel.sample(withReplacement=False, fraction=fraction, seed=seed)
+    counted = panel.groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("_times"))
+    each = counted.withColumn("_repeat", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *panel.columns, "_repeat"), F.lit(1_000_000))
+    return each.filter(draw < F.lit(fraction * 1_000_000)).select(*panel.columns)
 
 
 def _panel_sql_unsorted() -> str:

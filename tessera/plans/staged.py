@@ -71,7 +71,7 @@ def run_panel_job(spark: SparkSession, source_dir: str, job_dir: str,
     stages = stored_features(src, job_dir, cfg)
     return ensure_stage(spark, f"{job_dir}/daily_panel",
                         lambda: panel_from_stages(src.covid19_basic_differences,
-                                                  src.covid19_tests, stages, cfg))
+                                                  src.covid19_tests, stages, cfg, sort=False))
 
 
 def merge_by_key(current: DataFrame, batch_rows: DataFrame,
@@ -116,7 +116,9 @@ class PanelTable:
         return self.table.commit(self.build(cases))
 
     def merge(self, batch_cases: DataFrame) -> int:
-        return self.table.commit(merge_by_key(self.table.read(), self.build(batch_cases)))
+        version = self.table.current_version()
+        merged = merge_by_key(self.table.read(version), self.build(batch_cases))
+        return self.table.commit(merged, after=version)
 
     def read(self) -> DataFrame:
         return self.table.read()

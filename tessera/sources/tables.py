@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,12 +46,21 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     fs, src = _fs_path(spark, staging)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     _, dst = _fs_path(spark, path)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise TableExists(f"could not publish table at {path}")
+    # Unlike FileSystem.rename, this never moves a folder into an existing one.
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(src), fs.makeQualified(dst), no_options)
+    except Py4JJavaError as error:
+        if fs.exists(dst):
+            raise TableExists(f"another writer stored a table at {path}") from error
+        raise
     return path
 
 
@@ -89,14 +99,18 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        version = version or self.current_version()
         if version is None:
             raise FileNotFoundError(f"no version stored at {self.path}")
         return read_table(self.spark, self.version_path(version))
 
-    def commit(self, df: DataFrame) -> int:
-        """Store ``df`` as the next version and return its number."""
-        version = (self.current_version() or 0) + 1
+    def commit(self, df: DataFrame, after: int | None = None) -> int:
+        """Store ``df`` as the next version and return its number.
+
+        ``after`` names the version that ``df`` was made from. If another one
+        has been stored since, nothing is changed and ``TableExists`` is raised.
+        """
+        version = (after if after is not None else self.current_version() or 0) + 1
         store_table(df, self.version_path(version))
         return version

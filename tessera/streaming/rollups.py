@@ -24,7 +24,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions import week_start
 from tessera.plans.config import DEFAULT, PanelConfig
-from tessera.plans.features import capital_country_map
+from tessera.operators.rollup import daily_rollup
+from tessera.plans.features import capital_country_map, capital_readings
 from tessera.sources import VersionedTable, store_table
 from tessera.sources.tables import TableExists, read_table, table_exists
 
@@ -125,21 +126,15 @@ def publish(result: DataFrame, out_dir: str) -> DataFrame:
 
 def weather_day_partials(readings: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Streaming aggregate per (city, date) in range, with everything a day row needs."""
-    daytime = F.col("hour").isin(*cfg.daytime_hours)
-    return (readings.filter(F.col("date").between(F.lit(cfg.start), F.lit(cfg.end)))
-            .groupBy("city", "date")
-            .agg(F.avg(F.when(daytime, F.col("temp"))).alias("avg_temp"),
-                 F.max("gust").alias("max_wind"),
-                 (F.count_if(F.col("rain") > 0) * F.lit(cfg.hours_per_reading))
-                 .cast("bigint").alias("rainy_hours"),
-                 F.count_if(daytime).alias("daytime_readings")))
+    return daily_rollup(readings, start=cfg.start, end=cfg.end, daytime_hours=cfg.daytime_hours,
+                        hours_per_reading=cfg.hours_per_reading).drop("readings")
 
 
 def weather_stream_rollup(readings: DataFrame, countries: DataFrame, out_dir: str,
                           checkpoint_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Daily capital weather maintained from a stream of readings."""
-    log = run_keyed_rollup(weather_day_partials(readings, cfg), ["city", "date"], out_dir,
-                           checkpoint_dir)
+    log = run_keyed_rollup(weather_day_partials(capital_readings(readings, countries), cfg),
+                           ["city", "date"], out_dir, checkpoint_dir)
     days = log.latest().filter(F.col("daytime_readings") > 0)
     capitals = capital_country_map(countries)
     joined = days.join(capitals, days["city"] == capitals["capital_city"], "inner")

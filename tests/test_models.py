@@ -1,6 +1,9 @@
 """Model queries against direct numpy fits on the same rows."""
 
+import os
+
 import numpy as np
+import pytest
 
 from tessera.plans import jobs, models
 from tessera.sources import SourceSet
@@ -70,7 +73,8 @@ def test_clusters_and_imputation(spark, odd):
         assert (imputed.filter(f"{column} IS NULL").count()
                 <= panel.filter(f"{column} IS NULL").count())
     # Values present in the panel are never changed.
-    assert imputed.filter("imputed > 0").count() >= 0
+    same = [c for c in ("confirmed", "tests_performed") if c in panel.columns]
+    assert imputed.select(same).exceptAll(panel.select(same)).count() == 0
 
 
 def _holdout_by_numpy(panel, cutoff):
@@ -153,3 +157,23 @@ def test_imputation_against_brute_force(spark):
                 out[c], filled = fill, filled + 1
         expected.append(tuple(out[c] for c in cols) + (filled,))
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_poisson_at_larger_scale(spark, data_root):
+    """The estimate of a direct fit, where undamped steps would diverge."""
+    got = {r.term: r.coefficient
+           for r in jobs.infection_model_poisson(spark, os.path.join(data_root, "sf0.1")).collect()}
+    expected = {"intercept": -1.07305, "weekend": -0.53652, "season": 0.04329,
+                "log_density": 0.39750, "median_age_2018": 0.11035,
+                "Avg_daily_temp": -0.00669, "Number_of_rainy_hours": -0.00530}
+    assert got == pytest.approx(expected, abs=2e-5)
+
+
+def test_clusters_tell_separate_groups(spark):
+    """Five made-up groups far apart, each row twice."""
+    columns = ["country_lt", "iso3", *models.CLUSTER_FEATURES]
+    rows = [(f"c{g}-{i}", f"X{g}{i}", *[float(100 * ((g * (j + 1)) % 5) + i) for j in range(len(columns) - 2)])
+            for g in range(5) for i in range(6)] * 2
+    got = models.country_clusters(spark.createDataFrame(rows, columns)).collect()
+    assert len(got) == 30
+    assert len({(r.country_lt[:2], r.cluster) for r in got}) == len({r.cluster for r in got}) == 5
