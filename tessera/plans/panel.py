@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import season_code, weekend_flag
 from tessera.plans.config import DEFAULT, PanelConfig
+from tessera.plans.features import COUNTRY_PROFILE_SQL, DAILY_WEATHER_SQL, RELIGION_SHARES_SQL
 from tessera.sources.schemas import PANEL_COLUMNS, RELIGION_LABELS, share_column
 
 PROFILE_FEATURES = ("population", "population_density", "GDP_per_capita_2019",
@@ -63,36 +64,24 @@ def sort_by_country(panel: DataFrame) -> DataFrame:
     return panel.orderBy(F.col("country").asc_nulls_first(), F.col("date").asc_nulls_first())
 
 
-def _panel_sql() -> str:
-    from tessera.plans.features import (
-        COUNTRY_PROFILE_SQL, DAILY_WEATHER_SQL, RELIGION_SHARES_SQL)
-    return f"""
-WITH profile AS ({COUNTRY_PROFILE_SQL}),
-shares AS ({RELIGION_SHARES_SQL}),
-wx AS ({DAILY_WEATHER_SQL})
-SELECT cbd.country, cbd.date,
-       CAST(CASE WHEN isodow(cbd.date) IN (6, 7) THEN 1 ELSE 0 END AS INTEGER) AS weekend,
-       CAST(CASE WHEN month(cbd.date) IN (3, 4, 5) THEN 0
-                 WHEN month(cbd.date) IN (6, 7, 8) THEN 1
-                 WHEN month(cbd.date) IN (9, 10, 11) THEN 2
-                 ELSE 3 END AS INTEGER) AS season,
-       cbd.confirmed, ct.tests_performed,
-       p.population, p.population_density, p.GDP_per_capita_2019, p.Gini_2016,
-       p.life_exp_difference, p.median_age_2018, p.Mortality_under5_2019,
-       s.Buddhism_share, s.Christianity_share, s.Folk_Religions_share, s.Hinduism_share,
-       s.Islam_share, s.Judaism_share, s.Other_Religions_share,
-       s.Unaffiliated_Religions_share,
-       w.Avg_daily_temp, w.max_wind, w.Number_of_rainy_hours
-FROM covid19_basic_differences cbd
-LEFT JOIN profile p ON cbd.country = p.country_lt
-LEFT JOIN (SELECT ISO, date, tests_performed FROM covid19_tests
-           WHERE entity = 'tests performed') ct
-       ON p.iso3 = ct.ISO AND cbd.date = ct.date
-LEFT JOIN shares s ON p.iso3 = s.iso3
-LEFT JOIN wx w ON p.iso3 = w.iso3 AND cbd.date = w.date
-ORDER BY cbd.country ASC NULLS FIRST
+# Reference SQL (DuckDB dialect) for the panel: what is known per country and
+# what is known per country and day, both attached to the case rows.
+UNSORTED_PANEL_SQL = f"""
+WITH fixed AS (
+    SELECT * FROM ({COUNTRY_PROFILE_SQL})
+    LEFT JOIN (SELECT * EXCLUDE (country) FROM ({RELIGION_SHARES_SQL})) USING (iso3)
+), daily AS (
+    SELECT * FROM (SELECT ISO AS iso3, date, tests_performed FROM covid19_tests
+                   WHERE entity = 'tests performed')
+    FULL JOIN (SELECT * EXCLUDE (country) FROM ({DAILY_WEATHER_SQL})) USING (iso3, date)
+)
+SELECT cases.country, cases.date,
+       coalesce((isodow(cases.date) > 5)::INTEGER, 0) AS weekend,
+       coalesce(((month(cases.date) + 9) % 12 // 3)::INTEGER, 3) AS season,
+       {", ".join(PANEL_COLUMNS[4:])}
+FROM covid19_basic_differences AS cases
+LEFT JOIN fixed ON fixed.country_lt = cases.country
+LEFT JOIN daily ON daily.iso3 = fixed.iso3 AND daily.date = cases.date
 """
 
-
-# Reference SQL (DuckDB dialect) for the panel, built on the feature tables' SQL.
-DAILY_PANEL_SQL = _panel_sql()
+DAILY_PANEL_SQL = f"{UNSORTED_PANEL_SQL} ORDER BY cases.country NULLS FIRST"

@@ -109,8 +109,8 @@ def panel_sample(panel: DataFrame, fraction: float = 0.1, seed: int = 7) -> Data
 
 
 def _panel_sql_unsorted() -> str:
-    from tessera.plans.panel import DAILY_PANEL_SQL
-    return DAILY_PANEL_SQL.replace("ORDER BY cbd.country ASC NULLS FIRST", "")
+    from tessera.plans.panel import UNSORTED_PANEL_SQL
+    return UNSORTED_PANEL_SQL
 
 
 SEASON_WEEKEND_SUMMARY_SQL = f"""

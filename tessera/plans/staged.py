@@ -146,8 +146,8 @@ def run_refresh_job(spark: SparkSession, source_dir: str, job_dir: str,
 
 
 def _unsorted_panel_sql() -> str:
-    from tessera.plans.panel import DAILY_PANEL_SQL
-    return DAILY_PANEL_SQL.replace("ORDER BY cbd.country ASC NULLS FIRST", "")
+    from tessera.plans.panel import UNSORTED_PANEL_SQL
+    return UNSORTED_PANEL_SQL
 
 
 # Reference SQL (DuckDB dialect): the stored panel holds the panel's rows.
