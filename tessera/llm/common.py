@@ -16,15 +16,58 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df``, remove the shuffle files of the write, and read the rows back."""
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(cleanup, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     Later steps read the stored rows, so a lost executor never causes the
     steps before to run again.
     """
-    path = f"{new_run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, f"{new_run_dir(df.sparkSession, job)}/rows")
+
+
+class Scratch:
+    """Tables that a job needs only until it is done.
+
+    They lie in a new shared folder of their own, which is removed at the end of
+    the ``with`` block. What the block returns must not read them.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder = spark, new_run_dir(spark, job)
+        self.written, self.paths = 0, {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._remove(self.folder)
+
+    def _remove(self, path: str) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files.delete(folder, True)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back; it takes the place of the last table so named."""
+        self.written += 1
+        path = f"{self.folder}/{name}-{self.written}"
+        stored = _write(df, path)
+        if name in self.paths:
+            self._remove(self.paths[name])
+        self.paths[name] = path
+        return stored
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, read, store
+from tessera.llm.common import Scratch, free_name, read, store, with_ids_in, without_ids_in
 
 #: Texts equal after each run of ASCII white space became one space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+#: Misra-Gries counting finds every digest that more than this share of all rows has.
+SUPPORT = 0.001
+
+
+def _digest(text_col: str) -> Column:
+    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, " ")
+    return F.sha2(text, 256)
+
+
+def _frequent(rows: DataFrame, digest_col: str, support: float) -> DataFrame:
+    """At most ``1 / support`` digests, with all frequent ones, for every task."""
+    found = rows.stat.freqItems([digest_col], support).first()[0] or []
+    return F.broadcast(rows.sparkSession.createDataFrame(
+        [(digest,) for digest in found], f"{digest_col} string"))
+
+
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                support: float = 0.001) -> DataFrame:
+                support: float = SUPPORT) -> DataFrame:
     """Every row of ``docs`` with its group of equal texts.
 
     Adds ``text_sha256`` (of the normalised text), ``keep_id`` (least id of
@@ -31,15 +47,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     added = ["text_sha256", "keep_id", "group_size", "kept"]
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added and c != id_col])
     place, best = free_name(docs, "_place"), free_name(docs, "_best")
-    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, " ")
-    rows = store(docs.withColumn("text_sha256", F.sha2(text, 256))
+    rows = store(docs.withColumn("text_sha256", _digest(text_col))
                  .withColumn(place, F.monotonically_increasing_id()), "exact-dedup")
 
     order = F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col(place).alias("place"))
     group = [F.min(order).alias(best), F.count(F.lit(1)).alias("group_size")]
-    found = rows.stat.freqItems(["text_sha256"], support).first()[0] or []
-    frequent = F.broadcast(docs.sparkSession.createDataFrame(
-        [(digest,) for digest in found], "text_sha256 string"))
+    frequent = _frequent(rows, "text_sha256", support)
     winners = rows.join(frequent, "text_sha256").groupBy("text_sha256").agg(*group)
     others = rows.join(frequent, "text_sha256", "left_anti")
     repeated = others.groupBy("text_sha256").agg(*group).filter("group_size > 1")
@@ -53,11 +66,42 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (alone | (F.col(best)["place"] == F.col(place))).alias("kept"))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each group of equal texts, with the columns of ``docs``."""
-    plain = docs.select(*[F.col(c).alias(f"in_{c}") for c in docs.columns])
-    kept = mark_copies(plain, f"in_{id_col}", f"in_{text_col}").filter("kept")
-    return kept.select(*[F.col(f"in_{c}").alias(c) for c in docs.columns])
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                support: float = SUPPORT) -> DataFrame:
+    """One row of each group of equal texts, with the columns of ``docs``.
+
+    It is the row with the least id, as in ``mark_copies``; of several rows with
+    that id, any one. Only digests and ids are stored and grouped. Copies of
+    frequent texts go where they are read, by their broadcast winners; the ids
+    of other copies are looked up, and most texts are never shuffled.
+    """
+    winner, key = free_name(docs, "_winner"), free_name(docs, "_key")
+    with Scratch(docs.sparkSession, "exact-dedup") as scratch:
+        rows = scratch.store(docs.select(_digest(text_col).alias("digest"),
+                                         F.col(id_col).alias("id")), "rows")
+        frequent = _frequent(rows, "digest", support)
+        pairs = rows.groupBy("digest", "id").agg(F.count(F.lit(1)).alias("n"))
+        best = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "n")).alias("best")
+        winners = store(pairs.join(frequent, "digest").groupBy("digest").agg(best)
+                        .select(F.struct("digest", "best.id").alias(winner), "best.n"), "exact-dedup")
+        others = scratch.store(pairs.join(frequent, "digest", "left_anti"), "others")
+        groups = scratch.store(others.groupBy("digest").agg(best, F.sum("n").alias("size"))
+                               .filter("size > 1"), "groups")
+        copies = store(others.join(groups.select("digest", "best"), "digest")
+                       .filter(~F.col("id").eqNullSafe(F.col("best.id")))
+                       .select(F.struct("digest", "id").alias("key")), "exact-dedup")
+        # Rows that repeat the id of the row that stays.
+        repeated = store(groups.filter("best.n > 1").select(F.struct("digest", "best.id").alias("key"))
+                         .union(winners.filter("n > 1").select(winner)), "exact-dedup")
+    keyed = docs.withColumn(key, F.struct(_digest(text_col).alias("digest"), F.col(id_col).alias("id")))
+    settled = keyed.join(F.broadcast(winners.select(winner)),
+                         F.col(key)["digest"] == F.col(winner)["digest"], "left")
+    left = settled.filter(F.col(winner).isNull() | (F.col(winner) == F.col(key))).drop(winner)
+    left = without_ids_in(left, copies, key)
+    if not repeated.isEmpty():
+        left = without_ids_in(left, repeated, key).unionByName(
+            with_ids_in(left, repeated, key).dropDuplicates([key]))
+    return left.drop(key)
 
 
 def exact_copies(spark, folder: str) -> DataFrame:

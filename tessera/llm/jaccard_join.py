@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import read, store, with_ids_in, without_ids_in
+from tessera.llm.common import Scratch, read, store, with_ids_in, without_ids_in
 from tessera.llm.text import mix, pieces, word_sets
 from tessera.operators import connected_components
 
@@ -157,7 +157,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, frequent: tuple[np.
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Of candidate pairs ``a``, ``b``, those whose whole sets are similar enough."""
+    """Of candidate pairs ``a``, ``b``, those whose whole sets are similar enough, stored."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = with_ids_in(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                         ends, "id")
@@ -171,11 +171,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
 
     sets = texts.mapInArrow(scan, T.StructType([
         texts.schema["id"], T.StructField("set", T.ArrayType(T.LongType()))]))
-    sets = store(sets, "jaccard-join")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.filter(common * 9 >= (F.size("x") + F.size("y")) * 4).select("a", "b")
+    with Scratch(docs.sparkSession, "jaccard-join") as scratch:
+        sets = scratch.store(sets, "sets")
+        both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b"))
+        common = F.size(F.array_intersect("x", "y"))
+        return store(both.filter(common * 9 >= (F.size("x") + F.size("y")) * 4).select("a", "b"),
+                     "jaccard-join")
 
 
 def _components(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -192,8 +194,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     null id link to nothing either and have a null component. Rows that share
     an id count as one document: what one links to, all do.
     """
+    with Scratch(docs.sparkSession, "jaccard-join") as scratch:
+        return _similar_documents(docs, id_col, text_col, scratch)
+
+
+def _similar_documents(docs: DataFrame, id_col: str, text_col: str, scratch: Scratch) -> DataFrame:
     texts = docs.select(F.col(text_col).alias("text"))
-    counts = store(_count_shared(texts), "jaccard-join")
+    counts = scratch.store(_count_shared(texts), "counts")
     shared = counts.filter("kind = 0").groupBy("key").agg(F.sum("n").alias("n"))
     levels = (shared.groupBy(F.floor(F.log2("n") * 4).alias("level")).count()
               .orderBy(F.desc("level")).collect())
@@ -212,11 +219,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .agg(F.sum("n").alias("n"), F.sum("met").alias("met")).collect())
     light = _light_size(bands, least)
 
-    signed = store(_signatures(docs, id_col, text_col, (keys[order], rank[order]), light),
-                   "jaccard-join")
+    signed = scratch.store(_signatures(docs, id_col, text_col, (keys[order], rank[order]), light),
+                           "signed")
     classes = (signed.filter("n > 0 and id is not null").groupBy("digest", "n")
                .agg(F.min("id").alias("first"), F.max("id").alias("last")))
-    repeated = store(classes.filter(F.col("first") != F.col("last")), "jaccard-join")
+    repeated = scratch.store(classes.filter(F.col("first") != F.col("last")), "repeated")
     copies = (signed.select("id", "digest").join(repeated, "digest")
               .filter(F.col("id") != F.col("first")).select("id", "first"))
     one_each = without_ids_in(signed.filter("id is not null"), copies.select("id"), "id")
@@ -228,14 +235,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                     F.posexplode("pairs").alias("at", "key"))
                     .select("id", "n", F.lit(None).cast("boolean"), later - 1, "key")))
     met = lists.groupBy("key").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
-    lists = store(lists.join(met, "key"), "jaccard-join")
+    lists = scratch.store(lists.join(met, "key"), "lists")
 
     # In each list, the member whose own lists are the fullest waits for the others.
     # Of near copies, that is the one with the fewest changes.
     central = lists.groupBy("id").agg(F.struct(F.sum("met").alias("met"), "id").alias("central"))
-    lists = store(lists.drop("met").join(central, "id"), "jaccard-join")
+    lists = scratch.store(lists.drop("met").join(central, "id"), "lists")
     pivots = lists.groupBy("key").agg(F.max("central")["id"].alias("pivot"))
-    lists = store(lists.drop("central").join(pivots, "key"), "jaccard-join")
+    lists = scratch.store(lists.drop("central").join(pivots, "key"), "lists")
 
     # One partner for each set: the pivot it shares most lists with. Sets of one
     # size share at least 0.09 n lists if linked; with less than half of that,
@@ -245,9 +252,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .filter(F.col("lists") > F.col("n") * 0.045)
                .groupBy("id").agg(F.max(F.struct("lists", "pivot"))["pivot"].alias("b"))
                .withColumnRenamed("id", "a"))
-    stars = store(_linked(store(nearest, "jaccard-join"), docs, id_col, text_col), "jaccard-join")
+    stars = _linked(scratch.store(nearest, "pairs"), docs, id_col, text_col)
     members = lists.select("id").distinct()
-    parts = store(_components(members, stars), "jaccard-join")
+    parts = scratch.store(_components(members, stars), "parts")
 
     # Pairs across components. In each list, the largest component only waits.
     placed = lists.drop("pivot").join(parts, "id")
@@ -255,7 +262,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     largest = (sizes.groupBy("key").agg(F.max(F.struct("m", "component"))["component"].alias("main"),
                                         F.count(F.lit(1)).alias("parts"))
                .filter("parts > 1").drop("parts"))
-    placed = store(placed.join(largest, "key"), "jaccard-join")
+    placed = scratch.store(placed.join(largest, "key"), "lists")
     u = placed.filter(F.col("component") != F.col("main")).select(
         "key", *[F.col(c).alias(f"u_{c}") for c in ("id", "n", "place", "light", "component")])
     v = placed.select("key", "main", *[F.col(c).alias(f"v_{c}")
@@ -270,13 +277,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         & ~(F.coalesce(F.col("u_light") & F.col("v_light"), F.lit(False)))))
     candidates = across.select(F.least("u_id", "v_id").alias("a"),
                                F.greatest("u_id", "v_id").alias("b")).distinct()
-    more = store(_linked(store(candidates, "jaccard-join"), docs, id_col, text_col), "jaccard-join")
+    more = _linked(scratch.store(candidates, "pairs"), docs, id_col, text_col)
     links = stars.union(more).union(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     everyone = signed.select("id").filter("id is not null")
     whole = _components(everyone, links)
-    return (signed.select("id", "n").join(whole, "id", "left")
-            .select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
-                    F.col("component").alias("component_id")))
+    return store(signed.select("id", "n").join(whole, "id", "left")
+                 .select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
+                         F.col("component").alias("component_id")), "jaccard-join")
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
