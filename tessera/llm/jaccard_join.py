@@ -124,8 +124,8 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, frequent: tuple[np.
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, rank = known.value
         for batch in batches:
-            size, digest, single, pairs = [], [], [], []
-            for _, data, bounds in pieces(batch.column(1)):
+            for start, data, bounds in pieces(batch.column(1)):
+                size, digest, single, pairs = [], [], [], []
                 for s in word_sets(data, bounds, WORDS):
                     n = len(s)
                     size.append(n)
@@ -143,10 +143,11 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, frequent: tuple[np.
                         pairs.append(mix(mix(first)[a] + first[b]).view(np.int64))
                     else:
                         pairs.append([])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int32()), pa.array(digest, pa.binary()),
-                 pa.array(single, pa.list_(pa.int64())), pa.array(pairs, pa.list_(pa.int64()))],
-                names=["id", "n", "digest", "single", "pairs"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(size)), pa.array(size, pa.int32()),
+                     pa.array(digest, pa.binary()), pa.array(single, pa.list_(pa.int64())),
+                     pa.array(pairs, pa.list_(pa.int64()))],
+                    names=["id", "n", "digest", "single", "pairs"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(scan, T.StructType([
@@ -164,10 +165,11 @@ def _linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for _, data, bounds in pieces(batch.column(1))
-                    for s in word_sets(data, bounds, WORDS)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "set"])
+            for start, data, bounds in pieces(batch.column(1)):
+                sets = [s.view(np.int64) for s in word_sets(data, bounds, WORDS)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(sets)), pa.array(sets, pa.list_(pa.int64()))],
+                    names=["id", "set"])
 
     sets = texts.mapInArrow(scan, T.StructType([
         texts.schema["id"], T.StructField("set", T.ArrayType(T.LongType()))]))

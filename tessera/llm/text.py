@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Bytes hashed at a time; temporary arrays take eight times as much.
 BLOCK = 1 << 18
 #: Bytes of text in one piece of ``pieces``, unless a single text is longer.
-PIECE = 4 << 20
+PIECE = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
