@@ -53,6 +53,22 @@ def cumulative_cases(grid: DataFrame) -> DataFrame:
                        .cast("bigint").alias("cumulative_confirmed"))
 
 
+def corrected_daily_cases(grid: DataFrame) -> DataFrame:
+    """Daily counts with negative corrections taken off the days before them.
+
+    A correction takes back the latest cases, so the corrected running total is
+    the least one from that day on, and never below 0. No corrected count is
+    negative, and a country's counts still add up to its reported total.
+    """
+    later = _by_date().rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    least = F.min("cumulative_confirmed").over(later)
+    totals = cumulative_cases(grid).withColumn(
+        "corrected_total", F.greatest(least, F.lit(0).cast("bigint")))
+    before = F.lag("corrected_total", 1, 0).over(_by_date())
+    return totals.select("country", "date", F.col("confirmed").alias("reported"),
+                         (F.col("corrected_total") - before).alias("corrected"), "corrected_total")
+
+
 def rolling_cases(grid: DataFrame, days: int = 7) -> DataFrame:
     """Trailing mean over the last ``days`` grid dates, NULL counted as 0."""
     w = _by_date().rowsBetween(-(days - 1), Window.currentRow)
@@ -617,6 +633,20 @@ SELECT country, date, confirmed,
 FROM ({_GRID_SQL})
 """
 
+CORRECTED_DAILY_CASES_SQL = f"""
+WITH running AS ({CUMULATIVE_CASES_SQL}),
+kept AS (
+    SELECT day.country, day.date, day.confirmed,
+           greatest(0, min(later.cumulative_confirmed)) AS total
+    FROM running AS day JOIN running AS later
+      ON later.country = day.country AND later.date >= day.date
+    GROUP BY ALL)
+SELECT country, date, CAST(confirmed AS BIGINT) AS reported,
+       CAST(total - lag(total, 1, 0) OVER (PARTITION BY country ORDER BY date) AS BIGINT) AS corrected,
+       CAST(total AS BIGINT) AS corrected_total
+FROM kept
+"""
+
 ROLLING_CASES_SQL = f"""
 SELECT country, date,
        avg(CAST(coalesce(confirmed, 0) AS DOUBLE)) OVER w AS avg7,

@@ -16,6 +16,8 @@ from tessera.plans import (
 from tessera.plans.config import DEFAULT
 from tessera.session import new_run_dir
 from tessera.sources import SourceSet, read_table, store_table
+from tessera.sources.readers import read_source
+from tessera.sources.schemas import WEATHER_HISTORY
 
 
 def _stored(df: DataFrame, job: str, name: str) -> DataFrame:
@@ -126,6 +128,13 @@ def capital_daily_atmosphere(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_reports.capital_daily_atmosphere(src.weather, src.countries)
 
 
+def capital_temperature_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per capital country and day, the temperature against the month's normal."""
+    src = SourceSet(spark, source_dir)
+    history = read_source(spark, src.path("weather_history"), "weather_history", WEATHER_HISTORY)
+    return weather_reports.capital_temperature_anomaly(src.weather, history, src.countries)
+
+
 def capital_weather_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country, the hottest, coldest, windiest and rainiest capital day of the range."""
     src = SourceSet(spark, source_dir)
@@ -206,6 +215,11 @@ def cumulative_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_reports.cumulative_cases(_grid(SourceSet(spark, source_dir)))
 
 
+def corrected_daily_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily counts per country with negative corrections taken off earlier days."""
+    return case_reports.corrected_daily_cases(_grid(SourceSet(spark, source_dir)))
+
+
 def rolling_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing seven-day mean of confirmed cases per country over the complete grid."""
     return case_reports.rolling_cases(_grid(SourceSet(spark, source_dir)))

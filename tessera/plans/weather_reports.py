@@ -15,7 +15,7 @@ from tessera.operators import daily_rollup
 from tessera.plans.config import DEFAULT, PanelConfig
 from tessera.plans.case_reports import country_codes
 from tessera.plans.features import (
-    CAPITAL_COUNTRY_MAP_SQL, DAILY_WEATHER_SQL, capital_country_map, city_days)
+    CAPITAL_COUNTRY_MAP_SQL, DAILY_WEATHER_SQL, capital_country_map, capital_readings, city_days)
 
 
 def city_daily_weather(weather: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -116,7 +116,8 @@ def capital_daily_atmosphere(weather: DataFrame, countries: DataFrame,
     join with the capitals, as in the daily weather table.
     """
     daytime = F.col("hour").isin(*cfg.daytime_hours)
-    days = (weather.filter(F.col("date").between(F.lit(cfg.start), F.lit(cfg.end)))
+    days = (capital_readings(weather, countries)
+            .filter(F.col("date").between(F.lit(cfg.start), F.lit(cfg.end)))
             .groupBy("city", "date")
             .agg(F.avg(F.when(daytime, F.col("humidity"))).alias("avg_humidity"),
                  F.avg(F.when(daytime, F.col("cloud"))).alias("avg_cloud"),
@@ -130,6 +131,31 @@ def capital_daily_atmosphere(weather: DataFrame, countries: DataFrame,
                     "pressure_range"))
 
 
+def capital_temperature_anomaly(weather: DataFrame, history: DataFrame, countries: DataFrame,
+                                cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """How far each capital's day was from normal for its calendar month.
+
+    The normal is the mean over all earlier days of that month, in any year
+    before the range's, of their daytime mean temperatures; every day weighs the
+    same, however many stations report. A capital without earlier readings in a
+    month has no normal. Both sides are reduced to one row per city and day, and
+    the history to one per city and month, before they meet.
+    """
+    month = F.month("date").alias("month")
+    normal = (capital_readings(history, countries)
+              .filter((F.col("date") < F.trunc(F.lit(cfg.start), "year"))
+                      & F.col("hour").isin(*cfg.daytime_hours) & F.col("temp").isNotNull())
+              .groupBy("city", "date").agg(F.avg("temp").alias("temp"))
+              .groupBy("city", month).agg(F.avg("temp").alias("normal_temp"),
+                                          F.count(F.lit(1)).alias("normal_days")))
+    days = city_days(capital_readings(weather, countries), cfg).select("city", "date", "avg_temp", month)
+    capitals = capital_country_map(countries).withColumnRenamed("capital_city", "city")
+    return (days.join(normal, ["city", "month"], "left").join(capitals, "city")
+            .select("country", "iso3", "date", "avg_temp", "normal_temp",
+                    F.coalesce("normal_days", F.lit(0).cast("bigint")).alias("normal_days"),
+                    (F.col("avg_temp") - F.col("normal_temp")).alias("temp_anomaly")))
+
+
 def capital_weather_extremes(daily: DataFrame) -> DataFrame:
     """Per country, the hottest, coldest, windiest and rainiest capital day of the range.
 
@@ -503,3 +529,17 @@ GROUP BY country, lag_days
 TEMPERATURE_CASE_LAG_CORRELATION_SQL = _lag_correlation_sql(DAILY_WEATHER_SQL, "Avg_daily_temp")
 HUMIDITY_CASE_LAG_CORRELATION_SQL = _lag_correlation_sql(CAPITAL_DAILY_ATMOSPHERE_SQL,
                                                          "avg_humidity")
+
+CAPITAL_TEMPERATURE_ANOMALY_SQL = f"""
+WITH past AS (
+    SELECT city, date, avg(temp) AS temp FROM weather_history
+    WHERE date < DATE '2020-01-01' AND hour IN (6, 9, 12, 15, 18) AND temp IS NOT NULL
+    GROUP BY city, date)
+SELECT day.country, day.iso3, day.date, day.Avg_daily_temp AS avg_temp, avg(past.temp) AS normal_temp,
+       count(past.temp) AS normal_days, day.Avg_daily_temp - avg(past.temp) AS temp_anomaly
+FROM ({DAILY_WEATHER_SQL}) AS day
+JOIN ({CAPITAL_COUNTRY_MAP_SQL}) AS capital
+  ON capital.country IS NOT DISTINCT FROM day.country AND capital.iso3 IS NOT DISTINCT FROM day.iso3
+LEFT JOIN past ON past.city = capital.capital_city AND month(past.date) = month(day.date)
+GROUP BY day.country, day.iso3, day.date, day.Avg_daily_temp
+"""

@@ -86,6 +86,10 @@ SOURCE_KEYS: dict[str, tuple[str, ...]] = {
 NULLABLE_KEY_PARTS: dict[str, tuple[str, ...]] = {"lookup_table": ("province",)}
 
 
+# Readings from before the range, an optional source that the panel does not need.
+WEATHER_HISTORY = T.StructType(SOURCE_SCHEMAS["weather"].fields[:4])
+
+
 def ddl(schema: T.StructType) -> str:
     """The schema as a DDL string, for messages and SQL casts."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

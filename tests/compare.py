@@ -13,7 +13,7 @@ SOURCES = ("lookup_table", "countries", "life_expectancy", "economies", "religio
 
 def duckdb_rows(source_dir: str, sql: str, extra_views: dict | None = None):
     con = duckdb.connect()
-    for name in SOURCES:
+    for name in (*SOURCES, "weather_history"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     for name, frame in (extra_views or {}).items():
         con.register(name, frame)
