@@ -8,6 +8,7 @@ season 3, like any date that matches none of the listed cases.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,5 +49,7 @@ def month_start(date: Column) -> Column:
 
 
 def compact_date(text: str) -> dt.date:
-    """The date written as ``yyyyMMdd``, such as '20200122'."""
+    """The date written as ``yyyyMMdd``, such as '20200122'; other text is a ``ValueError``."""
+    if not re.fullmatch("[0-9]{8}", text):
+        raise ValueError(f"not a date written as yyyyMMdd: {text!r}")
     return dt.datetime.strptime(text, "%Y%m%d").date()

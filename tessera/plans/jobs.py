@@ -9,15 +9,19 @@ stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.calendar import compact_date
 from tessera.plans import (
     case_reports, features, models, panel, panel_reports, quality, staged, static_reports,
     weather_reports)
 from tessera.plans.config import DEFAULT
 from tessera.session import new_run_dir
-from tessera.sources import SourceSet, read_table, store_table
+from tessera.sources import SourceSet, read_table, store_table, table_exists
+from tessera.sources.csv_files import read_csv, store_csv
 from tessera.sources.readers import read_source
 from tessera.sources.schemas import WEATHER_HISTORY
+from tessera.sources.tables import TableExists
 
 
 def _stored(df: DataFrame, job: str, name: str) -> DataFrame:
@@ -449,6 +453,11 @@ def unmatched_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unmatched_names(SourceSet(spark, source_dir))
 
 
+def name_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known names close to those that find no partner in the panel's joins."""
+    return quality.name_match_suggestions(SourceSet(spark, source_dir))
+
+
 def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country, how many panel rows received each kind of feature."""
     src = SourceSet(spark, source_dir)
@@ -530,6 +539,27 @@ def panel_refresh_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return staged.run_refresh_job(spark, source_dir, new_run_dir(spark, "panel_refresh"))
 
 
+def panel_late_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the panel, then bring in test counts and readings that came later."""
+    return staged.run_late_features_job(spark, source_dir, new_run_dir(spark, "late_features"))
+
+
+def panel_csv_delivery(spark: SparkSession, source_dir: str, first: str = "20200122",
+                       last: str = "20201109", path: str | None = None) -> DataFrame:
+    """Deliver the panel from ``first`` to ``last`` (yyyyMMdd) as CSV files, read back.
+
+    The files go to the new folder ``path``, by default one in the shared folder.
+    """
+    days = compact_date(first), compact_date(last)
+    if days[0] > days[1]:
+        raise ValueError(f"the first day, {first}, is after the last, {last}")
+    path = path or f"{new_run_dir(spark, 'panel_csv')}/daily_panel"
+    if table_exists(spark, path):
+        raise TableExists(f"files already delivered at {path}")
+    rows = build_panel(SourceSet(spark, source_dir), sort=False).filter(F.col("date").between(*days))
+    return read_csv(spark, store_csv(rows, path), rows.schema)
+
+
 # Streaming jobs: each drains its stream (files present now) and returns the result.
 
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:

@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 
 from tessera.plans import features, panel
 from tessera.plans.config import DEFAULT, PanelConfig
-from tessera.sources import SourceSet, VersionedTable, read_table, store_table, table_exists
+from tessera.sources import MonthlyTable, SourceSet, read_table, store_table, table_exists
+from tessera.sources.tables import month_of
 
 FEATURE_STAGES = ("country_profile", "religion_shares", "daily_weather")
 
 
-def feature_builders(src: SourceSet, cfg: PanelConfig = DEFAULT) -> dict[str, Callable[[], DataFrame]]:
+def feature_builders(src: SourceSet, cfg: PanelConfig = DEFAULT,
+                     weather: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    readings = src.weather if weather is None else weather
     return {
         "country_profile": lambda: features.country_profile(
             src.lookup_table, src.countries, src.life_expectancy, src.economies, cfg),
         "religion_shares": lambda: features.religion_shares(src.religions, src.countries, cfg),
-        "daily_weather": lambda: features.daily_weather(src.weather, src.countries, cfg),
+        "daily_weather": lambda: features.daily_weather(readings, src.countries, cfg),
     }
 
 
@@ -39,15 +42,17 @@ def ensure_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return read_table(spark, path)
 
 
-def stored_features(src: SourceSet, job_dir: str,
-                    cfg: PanelConfig = DEFAULT) -> dict[str, DataFrame]:
+def stored_features(src: SourceSet, job_dir: str, cfg: PanelConfig = DEFAULT,
+                    weather: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three feature tables, stored under ``job_dir`` and read back.
 
+    ``weather`` takes the place of the source's readings if given.
+
     The stages do not depend on each other, so their jobs are submitted
     together from separate threads: the small profile and religion stages
     use the cluster while the pass over the weather readings is running.
     """
-    builders = feature_builders(src, cfg)
+    builders = feature_builders(src, cfg, weather)
     for name in ("lookup_table", "countries", "life_expectancy", "economies", "religions",
                  "weather"):
         src.table(name)
@@ -75,14 +80,16 @@ def run_panel_job(spark: SparkSession, source_dir: str, job_dir: str,
 
 
 def merge_by_key(current: DataFrame, batch_rows: DataFrame,
-                 keys: tuple[str, ...] = ("country", "date")) -> DataFrame:
+                 keys: tuple[str, ...] = ("country", "date"),
+                 replaced: DataFrame | None = None) -> DataFrame:
     """Rows of ``current`` whose key is not in the batch, plus all batch rows.
 
     Keys compare NULL-safely. The batch's distinct keys are pre-aggregated
     before the anti join, so a key repeated many times in the batch is one
-    row on the join's build side.
+    row on the join's build side. ``replaced`` holds the batch's keys where
+    they are cheaper to read than ``batch_rows``.
     """
-    batch_keys = batch_rows.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
+    batch_keys = (batch_rows if replaced is None else replaced).select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
         part = current[k].eqNullSafe(batch_keys[f"_b_{k}"])
@@ -92,33 +99,50 @@ def merge_by_key(current: DataFrame, batch_rows: DataFrame,
 
 
 class PanelTable:
-    """The stored panel, kept current by merging batches of case rows.
+    """The stored panel, kept current as case rows, test counts and readings arrive.
 
-    Each merge writes a new complete version (see ``VersionedTable``); rows
-    whose (country, date) occurs in the batch are replaced by the batch's
-    panel rows, other batch rows are added. Merging a batch twice gives the
-    same rows as merging it once.
+    It is stored by month (see ``MonthlyTable``), and a merge reads and writes
+    only the months it touches. Rows whose (country, date) occurs in the
+    merged case rows are replaced, other new rows are added. Merging the same
+    rows twice gives the same table as merging them once.
     """
 
     def __init__(self, spark: SparkSession, path: str, stages: dict[str, DataFrame],
                  covid19_tests: DataFrame, cfg: PanelConfig = DEFAULT):
-        self.table = VersionedTable(spark, path)
+        self.table = MonthlyTable(spark, path)
         self.stages = stages
         self.tests = covid19_tests
         self.cfg = cfg
 
-    def build(self, cases: DataFrame) -> DataFrame:
-        return panel_from_stages(cases, self.tests, self.stages, self.cfg, sort=False)
-
     def initial_load(self, cases: DataFrame) -> int:
         if self.table.current_version() is not None:
             raise RuntimeError(f"panel already stored at {self.table.path}")
-        return self.table.commit(self.build(cases))
+        return self.table.commit(panel_from_stages(cases, self.tests, self.stages, self.cfg, sort=False))
 
-    def merge(self, batch_cases: DataFrame) -> int:
+    def merge(self, cases: DataFrame) -> int:
+        """Store the panel rows of ``cases`` in place of those with the same country and date."""
         version = self.table.current_version()
-        merged = merge_by_key(self.table.read(version), self.build(batch_cases))
-        return self.table.commit(merged, after=version)
+        months = [row[0] for row in cases.select(month_of("date")).distinct().collect()]
+        if not months:
+            return version
+        rows = panel_from_stages(cases, self.tests, self.stages, self.cfg, sort=False)
+        stored = self.table.read(version, only=months)
+        if stored is not None:
+            rows = merge_by_key(stored, rows, replaced=cases)
+        return self.table.commit(rows, after=version)
+
+    def refresh_days(self, days: DataFrame, cases: DataFrame, covid19_tests: DataFrame,
+                     weather: DataFrame, countries: DataFrame) -> int:
+        """Build the rows of ``days`` again from everything known by now.
+
+        ``days`` has one row per date with late test counts or readings. The
+        other tables are whole; only their rows of these days are used.
+        """
+        readings = weather.join(days, "date", "left_semi")
+        self.tests = covid19_tests
+        self.stages = self.stages | {
+            "daily_weather": features.daily_weather(readings, countries, self.cfg)}
+        return self.merge(cases.join(days, "date", "left_semi"))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -145,6 +169,32 @@ def run_refresh_job(spark: SparkSession, source_dir: str, job_dir: str,
     return table.read()
 
 
+def run_late_features_job(spark: SparkSession, source_dir: str, job_dir: str,
+                          cfg: PanelConfig = DEFAULT, last_day: dt.date = dt.date(2020, 8, 31),
+                          last_hour: int = 9, merges: int = 1) -> DataFrame:
+    """Store the panel known at an hour of ``last_day``, then bring in what came later.
+
+    All case rows are there from the start. Test counts after ``last_day`` and
+    readings after its ``last_hour`` arrive as one late batch.
+    """
+    src = SourceSet(spark, source_dir)
+    day = F.col("date")
+    tests_known = F.coalesce(day <= F.lit(last_day), F.lit(False))
+    weather_known = F.coalesce(
+        (day < F.lit(last_day)) | ((day == F.lit(last_day)) & (F.col("hour") <= last_hour)), F.lit(False))
+    stages = stored_features(src, f"{job_dir}/features", cfg, src.weather.filter(weather_known))
+    table = PanelTable(spark, f"{job_dir}/daily_panel", stages,
+                       src.covid19_tests.filter(tests_known), cfg)
+    table.initial_load(src.covid19_basic_differences)
+    days = (src.covid19_tests.filter(~tests_known).select("date")
+            .union(src.weather.filter(~weather_known).select("date")).distinct())
+    days = read_table(spark, store_table(days, f"{job_dir}/late_days"))
+    for _ in range(merges):
+        table.refresh_days(days, src.covid19_basic_differences, src.covid19_tests, src.weather,
+                           src.countries)
+    return table.read()
+
+
 def _unsorted_panel_sql() -> str:
     from tessera.plans.panel import UNSORTED_PANEL_SQL
     return UNSORTED_PANEL_SQL
@@ -153,3 +203,4 @@ def _unsorted_panel_sql() -> str:
 # Reference SQL (DuckDB dialect): the stored panel holds the panel's rows.
 PANEL_FROM_SOURCES_SQL = _unsorted_panel_sql()
 PANEL_REFRESH_UPSERT_SQL = PANEL_FROM_SOURCES_SQL
+PANEL_LATE_FEATURES_SQL = PANEL_FROM_SOURCES_SQL

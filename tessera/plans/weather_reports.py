@@ -47,23 +47,17 @@ def daily_max_gust(weather: DataFrame) -> DataFrame:
         F.max("gust").alias("max_gust"), F.count(F.lit(1)).alias("readings"))
 
 
-def _capital_names(countries: DataFrame) -> DataFrame:
-    return (countries.filter(F.col("capital_city").isNotNull())
-            .select(F.col("capital_city").alias("_capital")).distinct())
-
-
 def night_only_days(weather: DataFrame, countries: DataFrame,
                     cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Capital-city days in range with readings but none at daytime hours."""
     daytime = F.col("hour").isin(*cfg.daytime_hours)
-    days = (weather.filter(F.col("date").between(F.lit(cfg.start), F.lit(cfg.end)))
+    return (capital_readings(weather, countries)
+            .filter(F.col("date").between(F.lit(cfg.start), F.lit(cfg.end)))
             .groupBy("city", "date")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count_if(daytime).alias("_daytime"),
                  F.array_sort(F.collect_set("hour")).alias("hours"))
-            .filter(F.col("_daytime") == 0))
-    capitals = _capital_names(countries)
-    return (days.join(capitals, days["city"] == capitals["_capital"], "left_semi")
+            .filter(F.col("_daytime") == 0)
             .select("city", "date", "readings", "hours"))
 
 
@@ -71,7 +65,7 @@ def capital_weather_gaps(weather: DataFrame, countries: DataFrame,
                          cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Per country: capital days in range with daytime readings, night-only, or none."""
     span = (cfg.end - cfg.start).days + 1
-    per_day = daily_rollup(weather, start=cfg.start, end=cfg.end,
+    per_day = daily_rollup(capital_readings(weather, countries), start=cfg.start, end=cfg.end,
                            daytime_hours=cfg.daytime_hours)
     per_city = per_day.groupBy("city").agg(
         F.count_if(F.col("daytime_readings") > 0).alias("days_with_daytime"),

@@ -10,9 +10,11 @@ overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 
 class TableExists(RuntimeError):
@@ -32,8 +34,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new stored table at ``path``; fail if one exists."""
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, root = _fs_path(spark, path)
+    if not fs.exists(root):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+
+
+def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                write: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet) -> str:
+    """Write ``df`` as a new stored table at ``path``; fail if one exists.
+
+    ``write`` picks the file format and its options; it is Parquet by default.
+    """
     spark = df.sparkSession
     if table_exists(spark, path):
         raise TableExists(f"table already stored at {path}")
@@ -44,7 +58,7 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    write(writer, staging)
     fs, src = _fs_path(spark, staging)
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     _, dst = _fs_path(spark, path)
@@ -82,15 +96,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def versions(self) -> list[int]:
-        fs, root = _fs_path(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                found.append(int(name[1:]))
-        return sorted(found)
+        return sorted(int(name[1:]) for name in _subfolders(self.spark, self.path)
+                      if name.startswith("v") and name[1:].isdigit())
 
     def current_version(self) -> int | None:
         found = self.versions()
@@ -114,3 +121,42 @@ class VersionedTable:
         version = (after if after is not None else self.current_version() or 0) + 1
         store_table(df, self.version_path(version))
         return version
+
+
+def month_of(date: str) -> Column:
+    """The month of column ``date`` as text, such as '2020-08'."""
+    return F.date_format(date, "yyyy-MM")
+
+
+class MonthlyTable(VersionedTable):
+    """A stored table that changes by whole months of its ``date`` column.
+
+    A version folder holds only the months that changed, so a small change
+    writes little however large the table is. Each month is read from the
+    newest version that has it. Rows without a date form a month of their own.
+    """
+
+    def months(self, version: int | None = None) -> dict[str | None, str]:
+        """The folder of each month as of ``version``, by default the current one."""
+        folders = {}
+        for number in self.versions():
+            if version is None or number <= version:
+                path = self.version_path(number)
+                for name in _subfolders(self.spark, path):
+                    if name.startswith("month="):
+                        month = name.removeprefix("month=")
+                        folders[None if month == "__HIVE_DEFAULT_PARTITION__" else month] = f"{path}/{name}"
+        return folders
+
+    def read(self, version: int | None = None, only: list[str | None] | None = None) -> DataFrame | None:
+        """The rows as of ``version``, or those of the months ``only``; None if there are none."""
+        folders = [path for month, path in self.months(version).items() if only is None or month in only]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def commit(self, df: DataFrame, after: int | None = None) -> int:
+        """Store ``df``, all rows of the months in it, as the next version."""
+        version = (after if after is not None else self.current_version() or 0) + 1
+        # Gathers each month into few files and splits a busy month over several tasks.
+        rows = df.withColumn("month", month_of("date")).hint("rebalance", F.col("month"))
+        store_table(rows, self.version_path(version), partition_by=["month"])
+        return version

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import jobs, staged
 from tessera.sources import SourceSet, store_table
+from tessera.sources.csv_files import read_csv, store_csv
 from tessera.sources.tables import TableExists
 from tests.compare import normalize
 
@@ -56,3 +57,53 @@ def test_merge_by_key_null_safe(spark):
                                       (None, 3, 31), ("b", 1, 5)])
     assert rows(staged.merge_by_key(merged, batch)) == rows(merged)
     assert merged.filter(F.col("v") == 30).count() == 0
+
+
+def test_merge_writes_only_the_months_it_touches(spark, odd, tmp_path):
+    src = SourceSet(spark, odd)
+    table = staged.PanelTable(spark, str(tmp_path / "panel"),
+                              staged.stored_features(src, str(tmp_path / "features")), src.covid19_tests)
+    first, batch = staged.split_first_load(src.covid19_basic_differences)
+    table.initial_load(first)
+    before = table.table.months()
+    table.merge(batch)
+    after = table.table.months()
+    assert None in before and "2020-07" in before
+    assert {m for m in after if after[m] != before.get(m)} == {
+        r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()}
+    merged = rows(table.read())
+    table.merge(batch)
+    table.merge(batch.limit(0))
+    assert rows(table.read()) == merged
+
+
+@pytest.mark.parametrize("merges", [1, 2])
+def test_late_tests_and_readings_reach_the_stored_panel(spark, odd, tmp_path, merges):
+    late = staged.run_late_features_job(spark, odd, str(tmp_path / "job"), merges=merges)
+    assert rows(late) == rows(jobs.lazy_panel(SourceSet(spark, odd), sort=False))
+
+
+def test_csv_delivery_returns_the_panel(spark, odd, tmp_path):
+    path = str(tmp_path / "csv")
+    delivered = jobs.panel_csv_delivery(spark, odd, "20200301", "20200831", path)
+    expected = jobs.lazy_panel(SourceSet(spark, odd), sort=False).filter(
+        "date between '2020-03-01' and '2020-08-31'")
+    assert delivered.dtypes == expected.dtypes
+    assert rows(delivered) == rows(expected)
+    with pytest.raises(TableExists):
+        jobs.panel_csv_delivery(spark, odd, "20200301", "20200831", path)
+    for first, last in (("20200230", "20200301"), ("2020-01-22", "20200301"), ("2020122", "20200301"),
+                        ("20200302", "20200301")):
+        with pytest.raises(ValueError):
+            jobs.panel_csv_delivery(spark, odd, first, last, str(tmp_path / "never"))
+    assert not (tmp_path / "never").exists()
+
+
+def test_csv_keeps_every_text_and_number(spark, tmp_path):
+    texts = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\n", "\\", 'a\\"b', "\\N",
+             "NULL", "#a", "é", "\tx\t", "a\\", ",", "'"]
+    df = spark.createDataFrame([(t, i / 3, t) for i, t in enumerate(texts)], "a string, x double, b string")
+    back = read_csv(spark, store_csv(df, str(tmp_path / "csv")), df.schema)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == list(map(tuple, df.collect()))
+    with pytest.raises(ValueError):
+        store_csv(df.select("a"), str(tmp_path / "one"))
