@@ -25,8 +25,6 @@ END = 2
 SHARD_TOKENS = 2_000_000
 #: BM25 saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
-#: Words of a seed that more than one in so many documents have are not looked up.
-COMMON = 16
 #: Words whose ids a worker remembers from one shard to the next, about.
 REMEMBERED = 1_500_000
 
@@ -110,7 +108,7 @@ class InvertedIndex:
     """BM25 index over one shard of documents, each given by its words' numbers."""
 
     def __init__(self, terms: list[np.ndarray]):
-        self.documents = len(terms)
+        self.documents, self.terms = len(terms), terms
         size = np.array([len(t) for t in terms])
         flat = np.concatenate(terms)
         self.least = flat.min(initial=0)
@@ -123,29 +121,29 @@ class InvertedIndex:
         scale = K1 * (1 - B + B * size / max(size.mean(), 1))
         self.weight = idf[term] * count * (K1 + 1) / (count + scale[self.doc])
 
-    def scores(self, seed: np.ndarray) -> np.ndarray:
-        """Score of every document for the distinct, less common words of ``seed``."""
-        terms = np.unique(seed) - self.least
-        size = self.start[terms + 1] - self.start[terms]
-        terms = terms[size <= max(self.documents // COMMON, 1)]
+    def scores(self, seed: int) -> np.ndarray:
+        """Score of every document for all distinct words of document ``seed``."""
+        terms = np.unique(self.terms[seed]) - self.least
         size = self.start[terms + 1] - self.start[terms]
         at = np.arange(size.sum()) + np.repeat(self.start[terms] - (np.cumsum(size) - size), size)
         return np.bincount(self.doc[at], self.weight[at], self.documents)
 
 
-def pack_shard(tokens: list[np.ndarray], terms: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple]:
+def pack_shard(size: np.ndarray, index: InvertedIndex, window: int = WINDOW) -> Iterator[tuple]:
     """(document, first token, length, sequence, offset) of each piece.
 
     A window opens with a seed, the rest of the document that the last window
     cut or else the next unused one, and takes unused neighbours in order of
     their score for the seed until it is full. All windows but the last are full.
     """
-    index, unused = InvertedIndex(terms), np.ones(len(tokens), bool)
+    unused = np.ones(len(size), bool)
     sequence, offset, next_seed = 0, 0, 0
     queue: list[int] = []
     current, done = -1, 0
     while True:
         if current < 0:
+            if offset and not queue:
+                queue = _nearest(score, unused, most := most * 4)
             if offset and queue:
                 current = queue.pop()
             elif unused.any():
@@ -155,22 +153,27 @@ def pack_shard(tokens: list[np.ndarray], terms: list[np.ndarray], window: int =
             else:
                 return
             unused[current], done = False, 0
-        if not offset or not queue:
-            score = index.scores(terms[current])
-            left = np.flatnonzero(unused)
-            # Enough neighbours for this window at the shard's usual length.
-            most = min(len(left), 64)
-            best = left[np.argpartition(-score[left], most - 1)[:most]] if most else left
-            queue = best[np.lexsort((-best, score[best]))].tolist()
-        length = min(len(tokens[current]) - done, window - offset)
+        if not offset:
+            # Enough neighbours for most windows; more of them are fetched as needed.
+            score, most = index.scores(current), 64
+            queue = _nearest(score, unused, most)
+        length = min(size[current] - done, window - offset)
         yield current, done, length, sequence, offset
         done, offset = done + length, offset + length
-        if done == len(tokens[current]):
+        if done == size[current]:
             current = -1
         if offset == window:
             sequence, offset, queue = sequence + 1, 0, []
 
 
+def _nearest(score: np.ndarray, unused: np.ndarray, most: int) -> list[int]:
+    """The unused documents with the highest scores, the best one last."""
+    left = np.flatnonzero(unused)
+    if len(left) > most:
+        left = left[np.argpartition(-score[left], most - 1)[:most]]
+    return left[np.lexsort((-left, score[left]))].tolist()
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                    window: int = WINDOW, shard_tokens: int = SHARD_TOKENS,
                    with_ids: bool = False) -> DataFrame:
@@ -198,7 +201,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
 
         def close() -> pa.RecordBatch:
             nonlocal first_sequence, names, tokens, terms, held
-            found = np.array(list(pack_shard(tokens, terms, window)), np.int64).reshape(-1, 5)
+            size = np.array([len(t) for t in tokens])
+            found = np.array(list(pack_shard(size, InvertedIndex(terms), window)), np.int64).reshape(-1, 5)
             parts = [tokens[d][s:s + n] for d, s, n, _, _ in found]
             columns = [found[:, 1], found[:, 2], [zlib.crc32(p.astype("<u4").tobytes()) for p in parts],
                        [len(tokens[d]) for d in found[:, 0]], found[:, 3] + first_sequence, found[:, 4]]

@@ -245,3 +245,34 @@ def test_packing_round_trip(docs, rows, empty):
         fill.append(sum(n for _, n in parts))
     assert max(fill) == 256 and sum(f < 256 for f in fill) <= 1
     assert packing.pack_documents(empty, path).count() == 0
+
+
+def packed_topics(spark, topics, per_topic, words_each, **options):
+    """Sequences with the topics of their documents; topics take turns in the table."""
+    rng = np.random.default_rng(3)
+    syllables = ["ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vo", "zu"]
+    name = lambda t, w: "".join(syllables[int(d)] for d in f"{t:02d}{w:02d}")
+    rows = [(k * topics + t, " ".join(name(t, w) for w in rng.integers(0, 40, words_each)))
+            for k in range(per_topic) for t in range(topics)]
+    found = defaultdict(list)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for p in packing.pack_documents(docs, packing.word_tokenizer_path(), **options).collect():
+        found[p.sequence_id].append((p.offset, p.doc_id % topics))
+    return [[t for _, t in sorted(s)] for s in found.values()]
+
+
+def test_packing_scores_words_that_many_documents_have(spark):
+    # Each topic's words are in a third of the documents.
+    found = packed_topics(spark, 3, 8, 60, window=512)
+    assert np.mean([t == s[0] for s in found for t in s[1:]]) > 0.7
+
+
+def test_packing_takes_all_neighbours_of_a_window_by_one_seed():
+    class Index:
+        """Documents are the nearer to any seed the higher their number."""
+
+        def scores(self, seed):
+            return np.arange(300.0)
+
+    found = [d for d, *_ in packing.pack_shard(np.full(300, 2), Index(), window=500)]
+    assert found[:250] == [0, *range(299, 50, -1)]
