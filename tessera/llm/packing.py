@@ -7,24 +7,33 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import read
+from tessera.llm.common import read, store
+from tessera.llm.text import mix
 
 #: Tokens in a sequence.
 WINDOW = 4096
 #: Id that ends a document.
 END = 2
-#: Documents are indexed and packed together up to so many tokens.
+#: Similar documents are gathered, indexed and packed together up to about so many tokens.
 SHARD_TOKENS = 2_000_000
 #: BM25 saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
+#: Words whose document frequency is sent to every task, at most.
+FREQUENT = 1 << 20
+#: Length of the vectors that documents are gathered by, and how many a shard are drawn to place shards.
+WIDTH, DRAWN = 128, 32
+#: Documents whose words are listed at a time where no index is needed; bounds memory.
+LISTED = 256
+#: Bits of a posting's key that number the document; the others hold the word.
+DOCUMENT_BITS = 24
 #: Words whose ids a worker remembers from one shard to the next, about.
 REMEMBERED = 1_500_000
 
@@ -78,11 +87,10 @@ class WordTokenizer:
         self.start[n + 1:n + 1 + len(new)] = used + ends
         self.place.update(zip(new, range(n, n + len(new))))
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of one text with ``END`` behind them, and the places of its words."""
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of one text with ``END`` behind them."""
         if "<|" in text or not _LATIN.fullmatch(text):
-            ids = self._tokenize(text)
-            return np.append(ids, np.uint32(END)), -1 - np.unique(ids).astype(np.int64)
+            return np.append(self._tokenize(text), np.uint32(END))
         found = _WORD.findall(text.lower())
         try:
             at = np.fromiter(map(self.place.__getitem__, found), np.int64, len(found))
@@ -95,7 +103,7 @@ class WordTokenizer:
         out = np.empty(total + 1, np.uint32)
         out[:total] = self.ids[np.arange(total) + np.repeat(self.start[at] - (ends - size), size)]
         out[total] = END
-        return out, at
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -104,26 +112,92 @@ def worker_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-class InvertedIndex:
-    """BM25 index over one shard of documents, each given by its words' numbers."""
-
-    def __init__(self, terms: list[np.ndarray]):
-        self.documents, self.terms = len(terms), terms
-        size = np.array([len(t) for t in terms])
-        flat = np.concatenate(terms)
-        self.least = flat.min(initial=0)
-        key = (flat - self.least) * self.documents + np.repeat(np.arange(self.documents), size)
-        key, count = np.unique(key, return_counts=True)
-        term, self.doc = np.divmod(key, self.documents)
-        self.start = np.searchsorted(term, np.arange(term.max(initial=0) + 2))
-        df = np.diff(self.start)
+class Postings(NamedTuple):
+    """Each distinct word of each document, ordered by word, and its count there."""
+
+    word: np.ndarray
+    doc: np.ndarray
+    count: np.ndarray
+
+
+@lru_cache(maxsize=1)
+def _token_hashes(n: int) -> np.ndarray:
+    return mix(np.arange(1, n + 1, dtype=np.uint64))
+
+
+def list_words(tokens: list[np.ndarray], last: np.ndarray) -> Postings:
+    """Postings of documents given by their token ids; ``last`` marks tokens that end a word.
+
+    A word is known by a hash of its ids, the same in every process.
+    """
+    ids, bounds = np.concatenate(tokens), np.cumsum([len(t) for t in tokens])
+    end = last[ids]
+    end[bounds - 1] = True
+    ends = np.flatnonzero(end) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    place = np.arange(ends[-1]) - np.repeat(starts, ends - starts)
+    h = mix(np.add.reduceat(_token_hashes(len(last))[ids] * (2 * place + 1).astype(np.uint64), starts))
+    doc = np.searchsorted(bounds, starts, "right")
+    key = (h >> np.uint64(DOCUMENT_BITS + 1) << np.uint64(DOCUMENT_BITS)).view(np.int64) + doc
+    key, count = np.unique(key, return_counts=True)
+    return Postings(key >> DOCUMENT_BITS, key & ((1 << DOCUMENT_BITS) - 1), count)
+
+
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all documents: how many, their tokens, and in how many words are."""
+
+    documents: int
+    tokens: int
+    word: np.ndarray
+    frequency: np.ndarray
+
+    def frequencies(self, word: np.ndarray) -> np.ndarray:
+        """In how many documents each word is, 0 for words that are not frequent."""
+        if not len(self.word):
+            return np.zeros(len(word), np.int64)
+        at = np.minimum(np.searchsorted(self.word, word), len(self.word) - 1)
+        return np.where(self.word[at] == word, self.frequency[at], 0)
+
+    def weights(self, found: Postings, size: np.ndarray, df: np.ndarray) -> np.ndarray:
+        """BM25 weight of each posting, for documents of ``size`` tokens."""
         idf = np.log1p((self.documents - df + 0.5) / (df + 0.5))
-        scale = K1 * (1 - B + B * size / max(size.mean(), 1))
-        self.weight = idf[term] * count * (K1 + 1) / (count + scale[self.doc])
+        scale = K1 * (1 - B + B * size / (self.tokens / self.documents))
+        return idf * found.count * (K1 + 1) / (found.count + scale[found.doc])
+
+    def vectors(self, tokens: list[np.ndarray], last: np.ndarray) -> np.ndarray:
+        """Unit vectors that are near each other for documents that share weighty words."""
+        return np.concatenate([self._vectors(tokens[i:i + LISTED], last) for i in range(0, len(tokens), LISTED)])
+
+    def _vectors(self, tokens: list[np.ndarray], last: np.ndarray) -> np.ndarray:
+        found = list_words(tokens, last)
+        df = self.frequencies(found.word)
+        weight = self.weights(found, np.array([len(t) for t in tokens]), np.maximum(df, 1))
+        weight[df < 2] = 0  # shared with no other document
+        weight[found.word >> 20 & 1 == 1] *= -1
+        out = np.bincount(found.doc * WIDTH + found.word % WIDTH, weight, len(tokens) * WIDTH)
+        out = out.reshape(-1, WIDTH)
+        return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+class InvertedIndex:
+    """BM25 index over one shard of documents, with the word frequencies of the whole corpus."""
+
+    def __init__(self, tokens: list[np.ndarray], last: np.ndarray, corpus: Corpus):
+        found = list_words(tokens, last)
+        self.documents, self.doc = len(tokens), found.doc
+        first = np.flatnonzero(np.diff(found.word, prepend=-1))
+        self.start = np.append(first, len(found.word))
+        here = np.diff(self.start)
+        # A word too rare to be known everywhere is counted where its documents meet.
+        df = np.maximum(corpus.frequencies(found.word[first]), here)
+        self.weight = corpus.weights(found, np.array([len(t) for t in tokens]), np.repeat(df, here))
+        order = np.argsort(found.doc, kind="stable")
+        self.terms = np.repeat(np.arange(len(first)), here)[order]
+        self.first = np.searchsorted(found.doc[order], np.arange(len(tokens) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
         """Score of every document for all distinct words of document ``seed``."""
-        terms = np.unique(self.terms[seed]) - self.least
+        terms = self.terms[self.first[seed]:self.first[seed + 1]]
         size = self.start[terms + 1] - self.start[terms]
         at = np.arange(size.sum()) + np.repeat(self.start[terms] - (np.cumsum(size) - size), size)
         return np.bincount(self.doc[at], self.weight[at], self.documents)
@@ -174,6 +248,100 @@ def _nearest(score: np.ndarray, unused: np.ndarray, most: int) -> list[int]:
     return left[np.lexsort((-left, score[left]))].tolist()
 
 
+class Tree(NamedTuple):
+    """Places documents by their vectors, similar ones in the same shard.
+
+    At each node a vector goes to one of two children by the side of a plane it
+    is on. A leaf is a shard, or several where its documents cannot be told apart.
+    """
+
+    plane: np.ndarray
+    offset: np.ndarray
+    child: np.ndarray
+    shard: np.ndarray
+    shards: np.ndarray
+
+    def place(self, vectors: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Shard of each vector; ``number`` deals out those of a leaf with several."""
+        node = np.zeros(len(vectors), np.int64)
+        moving = np.flatnonzero(self.child[node, 0])
+        while len(moving):
+            at = node[moving]
+            side = np.einsum("ij,ij->i", vectors[moving], self.plane[at]) > self.offset[at]
+            node[moving] = self.child[at, side.astype(np.int64)]
+            moving = moving[self.child[node[moving], 0] > 0]
+        return self.shard[node] + number % self.shards[node]
+
+
+def grow_tree(vectors: np.ndarray, size: np.ndarray, shards: float) -> Tree:
+    """Split drawn documents in two by 2-means until each part fills a shard at most."""
+    rng = np.random.Generator(np.random.PCG64(5))
+    nodes: list[list] = []
+    waiting, used = [(np.arange(len(vectors)), None)], 0
+    while waiting:
+        rows, link = waiting.pop()
+        if link:
+            nodes[link[0]][2][link[1]] = len(nodes)
+        fill = size[rows].sum() / max(size.sum(), 1) * shards
+        node = [np.zeros(WIDTH, np.float32), 0.0, [0, 0], used, 1]
+        nodes.append(node)
+        side = None
+        if fill > 1 and len(rows) > 1:
+            x = vectors[rows]
+            middle, plane = x.mean(axis=0), rng.standard_normal(WIDTH).astype(np.float32)
+            for _ in range(10):  # towards the direction in which they differ most
+                plane = (x - middle).T @ ((x - middle) @ plane)
+                plane /= max(np.linalg.norm(plane), 1e-12)
+            offset = float(np.median(x @ plane))
+            for _ in range(10):
+                side = x @ plane > offset
+                if side.all() or not side.any():
+                    break
+                a, b = x[~side].mean(axis=0), x[side].mean(axis=0)
+                plane, offset = b - a, float((b - a) @ (a + b) / 2)
+            side = x @ plane > offset
+        if side is None or side.all() or not side.any():
+            node[4] = max(int(np.ceil(fill)), 1)
+            used += node[4]
+        else:
+            node[0], node[1] = plane, offset
+            waiting += [(rows[side], (len(nodes) - 1, 1)), (rows[~side], (len(nodes) - 1, 0))]
+    return Tree(*(np.array(c) for c in zip(*nodes)))
+
+
+def _survey(stored: DataFrame, tokenizer: str) -> Corpus:
+    """Numbers of documents and tokens, and the document frequencies of frequent words."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = worker_tokenizer(tokenizer).last
+        for batch in batches:
+            if len(batch):
+                ids = _ids(batch.column(0))
+                found = [list_words(ids[i:i + LISTED], last).word for i in range(0, len(ids), LISTED)]
+                word, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
+
+    documents, tokens = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    counts = store(stored.select("tokens").mapInArrow(scan, "word long, n long").groupBy("word")
+                   .agg(F.sum("n").alias("n")).filter("n > 1"), "packing")
+    least, room = 2, FREQUENT
+    level = F.floor(F.log2("n") * 4)
+    for row in counts.groupBy(level.alias("level")).agg(
+            F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).orderBy(F.desc("level")).collect():
+        room -= row["words"]
+        if room < 0:
+            break
+        least = row["least"]
+    frequent = counts.filter(F.col("n") >= least).toArrow()
+    word, n = (frequent.column(c).to_numpy() for c in ("word", "n"))
+    order = np.argsort(word)
+    return Corpus(documents, tokens, word[order], n[order])
+
+
+def _ids(column: pa.Array) -> list[np.ndarray]:
+    """Token ids of documents stored as bytes."""
+    return [np.frombuffer(t.as_buffer(), "<u4") for t in column]
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                    window: int = WINDOW, shard_tokens: int = SHARD_TOKENS,
                    with_ids: bool = False) -> DataFrame:
@@ -186,56 +354,86 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` there, and
     on request the ``ids``. Rows that repeat are packed each time.
 
-    Each task gathers documents as it reads them until they hold
-    ``shard_tokens``, indexes them and packs them. Texts are never shuffled,
-    memory is bounded, and only a shard's last sequence can need padding.
+    Similar documents of the whole corpus are first brought into the same shard
+    of about ``shard_tokens``, by a tree over vectors of their weighted words.
+    Each shard is then indexed and packed; only its last sequence can need padding.
     """
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
-    kinds = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
-             ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
+    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"),
+                       F.col(text_col).alias("text"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_tokenizer(tokenizer)
-        first_sequence = TaskContext.get().partitionId() << 32
-        names, tokens, terms, held = [], [], [], 0
-
-        def close() -> pa.RecordBatch:
-            nonlocal first_sequence, names, tokens, terms, held
-            size = np.array([len(t) for t in tokens])
-            found = np.array(list(pack_shard(size, InvertedIndex(terms), window)), np.int64).reshape(-1, 5)
-            parts = [tokens[d][s:s + n] for d, s, n, _, _ in found]
-            columns = [found[:, 1], found[:, 2], [zlib.crc32(p.astype("<u4").tobytes()) for p in parts],
-                       [len(tokens[d]) for d in found[:, 0]], found[:, 3] + first_sequence, found[:, 4]]
-            out = [pa.concat_arrays(names).take(pa.array(found[:, 0]))]
-            out += [pa.array(c, kind) for c, (_, kind) in zip(columns, kinds)]
-            if with_ids:
-                out.append(pa.array([p.astype(np.int32) for p in parts], pa.list_(pa.int32())))
-            first_sequence += int(found[:, 3].max()) + 1
-            names, tokens, terms, held = [], [], [], 0
-            return pa.RecordBatch.from_arrays(out, names=schema.names)
-
         for batch in batches:
-            begin = 0
-            for i, text in enumerate(batch.column(1)):
-                ids, places = encoder.encode(text.as_py() or "")
-                tokens.append(ids)
-                terms.append(places)
-                held += len(ids)
-                if held >= shard_tokens:
-                    names.append(batch.column(0).slice(begin, i + 1 - begin))
-                    begin = i + 1
-                    yield close()
-                    if len(encoder.place) > REMEMBERED:
-                        encoder.clear()
-            if begin < len(batch):
-                names.append(batch.column(0).slice(begin))
-        if tokens:
-            yield close()
-
-    schema = T.StructType([rows.schema[0], *[T.StructField(n, T.LongType()) for n, _ in kinds]])
+            for start in range(0, len(batch), LISTED):
+                part = batch.slice(start, LISTED)
+                ids = [encoder.encode(t.as_py() or "") for t in part.column(2)]
+                if len(encoder.place) > REMEMBERED:
+                    encoder.clear()
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array([len(i) for i in ids], pa.int64()),
+                     pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())],
+                    names=["id", "number", "size", "tokens"])
+
+    stored = store(rows.mapInArrow(encode, T.StructType([rows.schema["id"]]).add("number", "long")
+                                   .add("size", "long").add("tokens", "binary")), "packing")
+    corpus = _survey(stored, tokenizer)
+    spark = docs.sparkSession
+    shards = corpus.tokens / shard_tokens
+    known = spark.sparkContext.broadcast(corpus)
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = worker_tokenizer(tokenizer).last
+        for batch in batches:
+            if len(batch):
+                found = known.value.vectors(_ids(batch.column(1)), last)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())], names=["size", "vector"])
+
+    if shards > 1:
+        every = max(int(corpus.documents / (DRAWN * shards)), 1)
+        drawn = (stored.filter(F.pmod(F.xxhash64("number"), F.lit(every)) == 0).select("size", "tokens")
+                 .mapInArrow(vectors, "size long, vector binary").toArrow())
+        tree = grow_tree(np.frombuffer(b"".join(drawn.column("vector").to_pylist()), np.float32).reshape(-1, WIDTH),
+                         drawn.column("size").to_numpy(), shards)
+    else:
+        tree = grow_tree(np.zeros((0, WIDTH), np.float32), np.zeros(0), 1)
+    placing = spark.sparkContext.broadcast(tree)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = worker_tokenizer(tokenizer).last
+        for batch in batches:
+            if len(batch):
+                shard = np.zeros(len(batch), np.int64)
+                if len(placing.value.plane) > 1:
+                    found = known.value.vectors(_ids(batch.column(3)), last)
+                    shard = placing.value.place(found, batch.column(1).to_numpy())
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], names=[*batch.schema.names, "shard"])
+
+    kinds = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
+             ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("number").combine_chunks()
+        tokens = _ids(shard.column("tokens").combine_chunks())
+        size = np.array([len(t) for t in tokens])
+        index = InvertedIndex(tokens, worker_tokenizer(tokenizer).last, known.value)
+        found = np.array(list(pack_shard(size, index, window)), np.int64).reshape(-1, 5)
+        parts = [tokens[d][s:s + n] for d, s, n, _, _ in found]
+        first_sequence = shard.column("shard")[0].as_py() << 32
+        columns = [found[:, 1], found[:, 2], [zlib.crc32(p.tobytes()) for p in parts],
+                   size[found[:, 0]], found[:, 3] + first_sequence, found[:, 4]]
+        out = [shard.column("id").take(pa.array(found[:, 0]))]
+        out += [pa.array(c, kind) for c, (_, kind) in zip(columns, kinds)]
+        if with_ids:
+            out.append(pa.array([p.astype(np.int32) for p in parts], pa.list_(pa.int32())))
+        return pa.Table.from_arrays(out, names=schema.names)
+
+    schema = T.StructType([T.StructField(id_col, rows.schema["id"].dataType),
+                           *[T.StructField(n, T.LongType()) for n, _ in kinds]])
     if with_ids:
         schema = schema.add("ids", T.ArrayType(T.IntegerType()))
-    return rows.mapInArrow(pack, schema)
+    placed = stored.mapInArrow(place, T.StructType([*stored.schema, T.StructField("shard", T.LongType())]))
+    return placed.groupBy("shard").applyInArrow(pack, schema)
 
 
 def word_tokenizer_path() -> str:

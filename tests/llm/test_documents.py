@@ -224,14 +224,14 @@ def test_language_model_counts_and_sums_to_one(docs, rows, empty):
 def test_word_tokens_are_the_tokenizers(text):
     encoder = packing.worker_tokenizer(packing.word_tokenizer_path())
     whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert encoder.encode(text)[0].tolist() == [*whole, packing.END]
+    assert encoder.encode(text).tolist() == [*whole, packing.END]
 
 
 def test_packing_round_trip(docs, rows, empty):
     path = packing.word_tokenizer_path()
     got = packing.pack_documents(docs.coalesce(1), path, window=256, with_ids=True).collect()
     encoder = packing.worker_tokenizer(path)
-    expected = Counter((r[0], tuple(encoder.encode(r[1] or "")[0].tolist())) for r in rows)
+    expected = Counter((r[0], tuple(encoder.encode(r[1] or "").tolist())) for r in rows)
     sequences, whole = defaultdict(list), Counter()
     for p in got:
         assert zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32
@@ -261,6 +261,13 @@ def packed_topics(spark, topics, per_topic, words_each, **options):
     return [[t for _, t in sorted(s)] for s in found.values()]
 
 
+def test_packing_finds_neighbours_across_the_table(spark):
+    # A shard holds about a twelfth of the table, which any topic is dealt over.
+    found = packed_topics(spark, 12, 40, 60, window=1024, shard_tokens=8000)
+    same = [t == s[0] for s in found for t in s[1:]]
+    assert np.mean(same) > 0.8
+
+
 def test_packing_scores_words_that_many_documents_have(spark):
     # Each topic's words are in a third of the documents.
     found = packed_topics(spark, 3, 8, 60, window=512)
