@@ -20,7 +20,7 @@ KEEP_SCORE = 0.5
 #: Score before context is read.
 START_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7,
                "iban": 0.6, "short_card": 0.3, "local_phone": 0.3}
-#: Words near a span that speak for its kind, and how many characters before it are read.
+#: Words near a span that speak for its kind, and how many characters on each side are read.
 CONTEXT = {
     "email": "mail contact write reply", "ip": "ip host server address login",
     "card": "card visa credit debit payment", "phone": "tel phone call mobile fax",
@@ -103,7 +103,8 @@ def find_spans(text: str | None) -> list[dict]:
     """Personal data in one text, by kind and start; offsets count code points."""
     found = []
     for kind, start, end in _proposed(text or ""):
-        near = _CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)
+        near = (_CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)
+                or _CONTEXT[kind].search(text, end, end + CONTEXT_CHARS))
         score = min(1.0, START_SCORE[kind] + CONTEXT_BONUS * bool(near))
         if kind in BASE_KINDS or score >= KEEP_SCORE:
             found.append({"kind": kind, "start": start, "end": end, "score": score})

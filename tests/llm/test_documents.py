@@ -172,6 +172,13 @@ def test_checksums_and_context():
     assert find("+1 (555) 010-1234 é") == [("phone", "+1 (555) 010-1234")]
 
 
+def test_context_after_a_span_counts():
+    # Numbers made up for this test.
+    for text, kind in (("3782 822463 10005 (Amex card)", "short_card"), ("555-010-1234 (mobile)", "local_phone")):
+        assert [s["kind"] for s in personal_data.find_spans(text)] == [kind]
+        assert not personal_data.find_spans(text.partition(" (")[0])
+
+
 def test_personal_data_of_odd_rows(docs, rows, empty):
     assert personal_data.find_personal_data(docs).count() == len(rows)
     assert personal_data.find_personal_data(empty).count() == 0
