@@ -116,3 +116,21 @@ def without_ids_in(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is null or not in the single column of ``ids``."""
     near, apart, exact = _split_by_ids(df, ids, key)
     return apart.unionByName(near.join(exact, near[key] == exact[exact.columns[0]], "left_anti"))
+
+
+def join_per_key(df: DataFrame, values: DataFrame, key: str, size: str) -> DataFrame:
+    """``df`` with the columns of ``values``, which has one row for each ``key`` in ``df``.
+
+    ``size`` names the column of ``values`` that counts the key's rows; it is
+    dropped. Keys with over a thousandth of all rows, so fewer than a thousand
+    keys, are joined by broadcast and the others by a shuffle. Both tables are
+    read twice, so they should be stored. Null is a key like any other.
+    """
+    other = free_name(df, "_key")
+    values = values.withColumnRenamed(key, other)
+    bound = (values.agg(F.sum(size)).first()[0] or 0) / 1000
+    often = F.broadcast(values.filter(F.col(size) > bound))
+    same = df[key].eqNullSafe(values[other])
+    settled = df.join(often, same)
+    rest = df.join(often, same, "left_anti").join(values.filter(F.col(size) <= bound), same)
+    return settled.unionByName(rest).drop(other, size)
