@@ -50,7 +50,10 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
         for batch in batches:
             total = Counter()
             for text in batch.column(0):
-                total.update(WORD.findall((text.as_py() or "").translate(_LOWER)))
+                total.update(WORD.findall(text.as_py() or ""))
+            for word in [w for w in total if not w.islower()]:
+                n = total.pop(word)
+                total[word.translate(_LOWER)] += n
             found = [w for w in total if len(w) >= SHORTEST]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.string()), pa.array([total[w] for w in found], pa.int64())],
