@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import read, store
-from tessera.llm.text import mix
+from tessera.llm.text import mix, pieces, word_bounds, word_hashes
 
 #: Tokens in a sequence.
 WINDOW = 4096
@@ -34,76 +33,110 @@ WIDTH, DRAWN = 128, 32
 LISTED = 256
 #: Bits of a posting's key that number the document; the others hold the word.
 DOCUMENT_BITS = 24
-#: Words whose ids a worker remembers from one shard to the next, about.
-REMEMBERED = 1_500_000
+#: Words whose ids a worker remembers, at most; it takes about 40 bytes for each.
+REMEMBERED = 1 << 20
 
-# Latin texts are cut into words here; these are the characters for which the
-# cut is the tokenizer's own: no combining marks, no control characters.
-_LATIN = re.compile("[\t\n\r -~\u00a0-\u012f\u0131-\u024f\u2010-\u2027\u2030-\u203a]*")
-_LETTER = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u024f"
-_NUMBER = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
-_WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+")
+#: Marks the last token of each word in stored token ids.
+LAST = np.uint32(1 << 31)
 
 
 class WordTokenizer:
     """Token ids of texts for a tokenizer that treats each word by itself.
 
-    The tokenizer lowers case, cuts texts into runs of letters, single digits
-    and runs of other signs, and marks the last token of each. A Latin text's
-    ids are thus those of its words in turn, and most words have been seen
-    before. Other texts are given to the tokenizer whole.
+    The tokenizer lowers case and never joins what white space parts. So the
+    ids of each piece between white space are remembered under a hash of it,
+    and most texts are put together from remembered ids.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        last = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        last = np.zeros(self.tokenizer.get_vocab_size(), np.uint32)
+        last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = LAST
         self.last = last
         self.clear()
 
     def clear(self) -> None:
-        """Forget all words; their places change."""
-        self.place: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.start = np.zeros(1 << 20, np.int64)
-
-    def _tokenize(self, text: str) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, np.uint32)
-
-    def _learn(self, new: list[str]) -> None:
-        ids = self._tokenize(" ".join(new))
-        ends = np.flatnonzero(self.last[ids]) + 1
-        if len(ends) != len(new):
-            raise ValueError("the tokenizer does not treat words by themselves")
-        n, used = len(self.place), self.start[len(self.place)]
-        while used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while n + len(new) >= len(self.start):
-            self.start = np.concatenate([self.start, np.zeros_like(self.start)])
-        self.ids[used:used + len(ids)] = ids
-        self.start[n + 1:n + 1 + len(new)] = used + ends
-        self.place.update(zip(new, range(n, n + len(new))))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of one text with ``END`` behind them."""
-        if "<|" in text or not _LATIN.fullmatch(text):
-            return np.append(self._tokenize(text), np.uint32(END))
-        found = _WORD.findall(text.lower())
-        try:
-            at = np.fromiter(map(self.place.__getitem__, found), np.int64, len(found))
-        except KeyError:
-            self._learn([w for w in dict.fromkeys(found) if w not in self.place])
-            at = np.fromiter(map(self.place.__getitem__, found), np.int64, len(found))
-        size = self.start[at + 1] - self.start[at]
-        ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        out = np.empty(total + 1, np.uint32)
-        out[:total] = self.ids[np.arange(total) + np.repeat(self.start[at] - (ends - size), size)]
-        out[total] = END
-        return out
+        """Forget all words but the end of a document, which has hash 0."""
+        self.hash = np.zeros(4 * REMEMBERED, np.uint64)
+        self.place = np.zeros(4 * REMEMBERED, np.int32)  # 0 where no word is
+        self.ids, self.used = np.array([END | LAST], np.uint32), 1
+        self.start = np.zeros(REMEMBERED + 2, np.int64)
+        self.start[2], self.known, self.place[0] = 1, 2, 1
+
+    def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [np.array(f.ids, np.uint32) for f in found]
+        return [i | self.last[i] for i in ids]
+
+    def _slots(self, h: np.ndarray) -> np.ndarray:
+        """For each hash its slot, or the free one where it belongs."""
+        slot = (h % np.uint64(len(self.hash))).astype(np.int64)
+        moving = np.flatnonzero((self.hash[slot] != h) & (self.place[slot] > 0))
+        while len(moving):
+            slot[moving] = (slot[moving] + 1) % len(self.hash)
+            at = slot[moving]
+            moving = moving[(self.hash[at] != h[moving]) & (self.place[at] > 0)]
+        return slot
+
+    def _learn(self, h: np.ndarray, new: list[str]) -> None:
+        ids = self._tokenize(new)
+        total = np.concatenate(ids)
+        if self.used + len(total) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(total), np.uint32)])
+        self.ids[self.used:self.used + len(total)] = total
+        places = self.known + np.arange(len(new))
+        self.start[places + 1] = self.used + np.cumsum([len(i) for i in ids])
+        self.used, self.known = self.used + len(total), self.known + len(new)
+        waiting = np.arange(len(new))
+        while len(waiting):  # words that want the same slot take it in turn
+            slot = self._slots(h[waiting])
+            _, first = np.unique(slot, return_index=True)
+            at = slot[first]
+            self.hash[at], self.place[at] = h[waiting[first]], places[waiting[first]]
+            waiting = np.delete(waiting, first)
+
+    def _places(self, h: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the ids of each word begin in ``start``; new words are learnt."""
+        place = self.place[self._slots(h)]
+        while True:
+            new, first = np.unique(h[place == 0], return_index=True)
+            if not len(new):
+                return place
+            first = np.flatnonzero(place == 0)[first]
+            if self.known + len(new) <= REMEMBERED:
+                self._learn(new, [data[a:b].tobytes().decode() for a, b in zip(starts[first], ends[first])])
+                return self.place[self._slots(h)]
+            self.clear()
+            place = self.place[self._slots(h)]
+
+    def encode_all(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Marked ids of consecutive texts, each with ``END`` behind it, and where each text begins."""
+        starts, ends = word_bounds(data, bounds)
+        stop = np.searchsorted(starts, bounds[1:])
+        h, starts, ends = (np.insert(x, stop, 0) for x in (word_hashes(data, starts, ends), starts, ends))
+        ids, sizes = [], []
+        for k in range(0, len(h), REMEMBERED // 2):
+            part = slice(k, k + REMEMBERED // 2)
+            at = self._places(h[part], data, starts[part], ends[part])
+            size = self.start[at + 1] - self.start[at]
+            upto = np.cumsum(size)
+            ids.append(self.ids[np.arange(upto[-1]) + np.repeat(self.start[at] - (upto - size), size)])
+            sizes.append(size)
+        upto = np.cumsum(np.concatenate(sizes))
+        return np.concatenate(ids), np.concatenate([[0], upto[stop + np.arange(len(stop))]])
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(first row, marked ids, bounds) of consecutive runs of texts; null is empty."""
+        for first, data, bounds in pieces(texts):
+            if b"<|" not in data.tobytes():
+                yield first, *self.encode_all(data, bounds)
+                continue
+            # Special tokens are told apart by their case, which hashes are not.
+            texts_here = [data[a:b].tobytes().decode() for a, b in zip(bounds, bounds[1:])]
+            ids = [np.append(i, END | LAST) for i in self._tokenize(texts_here)]
+            yield first, np.concatenate(ids), np.cumsum([0, *map(len, ids)])
 
 
 @lru_cache(maxsize=1)
@@ -120,23 +153,23 @@ class Postings(NamedTuple):
     count: np.ndarray
 
 
-@lru_cache(maxsize=1)
-def _token_hashes(n: int) -> np.ndarray:
-    return mix(np.arange(1, n + 1, dtype=np.uint64))
+@lru_cache(maxsize=4)
+def _token_hashes(bits: int) -> np.ndarray:
+    return mix(np.arange(1, (1 << bits) + 1, dtype=np.uint64))
 
 
-def list_words(tokens: list[np.ndarray], last: np.ndarray) -> Postings:
-    """Postings of documents given by their token ids; ``last`` marks tokens that end a word.
+def list_words(tokens: list[np.ndarray]) -> Postings:
+    """Postings of documents given by their marked token ids.
 
     A word is known by a hash of its ids, the same in every process.
     """
     ids, bounds = np.concatenate(tokens), np.cumsum([len(t) for t in tokens])
-    end = last[ids]
-    end[bounds - 1] = True
-    ends = np.flatnonzero(end) + 1
+    ends = np.flatnonzero(ids & LAST) + 1
+    ids = ids & ~LAST
     starts = np.concatenate([[0], ends[:-1]])
     place = np.arange(ends[-1]) - np.repeat(starts, ends - starts)
-    h = mix(np.add.reduceat(_token_hashes(len(last))[ids] * (2 * place + 1).astype(np.uint64), starts))
+    hashes = _token_hashes(int(ids.max()).bit_length())
+    h = mix(np.add.reduceat(hashes[ids] * (2 * place + 1).astype(np.uint64), starts))
     doc = np.searchsorted(bounds, starts, "right")
     key = (h >> np.uint64(DOCUMENT_BITS + 1) << np.uint64(DOCUMENT_BITS)).view(np.int64) + doc
     key, count = np.unique(key, return_counts=True)
@@ -164,12 +197,12 @@ class Corpus(NamedTuple):
         scale = K1 * (1 - B + B * size / (self.tokens / self.documents))
         return idf * found.count * (K1 + 1) / (found.count + scale[found.doc])
 
-    def vectors(self, tokens: list[np.ndarray], last: np.ndarray) -> np.ndarray:
+    def vectors(self, tokens: list[np.ndarray]) -> np.ndarray:
         """Unit vectors that are near each other for documents that share weighty words."""
-        return np.concatenate([self._vectors(tokens[i:i + LISTED], last) for i in range(0, len(tokens), LISTED)])
+        return np.concatenate([self._vectors(tokens[i:i + LISTED]) for i in range(0, len(tokens), LISTED)])
 
-    def _vectors(self, tokens: list[np.ndarray], last: np.ndarray) -> np.ndarray:
-        found = list_words(tokens, last)
+    def _vectors(self, tokens: list[np.ndarray]) -> np.ndarray:
+        found = list_words(tokens)
         df = self.frequencies(found.word)
         weight = self.weights(found, np.array([len(t) for t in tokens]), np.maximum(df, 1))
         weight[df < 2] = 0  # shared with no other document
@@ -182,8 +215,8 @@ class Corpus(NamedTuple):
 class InvertedIndex:
     """BM25 index over one shard of documents, with the word frequencies of the whole corpus."""
 
-    def __init__(self, tokens: list[np.ndarray], last: np.ndarray, corpus: Corpus):
-        found = list_words(tokens, last)
+    def __init__(self, tokens: list[np.ndarray], corpus: Corpus):
+        found = list_words(tokens)
         self.documents, self.doc = len(tokens), found.doc
         first = np.flatnonzero(np.diff(found.word, prepend=-1))
         self.start = np.append(first, len(found.word))
@@ -203,23 +236,30 @@ class InvertedIndex:
         return np.bincount(self.doc[at], self.weight[at], self.documents)
 
 
-def pack_shard(size: np.ndarray, index: InvertedIndex, window: int = WINDOW) -> Iterator[tuple]:
+def pack_shard(size: np.ndarray, index: InvertedIndex, window: int = WINDOW,
+               copies: dict[int, np.ndarray] | None = None) -> Iterator[tuple]:
     """(document, first token, length, sequence, offset) of each piece.
 
     A window opens with a seed, the rest of the document that the last window
     cut or else the next unused one, and takes unused neighbours in order of
     their score for the seed until it is full. All windows but the last are full.
+    ``copies`` lists, for each document whose text others have too, all with that
+    text; they go to different windows as long as other documents are left.
     """
-    unused = np.ones(len(size), bool)
+    copies = copies or {}
+    unused, apart = np.ones(len(size), bool), np.ones(len(size), bool)
     sequence, offset, next_seed = 0, 0, 0
     queue: list[int] = []
     current, done = -1, 0
     while True:
         if current < 0:
             if offset and not queue:
-                queue = _nearest(score, unused, most := most * 4)
+                queue = _nearest(score, unused, apart, most := most * 4)
             if offset and queue:
                 current = queue.pop()
+                if not apart[current] and (unused & apart).any():
+                    current = -1  # a copy came in since the queue was made
+                    continue
             elif unused.any():
                 while not unused[next_seed]:
                     next_seed += 1
@@ -230,7 +270,10 @@ def pack_shard(size: np.ndarray, index: InvertedIndex, window: int = WINDOW) ->
         if not offset:
             # Enough neighbours for most windows; more of them are fetched as needed.
             score, most = index.scores(current), 64
-            queue = _nearest(score, unused, most)
+        if current in copies:
+            apart[copies[current]] = False
+        if not offset:
+            queue = _nearest(score, unused, apart, most)
         length = min(size[current] - done, window - offset)
         yield current, done, length, sequence, offset
         done, offset = done + length, offset + length
@@ -238,16 +281,31 @@ def pack_shard(size: np.ndarray, index: InvertedIndex, window: int = WINDOW) ->
             current = -1
         if offset == window:
             sequence, offset, queue = sequence + 1, 0, []
+            if copies:
+                apart[:] = True
+
 
+def _nearest(score: np.ndarray, unused: np.ndarray, apart: np.ndarray, most: int) -> list[int]:
+    """The unused documents with the highest scores, the best one last.
 
-def _nearest(score: np.ndarray, unused: np.ndarray, most: int) -> list[int]:
-    """The unused documents with the highest scores, the best one last."""
-    left = np.flatnonzero(unused)
+    Copies of what the window holds come in only if nothing else is left.
+    """
+    left = np.flatnonzero(unused & apart)
+    if not len(left):
+        left = np.flatnonzero(unused)
     if len(left) > most:
         left = left[np.argpartition(-score[left], most - 1)[:most]]
     return left[np.lexsort((-left, score[left]))].tolist()
 
 
+def _copies(texts: pa.Array) -> dict[int, np.ndarray]:
+    """For each row whose value others have too, the places of all with that value."""
+    code = texts.dictionary_encode().indices.to_numpy()
+    order = np.argsort(code, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(code[order])) + 1)
+    return {int(row): group for group in groups if len(group) > 1 for row in group}
+
+
 class Tree(NamedTuple):
     """Places documents by their vectors, similar ones in the same shard.
 
@@ -309,14 +367,13 @@ def grow_tree(vectors: np.ndarray, size: np.ndarray, shards: float) -> Tree:
     return Tree(*(np.array(c) for c in zip(*nodes)))
 
 
-def _survey(stored: DataFrame, tokenizer: str) -> Corpus:
+def _survey(stored: DataFrame) -> Corpus:
     """Numbers of documents and tokens, and the document frequencies of frequent words."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = worker_tokenizer(tokenizer).last
         for batch in batches:
             if len(batch):
                 ids = _ids(batch.column(0))
-                found = [list_words(ids[i:i + LISTED], last).word for i in range(0, len(ids), LISTED)]
+                found = [list_words(ids[i:i + LISTED]).word for i in range(0, len(ids), LISTED)]
                 word, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
 
@@ -338,7 +395,7 @@ def _survey(stored: DataFrame, tokenizer: str) -> Corpus:
 
 
 def _ids(column: pa.Array) -> list[np.ndarray]:
-    """Token ids of documents stored as bytes."""
+    """Marked token ids of documents stored as bytes."""
     return [np.frombuffer(t.as_buffer(), "<u4") for t in column]
 
 
@@ -364,28 +421,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_tokenizer(tokenizer)
         for batch in batches:
-            for start in range(0, len(batch), LISTED):
-                part = batch.slice(start, LISTED)
-                ids = [encoder.encode(t.as_py() or "") for t in part.column(2)]
-                if len(encoder.place) > REMEMBERED:
-                    encoder.clear()
+            for first, ids, bounds in encoder.encode(batch.column(2)):
+                part = batch.slice(first, len(bounds) - 1)
+                tokens = pa.Array.from_buffers(
+                    pa.large_binary(), len(part), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([len(i) for i in ids], pa.int64()),
-                     pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())],
+                    [part.column(0), part.column(1), pa.array(np.diff(bounds)), tokens.cast(pa.binary())],
                     names=["id", "number", "size", "tokens"])
 
     stored = store(rows.mapInArrow(encode, T.StructType([rows.schema["id"]]).add("number", "long")
                                    .add("size", "long").add("tokens", "binary")), "packing")
-    corpus = _survey(stored, tokenizer)
+    corpus = _survey(stored)
     spark = docs.sparkSession
     shards = corpus.tokens / shard_tokens
     known = spark.sparkContext.broadcast(corpus)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = worker_tokenizer(tokenizer).last
         for batch in batches:
             if len(batch):
-                found = known.value.vectors(_ids(batch.column(1)), last)
+                found = known.value.vectors(_ids(batch.column(1)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())], names=["size", "vector"])
 
@@ -400,12 +454,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     placing = spark.sparkContext.broadcast(tree)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = worker_tokenizer(tokenizer).last
         for batch in batches:
             if len(batch):
                 shard = np.zeros(len(batch), np.int64)
                 if len(placing.value.plane) > 1:
-                    found = known.value.vectors(_ids(batch.column(3)), last)
+                    found = known.value.vectors(_ids(batch.column(3)))
                     shard = placing.value.place(found, batch.column(1).to_numpy())
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], names=[*batch.schema.names, "shard"])
 
@@ -414,11 +467,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("number").combine_chunks()
-        tokens = _ids(shard.column("tokens").combine_chunks())
+        stored_ids = shard.column("tokens").combine_chunks()
+        tokens = _ids(stored_ids)
         size = np.array([len(t) for t in tokens])
-        index = InvertedIndex(tokens, worker_tokenizer(tokenizer).last, known.value)
-        found = np.array(list(pack_shard(size, index, window)), np.int64).reshape(-1, 5)
-        parts = [tokens[d][s:s + n] for d, s, n, _, _ in found]
+        index = InvertedIndex(tokens, known.value)
+        found = np.array(list(pack_shard(size, index, window, _copies(stored_ids))), np.int64).reshape(-1, 5)
+        parts = [tokens[d][s:s + n] & ~LAST for d, s, n, _, _ in found]
         first_sequence = shard.column("shard")[0].as_py() << 32
         columns = [found[:, 1], found[:, 2], [zlib.crc32(p.tobytes()) for p in parts],
                    size[found[:, 0]], found[:, 3] + first_sequence, found[:, 4]]

@@ -65,18 +65,27 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and per text the place of its first word (one more at the end)."""
-    size = len(data)
-    if not size:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the first byte of every word and of the byte behind it."""
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     space = _SPACE[data]
-    new_text = np.zeros(size + 1, bool)
+    new_text = np.zeros(len(data) + 1, bool)
     new_text[bounds] = True
     start, end = ~space, ~space
     start[1:] &= space[:-1] | new_text[1:-1]
     end[:-1] &= space[1:] | new_text[1:-1]
-    starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
+    return np.flatnonzero(start), np.flatnonzero(end) + 1
+
+
+def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and per text the place of its first word (one more at the end)."""
+    starts, ends = word_bounds(data, bounds)
+    return word_hashes(data, starts, ends), np.searchsorted(starts, bounds)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the word between each start and end."""
     out = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
@@ -88,7 +97,7 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         s, e = starts[done:upto] - at, ends[done:upto] - at
         out[done:upto] = (sums[e] - sums[s]) * down[s]
         done = upto
-    return mix(out), np.searchsorted(starts, bounds)
+    return mix(out)
 
 
 def word_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:

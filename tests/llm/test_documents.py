@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -226,19 +227,34 @@ def test_language_model_counts_and_sums_to_one(docs, rows, empty):
     assert language_model.train_language_model(empty).tokens == 0
 
 
+TOKENIZER = lambda: packing.worker_tokenizer(packing.word_tokenizer_path()).tokenizer
+
+
+def token_ids(text):
+    (_, ids, _), = packing.worker_tokenizer(packing.word_tokenizer_path()).encode(pa.array([text]))
+    return (ids & ~packing.LAST).tolist()
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text(max_size=40) | st.text(alphabet="aB'sÉß²1_,. \n’<|", max_size=40))
 def test_word_tokens_are_the_tokenizers(text):
-    encoder = packing.worker_tokenizer(packing.word_tokenizer_path())
-    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert encoder.encode(text).tolist() == [*whole, packing.END]
+    assert token_ids(text) == [*TOKENIZER().encode(text, add_special_tokens=False).ids, packing.END]
+
+
+def test_words_are_learnt_anew_when_too_many(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    encoder = packing.WordTokenizer(packing.word_tokenizer_path())
+    texts = ["", " ".join(WORDS), None, *(" ".join(WORDS[k:k + 9]) for k in range(0, 390, 7))]
+    found = [ids[a:b] & ~packing.LAST for _, ids, bounds in encoder.encode(pa.array(texts))
+             for a, b in zip(bounds, bounds[1:])]
+    assert [f.tolist() for f in found] == [
+        [*TOKENIZER().encode(t or "", add_special_tokens=False).ids, packing.END] for t in texts]
 
 
 def test_packing_round_trip(docs, rows, empty):
     path = packing.word_tokenizer_path()
     got = packing.pack_documents(docs.coalesce(1), path, window=256, with_ids=True).collect()
-    encoder = packing.worker_tokenizer(path)
-    expected = Counter((r[0], tuple(encoder.encode(r[1] or "").tolist())) for r in rows)
+    expected = Counter((r[0], tuple(token_ids(r[1] or ""))) for r in rows)
     sequences, whole = defaultdict(list), Counter()
     for p in got:
         assert zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32
@@ -281,6 +297,16 @@ def test_packing_scores_words_that_many_documents_have(spark):
     assert np.mean([t == s[0] for s in found for t in s[1:]]) > 0.7
 
 
+def test_packing_keeps_copies_apart(spark):
+    rows = [(k, " ".join(WORDS[(k % 100) * 3 + i] for i in range(40))) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = defaultdict(list)
+    for p in packing.pack_documents(docs, packing.word_tokenizer_path(), window=1024).collect():
+        found[p.sequence_id].append(p.doc_id % 100)
+    twice = [s for s in found.values() if len(set(s)) < len(s)]
+    assert len(found) > 20 and len(twice) <= 2  # the last ones have nothing else left
+
+
 def test_packing_takes_all_neighbours_of_a_window_by_one_seed():
     class Index:
         """Documents are the nearer to any seed the higher their number."""
