@@ -2,7 +2,8 @@
 
 Two documents link when the Jaccard similarity of their shingle sets is 0.8 or
 more. All links count: candidates come from signatures that every linked pair
-must share, and each candidate is checked on the whole sets.
+must share. A short sketch of each set bounds how much a candidate's sets differ and
+rules most others out; the rest are checked on the whole sets.
 
 Signatures. All sets are put in one common order, frequent shingles last. Of
 two linked sets, the first ones in this order must share some shingles (see
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,20 +117,52 @@ def _light_size(bands: list, least_level: float) -> int:
     return light
 
 
+def _sketch(s: np.ndarray) -> np.ndarray:
+    """Parities of how many shingles fall into each of ``len(s)`` to ``2 len(s)`` places.
+
+    Of two sets, at most as many parities differ as there are shingles in only one.
+    """
+    places = max(64, 1 << max(len(s) - 1, 0).bit_length())
+    odd = np.bincount((s & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` without those whose sketches differ too much."""
+    for side in ("a", "b"):
+        pairs = pairs.join(signed.select(F.col("id").alias(side), F.col("n").alias(f"{side}_n"),
+                                         F.col("sketch").alias(f"{side}_sketch")), side)
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def folded(x: str, y: str) -> Column:
+        """The sketch ``x`` over as many places as ``y``, which has half of them at least."""
+        size = F.size(y)
+        return F.when(F.size(x) > size, F.zip_with(F.slice(x, F.lit(1), size), F.slice(x, size + 1, size), xor)
+                      ).otherwise(F.col(x))
+
+    total = F.col("a_n") + F.col("b_n")
+    differ = F.aggregate(F.zip_with(folded("a_sketch", "b_sketch"), folded("b_sketch", "a_sketch"), xor),
+                         F.lit(0), lambda n, word: n + F.bit_count(word))
+    # Sets of 0.8 and more have a ninth of their sizes' sum in only one of them, at most.
+    near = (F.greatest("a_n", "b_n") * 4 <= F.least("a_n", "b_n") * 5) & (differ * 9 <= total)
+    return pairs.filter(near).select("a", "b").distinct()
+
+
 def _signatures(docs: DataFrame, id_col: str, text_col: str, frequent: tuple[np.ndarray, np.ndarray],
                 light: int) -> DataFrame:
-    """Per document: set size, digest of the set, and the keys of its lists."""
+    """Per document: set size, digest and sketch of the set, and the keys of its lists."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, rank = known.value
         for batch in batches:
             for start, data, bounds in pieces(batch.column(1)):
-                size, digest, single, pairs = [], [], [], []
+                size, digest, sketch, single, pairs = [], [], [], [], []
                 for s in word_sets(data, bounds, WORDS):
                     n = len(s)
                     size.append(n)
                     digest.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
+                    sketch.append(_sketch(s))
                     at = np.searchsorted(often, s)
                     at[at == len(often)] = 0
                     last = often[at] == s if len(often) else np.zeros(n, bool)
@@ -145,14 +178,15 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, frequent: tuple[np.
                         pairs.append([])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(size)), pa.array(size, pa.int32()),
-                     pa.array(digest, pa.binary()), pa.array(single, pa.list_(pa.int64())),
-                     pa.array(pairs, pa.list_(pa.int64()))],
-                    names=["id", "n", "digest", "single", "pairs"])
+                     pa.array(digest, pa.binary()),
+                     *[pa.array(x, pa.list_(pa.int64())) for x in (sketch, single, pairs)]],
+                    names=["id", "n", "digest", "sketch", "single", "pairs"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(scan, T.StructType([
         rows.schema["id"], T.StructField("n", T.IntegerType()),
         T.StructField("digest", T.BinaryType()),
+        T.StructField("sketch", T.ArrayType(T.LongType())),
         T.StructField("single", T.ArrayType(T.LongType())),
         T.StructField("pairs", T.ArrayType(T.LongType()))]))
 
@@ -227,8 +261,10 @@ def _similar_documents(docs: DataFrame, id_col: str, text_col: str, scratch: Scr
                .agg(F.min("id").alias("first"), F.max("id").alias("last")))
     repeated = scratch.store(classes.filter(F.col("first") != F.col("last")), "repeated")
     copies = (signed.select("id", "digest").join(repeated, "digest")
-              .filter(F.col("id") != F.col("first")).select("id", "first"))
-    one_each = without_ids_in(signed.filter("id is not null"), copies.select("id"), "id")
+              .filter(F.col("id") != F.col("first")))
+    # An id may have a second text that is no copy.
+    one_each = without_ids_in(signed.filter("id is not null").withColumn("copy", F.struct("id", "digest")),
+                              copies.select(F.struct("id", "digest").alias("copy")), "copy")
     # ``place`` counts the shingles before the first that a list is for.
     later = F.floor((F.sqrt(F.col("at") * 8 + 1) + 1) / 2).cast("int")
     lists = (one_each.select("id", "n", (F.col("n") <= light).alias("light"),
@@ -254,7 +290,7 @@ def _similar_documents(docs: DataFrame, id_col: str, text_col: str, scratch: Scr
                .filter(F.col("lists") > F.col("n") * 0.045)
                .groupBy("id").agg(F.max(F.struct("lists", "pivot"))["pivot"].alias("b"))
                .withColumnRenamed("id", "a"))
-    stars = _linked(scratch.store(nearest, "pairs"), docs, id_col, text_col)
+    stars = _linked(scratch.store(_may_link(nearest, signed), "pairs"), docs, id_col, text_col)
     members = lists.select("id").distinct()
     parts = scratch.store(_components(members, stars), "parts")
 
@@ -279,7 +315,7 @@ def _similar_documents(docs: DataFrame, id_col: str, text_col: str, scratch: Scr
         & ~(F.coalesce(F.col("u_light") & F.col("v_light"), F.lit(False)))))
     candidates = across.select(F.least("u_id", "v_id").alias("a"),
                                F.greatest("u_id", "v_id").alias("b")).distinct()
-    more = _linked(scratch.store(candidates, "pairs"), docs, id_col, text_col)
+    more = _linked(scratch.store(_may_link(candidates, signed), "pairs"), docs, id_col, text_col)
     links = stars.union(more).union(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     everyone = signed.select("id").filter("id is not null")
     whole = _components(everyone, links)

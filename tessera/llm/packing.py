@@ -40,12 +40,46 @@ REMEMBERED = 1 << 20
 LAST = np.uint32(1 << 31)
 
 
+# Kinds of bytes: basic letters and the two bytes of U+00C0 to U+00FF, digits, other
+# printable signs, and those that may have to be read with what is around them.
+_LETTER, _DIGIT, _SIGN, _ODD = 0, 1, 2, 3
+_KIND = np.full(256, _ODD, np.int8)
+_KIND[32:127], _KIND[48:58], _KIND[39] = _SIGN, _DIGIT, _ODD
+_KIND[[*range(65, 91), *range(97, 123), *range(128, 192), 0xC3]] = _LETTER
+
+
+def cut_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of what is tokenized by itself, and whether it is a single word.
+
+    White space parts words, and so does a change from letters to digits or
+    signs. Where odd characters occur, all between white space stays together.
+    """
+    starts, ends = word_bounds(data, bounds)
+    if not len(starts):
+        return starts, ends, np.zeros(0, bool)
+    kind = _KIND[data]
+    sign = np.flatnonzero(data == 0xC3)  # the multiplication and division signs are no letters
+    kind[sign[np.isin(data[np.minimum(sign + 1, len(data) - 1)], (0x97, 0xB7))]] = _ODD
+    odd = np.maximum.reduceat(kind, starts) == _ODD
+    new = np.zeros(len(data) + 1, bool)
+    new[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[ends[~odd]] -= 1
+    inside[starts[~odd]] += 1
+    new &= np.cumsum(inside, dtype=np.int8).astype(bool)
+    new[starts] = True
+    first = np.flatnonzero(new)
+    chunk = np.searchsorted(starts, first, "right") - 1
+    last = np.append(first[1:], len(data))
+    return first, np.minimum(last, ends[chunk]), ~odd[chunk]
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer that treats each word by itself.
 
-    The tokenizer lowers case and never joins what white space parts. So the
-    ids of each piece between white space are remembered under a hash of it,
-    and most texts are put together from remembered ids.
+    The tokenizer lowers case and never joins what ``cut_words`` parts. So the
+    ids of each word are remembered under a hash of it, and most texts are put
+    together from remembered ids.
     """
 
     def __init__(self, path: str):
@@ -80,14 +114,20 @@ class WordTokenizer:
             moving = moving[(self.hash[at] != h[moving]) & (self.place[at] > 0)]
         return slot
 
-    def _learn(self, h: np.ndarray, new: list[str]) -> None:
-        ids = self._tokenize(new)
-        total = np.concatenate(ids)
+    def _learn(self, h: np.ndarray, new: list[str], single: np.ndarray) -> None:
+        order = np.argsort(~single, kind="stable")  # single words first
+        h, new, n = h[order], [new[i] for i in order], int(single.sum())
+        total, = self._tokenize([" ".join(new[:n])])
+        size = np.diff(np.flatnonzero(total & LAST), prepend=-1)
+        if len(size) != n:
+            raise ValueError("the tokenizer does not treat words by themselves")
+        others = self._tokenize(new[n:])
+        total = np.concatenate([total, *others])
         if self.used + len(total) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(total), np.uint32)])
         self.ids[self.used:self.used + len(total)] = total
         places = self.known + np.arange(len(new))
-        self.start[places + 1] = self.used + np.cumsum([len(i) for i in ids])
+        self.start[places + 1] = self.used + np.cumsum([*size, *map(len, others)])
         self.used, self.known = self.used + len(total), self.known + len(new)
         waiting = np.arange(len(new))
         while len(waiting):  # words that want the same slot take it in turn
@@ -97,7 +137,8 @@ class WordTokenizer:
             self.hash[at], self.place[at] = h[waiting[first]], places[waiting[first]]
             waiting = np.delete(waiting, first)
 
-    def _places(self, h: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _places(self, h: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                single: np.ndarray) -> np.ndarray:
         """Where the ids of each word begin in ``start``; new words are learnt."""
         place = self.place[self._slots(h)]
         while True:
@@ -106,20 +147,22 @@ class WordTokenizer:
                 return place
             first = np.flatnonzero(place == 0)[first]
             if self.known + len(new) <= REMEMBERED:
-                self._learn(new, [data[a:b].tobytes().decode() for a, b in zip(starts[first], ends[first])])
+                found = [data[a:b].tobytes().decode() for a, b in zip(starts[first], ends[first])]
+                self._learn(new, found, single[first])
                 return self.place[self._slots(h)]
             self.clear()
             place = self.place[self._slots(h)]
 
     def encode_all(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Marked ids of consecutive texts, each with ``END`` behind it, and where each text begins."""
-        starts, ends = word_bounds(data, bounds)
+        starts, ends, single = cut_words(data, bounds)
         stop = np.searchsorted(starts, bounds[1:])
-        h, starts, ends = (np.insert(x, stop, 0) for x in (word_hashes(data, starts, ends), starts, ends))
+        h, starts, ends, single = (np.insert(x, stop, 0) for x in (
+            word_hashes(data, starts, ends), starts, ends, single))
         ids, sizes = [], []
         for k in range(0, len(h), REMEMBERED // 2):
             part = slice(k, k + REMEMBERED // 2)
-            at = self._places(h[part], data, starts[part], ends[part])
+            at = self._places(h[part], data, starts[part], ends[part], single[part])
             size = self.start[at + 1] - self.start[at]
             upto = np.cumsum(size)
             ids.append(self.ids[np.arange(upto[-1]) + np.repeat(self.start[at] - (upto - size), size)])
@@ -141,7 +184,10 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def worker_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this worker process, with the words it has learnt."""
+    """The tokenizer of this worker process, with the words it has learnt.
+
+    Steps that only read stored ids clear this cache, since workers live on.
+    """
     return WordTokenizer(path)
 
 
@@ -370,6 +416,7 @@ def grow_tree(vectors: np.ndarray, size: np.ndarray, shards: float) -> Tree:
 def _survey(stored: DataFrame) -> Corpus:
     """Numbers of documents and tokens, and the document frequencies of frequent words."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_tokenizer.cache_clear()
         for batch in batches:
             if len(batch):
                 ids = _ids(batch.column(0))
@@ -454,6 +501,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     placing = spark.sparkContext.broadcast(tree)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_tokenizer.cache_clear()
         for batch in batches:
             if len(batch):
                 shard = np.zeros(len(batch), np.int64)
@@ -466,6 +514,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
              ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 
     def pack(shard: pa.Table) -> pa.Table:
+        worker_tokenizer.cache_clear()
         shard = shard.sort_by("number").combine_chunks()
         stored_ids = shard.column("tokens").combine_chunks()
         tokens = _ids(stored_ids)

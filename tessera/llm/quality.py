@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.llm.common import free_name, read
 from tessera.llm.text import mix, pieces, words
@@ -159,7 +158,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, first in _batch_features(batch, len(metadata)):
+            for rows, first in _batch_features(batch.column("text"), batch.columns[1:-1]):
                 ends = pa.array(rows.start, pa.int32())
                 yield pa.RecordBatch.from_arrays([
                     pa.ListArray.from_arrays(ends, pa.array(rows.place, pa.int32())),
@@ -178,9 +177,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     return fit(_take(rows, order), table["label"].to_numpy()[order])
 
 
-def _batch_features(batch: pa.RecordBatch, columns: int) -> Iterator[tuple[Rows, int]]:
-    extra = [batch.column(f"m{i}").to_numpy(zero_copy_only=False) for i in range(columns)]
-    for first, data, bounds in pieces(batch.column("text")):
+def _batch_features(texts: pa.Array, extra: Sequence[pa.Array]) -> Iterator[tuple[Rows, int]]:
+    extra = [x.to_numpy(zero_copy_only=False) for x in extra]
+    for first, data, bounds in pieces(texts):
         yield features(data, bounds, [x[first:first + len(bounds) - 1] for x in extra]), first
 
 
@@ -193,20 +192,14 @@ def score_quality(docs: DataFrame, model: Model, text_col: str = "text",
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() == score_col.lower()])
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    # Other columns ride along in a struct, whatever their names.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"),
-                       *[F.col(m).cast("double").alias(f"m{i}") for i, m in enumerate(metadata)])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = [margins(sent.value, rows)[0] for rows, _ in _batch_features(batch, len(metadata))]
-            values = 1 / (1 + np.exp(-np.clip(np.concatenate(out or [np.zeros(0)]), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(values)], ["row", "score"])
-
-    scored = rows.mapInArrow(score, T.StructType([
-        rows.schema["row"], T.StructField("score", T.DoubleType())]))
-    return scored.select(*[F.col("row")[c].alias(c) for c in docs.columns],
-                         F.col("score").alias(score_col))
+    def score(text: pa.Array, *extra: pa.Array) -> pa.Array:
+        out = [margins(sent.value, rows)[0] for rows, _ in _batch_features(text, extra)]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(out or [np.zeros(0)]), -30, 30))))
+
+    # Only these columns go to Python. As a deterministic function, it would run again for each filter.
+    scores = F.arrow_udf(score, "double").asNondeterministic()
+    return docs.withColumn(score_col, scores(text_col, *[F.col(m).cast("double") for m in metadata]))
 
 
 def held_out(id_col: str = "doc_id", parts: int = 5):

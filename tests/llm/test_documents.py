@@ -112,6 +112,27 @@ def test_one_of_each_component_stays(docs, rows, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_an_id_with_two_texts_links_by_both(spark):
+    one, two = sentence(1, 90), sentence(2, 700)
+    rows = [(1, one), (2, one), (2, two), (3, f"{two} more"), (4, sentence(3, 90)), (5, one), (5, one)]
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [
+        (1, 86, 1), (2, 86, 1), (2, 200, 1), (3, 201, 1), (4, 86, 4), (5, 86, 1), (5, 86, 1)]
+
+
+@pytest.mark.parametrize("sizes", [(300, 330), (100, 128), (129, 120), (64, 70), (5, 4)])
+def test_sketches_never_differ_more_than_sets(sizes):
+    """Also when one is folded to the size of the other."""
+    rng = np.random.default_rng(7)
+    for _ in range(20):
+        a = np.unique(rng.integers(0, 1 << 63, sizes[0], dtype=np.uint64))
+        b = np.unique(np.concatenate([a[:sizes[1] - 5], rng.integers(0, 1 << 63, 5, dtype=np.uint64)]))
+        x, y = jaccard_join._sketch(a), jaccard_join._sketch(b)
+        fold = lambda s: s if len(s) == min(len(x), len(y)) else s[:len(s) // 2] ^ s[len(s) // 2:]
+        differ = sum(int(w).bit_count() for w in (fold(x) ^ fold(y)).view(np.uint64))
+        assert differ <= len(np.setxor1d(a, b))
+
+
 def test_mix_meets_targets(spark, docs, empty, sf001):
     found = mixing.mix_sources(spark.read.parquet(f"{sf001}/documents.parquet")).toPandas()
     for _, group in found.groupby("target"):
