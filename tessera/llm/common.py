@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import new_run_dir
 
+#: Texts handed to Python at a time where nothing is gained from more; bounds memory.
+FEW_TEXTS = 1000
 #: Bits of the filter in ``with_ids_in``: so many rows of 64 bits each.
 FILTER_WORDS = 1 << 17
 
@@ -16,25 +18,33 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df``, remove the shuffle files of the write, and read the rows back."""
-    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(cleanup)
-    conf.set(cleanup, "true")
+def _write(df: DataFrame, path: str, batch_rows: int | None = None) -> DataFrame:
+    """Write ``df``, remove the shuffle files of the write, and read the rows back.
+
+    Python functions get ``batch_rows`` rows at a time, or as many as the session says.
+    """
+    conf = df.sparkSession.conf
+    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    if batch_rows:
+        wanted["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(batch_rows)
+    before = {name: conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            conf.set(name, value)
         df.write.parquet(path)
     finally:
-        conf.set(cleanup, before)
+        for name, value in before.items():
+            conf.set(name, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def store(df: DataFrame, job: str) -> DataFrame:
+def store(df: DataFrame, job: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     Later steps read the stored rows, so a lost executor never causes the
     steps before to run again.
     """
-    return _write(df, f"{new_run_dir(df.sparkSession, job)}/rows")
+    return _write(df, f"{new_run_dir(df.sparkSession, job)}/rows", batch_rows)
 
 
 class Scratch:
@@ -59,11 +69,11 @@ class Scratch:
         files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         files.delete(folder, True)
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
         """Write ``df`` and read it back; it takes the place of the last table so named."""
         self.written += 1
         path = f"{self.folder}/{name}-{self.written}"
-        stored = _write(df, path)
+        stored = _write(df, path, batch_rows)
         if name in self.paths:
             self._remove(self.paths[name])
         self.paths[name] = path

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import Scratch, read, store, with_ids_in, without_ids_in
+from tessera.llm.common import FEW_TEXTS, Scratch, read, store, with_ids_in, without_ids_in
 from tessera.llm.text import mix, pieces, word_sets
 from tessera.operators import connected_components
 
@@ -208,7 +208,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
     sets = texts.mapInArrow(scan, T.StructType([
         texts.schema["id"], T.StructField("set", T.ArrayType(T.LongType()))]))
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        sets = scratch.store(sets, "sets")
+        sets = scratch.store(sets, "sets", FEW_TEXTS)
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b"))
         common = F.size(F.array_intersect("x", "y"))
@@ -256,7 +256,7 @@ def _similar_documents(docs: DataFrame, id_col: str, text_col: str, scratch: Scr
     light = _light_size(bands, least)
 
     signed = scratch.store(_signatures(docs, id_col, text_col, (keys[order], rank[order]), light),
-                           "signed")
+                           "signed", FEW_TEXTS)
     classes = (signed.filter("n > 0 and id is not null").groupBy("digest", "n")
                .agg(F.min("id").alias("first"), F.max("id").alias("last")))
     repeated = scratch.store(classes.filter(F.col("first") != F.col("last")), "repeated")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import read, store
+from tessera.llm.common import FEW_TEXTS, read, store
 from tessera.llm.text import mix, pieces, word_bounds, word_hashes
 
 #: Tokens in a sequence.
@@ -93,10 +93,10 @@ class WordTokenizer:
 
     def clear(self) -> None:
         """Forget all words but the end of a document, which has hash 0."""
-        self.hash = np.zeros(4 * REMEMBERED, np.uint64)
-        self.place = np.zeros(4 * REMEMBERED, np.int32)  # 0 where no word is
+        self.hash = np.zeros(2 * REMEMBERED, np.uint64)
+        self.place = np.zeros(2 * REMEMBERED, np.int32)  # 0 where no word is
         self.ids, self.used = np.array([END | LAST], np.uint32), 1
-        self.start = np.zeros(REMEMBERED + 2, np.int64)
+        self.start = np.zeros(REMEMBERED + 2, np.int32)
         self.start[2], self.known, self.place[0] = 1, 2, 1
 
     def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
@@ -209,6 +209,16 @@ def list_words(tokens: list[np.ndarray]) -> Postings:
 
     A word is known by a hash of its ids, the same in every process.
     """
+    parts = [_count_words(tokens[i:i + LISTED], i) for i in range(0, len(tokens), LISTED)]
+    key, count = (np.concatenate(x) for x in zip(*parts))
+    if len(parts) > 1:
+        order = np.argsort(key)
+        key, count = key[order], count[order]
+    return Postings(key >> DOCUMENT_BITS, key & ((1 << DOCUMENT_BITS) - 1), count)
+
+
+def _count_words(tokens: list[np.ndarray], first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of word and document, which are numbered from ``first``, and their counts."""
     ids, bounds = np.concatenate(tokens), np.cumsum([len(t) for t in tokens])
     ends = np.flatnonzero(ids & LAST) + 1
     ids = ids & ~LAST
@@ -216,10 +226,9 @@ def list_words(tokens: list[np.ndarray]) -> Postings:
     place = np.arange(ends[-1]) - np.repeat(starts, ends - starts)
     hashes = _token_hashes(int(ids.max()).bit_length())
     h = mix(np.add.reduceat(hashes[ids] * (2 * place + 1).astype(np.uint64), starts))
-    doc = np.searchsorted(bounds, starts, "right")
+    doc = np.searchsorted(bounds, starts, "right") + first
     key = (h >> np.uint64(DOCUMENT_BITS + 1) << np.uint64(DOCUMENT_BITS)).view(np.int64) + doc
-    key, count = np.unique(key, return_counts=True)
-    return Postings(key >> DOCUMENT_BITS, key & ((1 << DOCUMENT_BITS) - 1), count)
+    return np.unique(key, return_counts=True)
 
 
 class Corpus(NamedTuple):
@@ -477,7 +486,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                     names=["id", "number", "size", "tokens"])
 
     stored = store(rows.mapInArrow(encode, T.StructType([rows.schema["id"]]).add("number", "long")
-                                   .add("size", "long").add("tokens", "binary")), "packing")
+                                   .add("size", "long").add("tokens", "binary")), "packing", FEW_TEXTS)
     corpus = _survey(stored)
     spark = docs.sparkSession
     shards = corpus.tokens / shard_tokens
