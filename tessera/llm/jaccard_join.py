@@ -236,7 +236,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _similar_documents(docs: DataFrame, id_col: str, text_col: str, scratch: Scratch) -> DataFrame:
     texts = docs.select(F.col(text_col).alias("text"))
-    counts = scratch.store(_count_shared(texts), "counts")
+    counts = scratch.store(_count_shared(texts), "counts", 3 * FEW_TEXTS)
     shared = counts.filter("kind = 0").groupBy("key").agg(F.sum("n").alias("n"))
     levels = (shared.groupBy(F.floor(F.log2("n") * 4).alias("level")).count()
               .orderBy(F.desc("level")).collect())
