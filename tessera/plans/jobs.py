@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import compact_date
 from tessera.plans import (
-    case_reports, features, models, panel, panel_reports, quality, staged, static_reports,
+    case_reports, epidemics, features, models, panel, panel_reports, quality, staged, static_reports,
     weather_reports)
 from tessera.plans.config import DEFAULT
 from tessera.session import new_run_dir
@@ -605,3 +605,13 @@ def cases_stream_panel(spark: SparkSession, source_dir: str) -> DataFrame:
                                 "covid19_basic_differences")
     return enrich.cases_stream_panel(cases, src.covid19_tests, stages, f"{run}/out",
                                      f"{run}/checkpoint")
+
+
+def epidemic_waves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country's epidemic curve split into phases of steady growth or decline."""
+    return epidemics.epidemic_waves(corrected_daily_cases(spark, source_dir))
+
+
+def case_fixed_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effects of tests and weather on daily counts, without country and date effects."""
+    return epidemics.case_fixed_effects(build_panel(SourceSet(spark, source_dir), sort=False))
