@@ -512,12 +512,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker_tokenizer.cache_clear()
         for batch in batches:
-            if len(batch):
-                shard = np.zeros(len(batch), np.int64)
+            for start in range(0, len(batch), FEW_TEXTS):
+                part = batch.slice(start, FEW_TEXTS)
+                shard = np.zeros(len(part), np.int64)
                 if len(placing.value.plane) > 1:
-                    found = known.value.vectors(_ids(batch.column(3)))
-                    shard = placing.value.place(found, batch.column(1).to_numpy())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], names=[*batch.schema.names, "shard"])
+                    found = known.value.vectors(_ids(part.column(3)))
+                    shard = placing.value.place(found, part.column(1).to_numpy())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shard)], names=[*part.schema.names, "shard"])
 
     kinds = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
              ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
