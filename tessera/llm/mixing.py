@@ -48,60 +48,70 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
 
 
 def _rate(relative: Column) -> Column:
-    return F.least(F.exp(F.col("a") + F.col("b") * relative), F.lit(float(MOST_COPIES)))
+    tilted = F.least(F.exp(F.col("tilt") * relative), F.lit(float(MOST_COPIES)))
+    return F.when(relative > 0, tilted).otherwise(1.0)  # 0 times an infinite tilt is no number
 
 
-def balance(sizes: DataFrame, targets: DataFrame, length_factor: float = 1.0,
-            tolerance: float = 1e-7, most_steps: int = 60) -> DataFrame:
-    """Per source, the tilt ``a`` and ``b`` of its documents' rates.
+def balance(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-7,
+            most_steps: int = 100) -> DataFrame:
+    """Per source, its ``mean`` size and the ``tilt`` of its documents' rates.
 
     A document of ``r`` times its source's mean size is taken at the rate
-    ``exp(a + b * r)``. Of all rates that meet a source's target in words and
-    its mean document length times ``length_factor``, these stay closest to
-    one in entropy. They minimise a convex dual function; each Newton step is
-    one aggregation over all sources at once. Raises an error when the steps
-    do not converge.
+    ``exp(tilt * r)``, or ``MOST_COPIES`` where that is less. Of all rates up to
+    there that meet the source's target in words, these stay closest to one in
+    entropy. The tilt minimises a convex dual function; each Newton step is one
+    aggregation over all sources at once. A step that would leave the bounds
+    known so far halves them instead. A source whose target is ``MOST_COPIES``
+    times its size has an infinite tilt, one without words has none. Raises an
+    error when the steps do not converge.
     """
-    wanted = F.col("target") * F.col("documents") / F.greatest("source_size", F.lit(1))
+    mean = F.col("source_size") / F.col("documents")
+    wanted = F.when(F.col("source_size") > 0, F.col("target") / mean).otherwise(0.0)
+    full = F.col("target") >= F.col("source_size") * (MOST_COPIES * (1 - 1e-9))
     state = store(targets.select(
-        "source", (F.col("source_size") / F.col("documents")).alias("mean"),
-        (wanted / F.lit(length_factor)).alias("want0"), wanted.alias("want1"),
-        F.lit(0.0).alias("a"), F.lit(0.0).alias("b")), "mixing")
+        "source", mean.alias("mean"), wanted.alias("wanted"),
+        F.when((F.col("source_size") > 0) & full, float("inf")).otherwise(0.0).alias("tilt"),
+        F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high")), "mixing")
     lengths = store(sizes.groupBy("source", "size").count(), "mixing")
     relative = F.col("size") / F.greatest("mean", F.lit(1e-9))
+    rate = _rate(relative)
+    words = F.col("count") * relative * rate
     for _ in range(most_steps):
         keys = state.withColumnRenamed("source", "_source")
-        tilt = F.exp(F.col("a") + F.col("b") * relative) * F.col("count")
         sums = (lengths.join(keys, lengths["source"].eqNullSafe(keys["_source"]))
                 .groupBy("source", *[c for c in state.columns if c != "source"])
-                .agg(F.sum(tilt).alias("m0"), F.sum(tilt * relative).alias("m1"),
-                     F.sum(tilt * relative * relative).alias("m2")))
-        g0, g1 = F.col("want0") - F.col("m0"), F.col("want1") - F.col("m1")
-        det = F.col("m0") * F.col("m2") - F.col("m1") * F.col("m1")
-        spread = det > 1e-9 * F.col("m0") * F.col("m2")  # else all sizes are the same
-        step_a = F.when(spread, (F.col("m2") * g0 - F.col("m1") * g1) / det).otherwise(
-            F.when(F.col("want0") > 0, g0 / F.col("m0")).otherwise(0.0))
-        step_b = F.when(spread, (F.col("m0") * g1 - F.col("m1") * g0) / det).otherwise(0.0)
-        off = F.when(F.col("want0") > 0, F.abs(g0) / F.col("want0")
-                     + F.when(spread, F.abs(g1) / F.col("want1")).otherwise(0.0)).otherwise(0.0)
-        state = store(sums.select("source", "mean", "want0", "want1",
-                                  (F.col("a") + step_a).alias("a"),
-                                  (F.col("b") + step_b).alias("b"), off.alias("off")), "mixing")
+                .agg(F.sum(words).alias("taken"),
+                     F.sum(F.when(rate < MOST_COPIES, words * relative).otherwise(0.0)).alias("slope")))
+        over = F.col("taken") - F.col("wanted")
+        off = F.when(F.col("wanted") > 0, F.abs(over) / F.col("wanted")).otherwise(0.0)
+        bounds = sums.select("source", "mean", "wanted", "tilt", off.alias("off"),
+                             F.when(over < 0, F.col("tilt")).otherwise(F.col("low")).alias("low"),
+                             F.when(over > 0, F.col("tilt")).otherwise(F.col("high")).alias("high"),
+                             F.try_divide(over, "slope").alias("step"))
+        least = F.coalesce("low", 2 * F.col("high") - 1)
+        most = F.coalesce("high", 2 * F.col("low") + 1)
+        newton = F.col("tilt") - F.col("step")
+        moved = F.when((newton > least) & (newton < most), newton).otherwise((least + most) / 2)
+        state = store(bounds.select(
+            "source", "mean", "wanted", F.when(F.col("off") < tolerance, F.col("tilt")).otherwise(moved)
+            .alias("tilt"), "low", "high", "off"), "mixing")
         if (state.agg(F.max("off")).first()[0] or 0.0) < tolerance:
             # Sums of fractions depend on their order in the last digits.
-            return state.select("source", "mean", F.round("a", 6).alias("a"), F.round("b", 6).alias("b"))
+            return state.select("source", "mean", F.when(F.col("tilt") == float("inf"), F.col("tilt"))
+                                .otherwise(F.round("tilt", 6)).alias("tilt"))
         state = state.drop("off")
     raise RuntimeError(f"entropy balancing has not converged in {most_steps} steps")
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", length_factor: float = 1.0) -> DataFrame:
+                source_col: str = "source") -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per document: ``id_col``, ``size`` in words, its
     ``source_size`` and ``target``, ``copies`` (0 to ``MOST_COPIES``) and
     ``taken`` words. A null text has no words, a null source is a source of
-    its own, documents without words are taken once.
+    its own, documents without words are taken once. Where a source must grow,
+    its longer documents are repeated first; where it must shrink, they go first.
 
     Rates become copies within strata of one source and nearly one size, from
     long documents to short ones; what rounding leaves over in one stratum
@@ -114,10 +124,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = store(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                              size.cast("long").alias("size")), "mixing")
     targets = store(source_targets(rows), "mixing")
-    tilt = balance(rows, targets, length_factor)
+    tilt = balance(rows, targets)
     per_source = (targets.join(tilt, targets["source"].eqNullSafe(tilt["source"]))
                   .select(targets["source"].alias("_source"), "documents", "source_size",
-                          "target", "mean", "a", "b"))
+                          "target", "mean", "tilt"))
     rated = (rows.join(per_source, rows["source"].eqNullSafe(per_source["_source"])).select(
         "id", "source", "size", "source_size", "target",
         _rate(F.col("size") / F.greatest("mean", F.lit(1e-9))).alias("rate"),
