@@ -67,7 +67,9 @@ class SortedProjections:
             verified[close] = True
             rows = np.concatenate([rows, close])
             far = np.concatenate([far, self._distances(close, query)])
-            best = np.lexsort((self.ids[rows], far))[:k]
+            order = np.lexsort((self.ids[rows], far))
+            _, first = np.unique(self.ids[rows[order]], return_index=True)
+            best = order[np.sort(first)[:k]]  # each id once, by its nearest vector
             rows, far = rows[best], far[best]
             if len(rows) == k and far[-1] <= radius:
                 break
@@ -93,6 +95,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     vectors and those with null or non-finite components take no part; vectors
     of another length than the query's are no neighbours of it; a vector is
     never its own neighbour. Fewer rows come back where fewer vectors exist.
+    Rows that share an id are one item, as near as the nearest of their
+    vectors, and listed once.
 
     Vectors and queries are dealt into blocks by a hash of their ids. Each
     pair of blocks is one task, which returns ``k`` rows per query, so neither
@@ -127,6 +131,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
         compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

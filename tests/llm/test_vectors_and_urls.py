@@ -35,6 +35,30 @@ def test_fewer_vectors_than_asked_for(spark):
     assert [tuple(r) for r in got] == [(0, 1, 2, 1.0), (0, 2, 1, 2.0)]
 
 
+def test_repeated_ids_are_listed_once(spark):
+    """Ids 0 to 39 have two vectors each, 40 to 59 the same one twice."""
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.standard_normal(4).tolist()) for i in [*range(100), *range(40)]]
+    rows += rows[40:60]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = [0, 20, 40, 80]
+    got = {}
+    for r in nearest.nearest_neighbours(vectors, vectors.filter(f"vec_id in {tuple(asked)}")).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    hits = 0
+    for q in asked:
+        far = {}
+        for own in [np.array(v) for i, v in rows if i == q]:
+            for i, v in rows:
+                if i != q:
+                    far[i] = min(far.get(i, np.inf), np.sqrt(((own - v) ** 2).sum()))
+        found = sorted(got[q])
+        assert [r for r, _, _ in found] == list(range(1, 11)) and len({v for _, v, _ in found}) == 10
+        assert [s for _, _, s in found] == sorted(s for _, _, s in found)
+        hits += len({v for _, v, _ in found} & set(sorted(far, key=lambda i: (far[i], i))[:10]))
+    assert hits >= 36
+
+
 def test_rules_and_trees(spark):
     urls = ["http://A.Example.NET/en/x?u=http://b.org/fr/", "https://example.net/de/", "http://x.org/fr/1",
             "http://notexample.com/de/1", "http://example.com/de/1#/x", "http://net", "no scheme", "", None,
