@@ -46,6 +46,12 @@ def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str) -> D
             .withColumn(name, F.col(name) + F.col(first) - 1).drop(part, first))
 
 
+def _record_key(id_col: str, text_col: str) -> Column:
+    """What places a row: its id, or the text of a row without one."""
+    text = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    return F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col)).otherwise(text)
+
+
 def assign_shards(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id",
                   text_col: str = "text", next_weight: float = 1.0) -> DataFrame:
     """One row per document: ``id_col``, its shard and its place there.
@@ -57,7 +63,7 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_
     all meet in one shard. Repeated ids share a shard.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col)).otherwise(F.xxhash64(text))
+    key = _record_key(id_col, text_col)
     rows = store(docs.select(
         F.col(id_col),
         (F.octet_length(text) + 1).cast("long").alias("size"),
@@ -68,12 +74,14 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_
 
 
 def write_shards(docs: DataFrame, path: str, weights: Sequence[float],
-                 id_col: str = "doc_id") -> None:
+                 id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write whole documents as Parquet, one folder ``shard=<n>`` per shard.
 
-    Each task writes its own file per shard, so no shard passes through one task.
+    Rows go to the shards that ``assign_shards`` gives them. Each task writes its
+    own file per shard, so no shard passes through one task. A column ``shard`` of
+    ``docs`` is replaced.
     """
-    docs.withColumn("shard", shard_of(F.xxhash64(id_col), weights)).write.partitionBy(
+    docs.withColumn("shard", shard_of(_record_key(id_col, text_col), weights)).write.partitionBy(
         "shard").parquet(path)
 
 

@@ -152,14 +152,42 @@ def test_targets_refill_by_weight(spark):
     assert got == pytest.approx({"a": 1100.0, "b": 200.0, "c": 200.0})
 
 
-def test_longer_documents_on_request(spark):
-    sizes = spark.createDataFrame([("a", 10 + i) for i in range(100)], "source string, size long")
-    targets = mixing.source_targets(sizes, total_share=0.5)
-    tilt = mixing.balance(sizes, targets, length_factor=1.1).first()
-    r = np.arange(10, 110) / 59.5
-    rate = np.exp(tilt.a + tilt.b * r)
-    assert (rate * r).sum() == pytest.approx(50, rel=1e-3)
-    assert (rate * r).sum() / rate.sum() == pytest.approx(1.1, rel=1e-3)
+def tilt_by_bisection(size, share):
+    """The tilt at which a source gives ``share`` of its words, and the documents' rates."""
+    r = size / size.mean()
+    rates = lambda tilt: np.minimum(np.exp(np.minimum(tilt * r, 1)), 2)
+    low, high = -1e4, 1e4
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if (r * rates(middle)).sum() < share * r.sum() else (low, middle)
+    return low, rates(low)
+
+
+@pytest.mark.parametrize("share", [0.3, 1.0, 1.7, 1.999])
+def test_tilt_matches_a_direct_search(spark, share):
+    size = np.array([0, 1, 2, 3, 3, 40, 41, 500, 9000] + [10 + i for i in range(100)])
+    sizes = spark.createDataFrame([("a", int(n)) for n in size], "source string, size long")
+    found = mixing.balance(sizes, mixing.source_targets(sizes, total_share=share)).first().tilt
+    assert found == pytest.approx(tilt_by_bisection(size, share)[0], rel=1e-4, abs=1e-5)
+
+
+def test_copies_follow_the_tilted_rates(spark):
+    docs = spark.createDataFrame([(i, "w " * (1 + i), "a") for i in range(400)],
+                                 "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs).toPandas().sort_values("doc_id")
+    assert found["taken"].sum() == pytest.approx(found["target"].iloc[0], rel=0.01)
+    _, rates = tilt_by_bisection(found["size"].to_numpy(), 1.5)
+    quarters = found["copies"].to_numpy().reshape(4, 100).mean(axis=1)
+    assert quarters == pytest.approx(rates.reshape(4, 100).mean(axis=1), abs=0.06)
+    assert (np.diff(quarters) > 0).all()
+
+
+def test_written_shards_hold_the_assigned_rows(spark, docs, tmp_path):
+    sharding.write_shards(docs, f"{tmp_path}/shards", [1.0, 2.0, 1.0])
+    written = spark.read.parquet(f"{tmp_path}/shards").selectExpr(
+        "doc_id", "crc32(coalesce(text, '')) as text_crc32", "shard")
+    assigned = sharding.assign_shards(docs, [1.0, 2.0, 1.0]).select("doc_id", "text_crc32", "shard")
+    assert Counter(map(tuple, written.collect())) == Counter(map(tuple, assigned.collect()))
 
 
 def test_shards_move_rows_only_to_the_new_one(docs, rows, empty):
