@@ -11,12 +11,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, read, store
+from tessera.llm.common import FEW_TEXTS, free_name, read, store
+from tessera.llm.quality import ACCEPT, Model, score_quality, train_quality
 
 #: Labelled URLs that the trees are fitted on, at most.
 TRAINING_ROWS = 20_000
-#: Parts of host names that mark a URL as unwanted, for labelling a first set.
-UNWANTED_HOST_PARTS = ("casino", "bets", "poker", "pills", "adult", "porn", "spam", "ads")
+#: Scripts, styles and tags of a page; what is left is its text.
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>"
 
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_labels", "longest_label",
             "digit_ratio", "hyphens", "parameters", "has_fragment", "secure", "entropy",
@@ -96,25 +97,39 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, url: Column, default: f
             .fillna({"suffix_rate": default, "suffix_count": 0.0}))
 
 
+def label_by_content(pages: DataFrame, quality: Model, url_col: str = "url",
+                     html_col: str = "html") -> DataFrame:
+    """``url`` of every page and ``unwanted``, 1 where the quality model rejects its text.
+
+    The model reads the whole text between the tags. Pages without HTML say
+    nothing about their URL and get a null.
+    """
+    texts = pages.select(F.col(url_col).alias("url"),
+                         F.regexp_replace(html_col, MARKUP, " ").alias("text"))
+    return score_quality(texts, quality).select(
+        "url", F.when(F.col("text").isNotNull(), (F.col("score") < ACCEPT).cast("int")).alias("unwanted"))
+
+
 def train_url_filter(labelled: DataFrame, url_col: str = "url", label_col: str = "unwanted",
                      training_rows: int = TRAINING_ROWS) -> UrlModel:
     """Fit trees on at most ``training_rows`` distinct labelled URLs.
 
     ``label_col`` is 1 for unwanted URLs and 0 for others; rows with a null in
-    either column are left out. The sample is the URLs with the least hashes.
-    Host suffixes are described by how many sample URLs bear them and how many
-    of these are unwanted. Without both labels there are no trees, and every
-    URL gets the one label there is.
+    either column are left out. A URL with both labels is unwanted. The sample
+    is the URLs with the least hashes. Host suffixes are described by how many
+    of all labelled rows bear them and how many of these are unwanted. Without
+    both labels there are no trees, and every URL gets the one label there is.
     """
-    sample = store(labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("double").alias("label"))
-                   .dropna().groupBy("url").agg(F.max("label").alias("label"))
-                   .orderBy(F.xxhash64("url"), "url").limit(training_rows), "url-filter")
-    rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    suffixes = store(sample.groupBy(_suffix(F.col("url")).alias("suffix")).agg(
+    labelled = store(labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("double")
+                                     .alias("label")).dropna(), "url-filter", FEW_TEXTS)
+    rate = labelled.agg(F.avg("label")).first()[0] or 0.0
+    suffixes = store(labelled.groupBy(_suffix(F.col("url")).alias("suffix")).agg(
         ((F.sum("label") + 10 * F.lit(rate)) / (F.count("label") + 10)).alias("suffix_rate"),
         F.log2(F.count("label") + 1).alias("suffix_count")), "url-filter")
     if not 0 < rate < 1:
         return UrlModel(None, suffixes, rate)
+    sample = (labelled.groupBy("url").agg(F.max("label").alias("label"))
+              .orderBy(F.xxhash64("url"), "url").limit(training_rows))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         _with_features(sample, suffixes, F.col("url"), rate)).select("features", "label")
     trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=3, checkpointInterval=-1)
@@ -149,9 +164,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, id_col: str = "page_id", url_c
 def page_verdicts(spark, folder: str) -> DataFrame:
     """Whether to allow or block each page, by its URL.
 
-    The pages carry no labels, so the trees learn from URLs labelled by words
-    in their host names, which they do not see as such.
+    The trees learn which URLs lead to poor text. A quality model fitted on the
+    labelled documents says so of the pages at hand.
     """
-    pages = read(spark, folder, "pages").select("page_id", "url")
-    unwanted = url_host(F.col("url")).rlike("|".join(UNWANTED_HOST_PARTS)).cast("int")
-    return judge_urls(pages, train_url_filter(pages.withColumn("unwanted", unwanted)))
+    pages = read(spark, folder, "pages")
+    quality = train_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return judge_urls(pages, train_url_filter(label_by_content(pages, quality)))

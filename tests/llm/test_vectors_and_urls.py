@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tessera.llm import nearest, url_filter
+from tessera.llm import nearest, quality, url_filter
 
 
 def test_neighbours_match_brute_force(spark):
@@ -79,3 +79,44 @@ def test_rules_and_trees(spark):
     assert {r.page_id: r.verdict for r in url_filter.judge_urls(new, model).collect()} == {1: "allow", 2: "block"}
     plain = url_filter.train_url_filter(labelled.filter("unwanted = 0"))
     assert {r.verdict for r in url_filter.judge_urls(new, plain).collect()} == {"allow"}
+
+
+def test_trees_learn_from_page_texts_and_hold_on_new_hosts(spark):
+    """Made-up pages: hosts with numbers in their names serve symbols instead of prose."""
+    rng = np.random.default_rng(3)
+    words = [f"{a}{b}" for a in ("ta", "re", "mo", "li", "su") for b in ("n", "ver", "ling", "st")]
+    prose = lambda: " ".join(rng.choice(words, 40)) + "."
+    junk = lambda: " ".join(f"{w}$$$ ###" for w in rng.choice(words, 40))
+    docs = spark.createDataFrame([(i, junk() if i % 2 else prose()) for i in range(300)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(1 - doc_id % 2 as int) as quality")
+    html = lambda text: f"<html><script>var a='###$$$';</script><p class='x'>{text}</p></html>"
+    pages, bad = [], {}
+    for i in range(400):
+        host = f"{rng.choice(words)}-{rng.choice(words)}{i if i % 4 == 0 else ''}.example.com"
+        url = f"https://{host}/{rng.choice(words)}/{rng.integers(1000)}"
+        bad[url] = int(i % 4 == 0)
+        pages.append((url, html(junk() if i % 4 == 0 else prose())))
+    known, new = pages[:300], pages[300:]
+    rows = spark.createDataFrame([*known, (None, html(junk())), ("http://none.example.com/", None)],
+                                 "url string, html string")
+    labelled = url_filter.label_by_content(rows, quality.train_quality(docs, labels))
+    got = {r.url: r.unwanted for r in labelled.collect()}
+    assert got.pop("http://none.example.com/") is None and got.pop(None) == 1
+    assert np.mean([got[u] == bad[u] for u, _ in known]) > 0.97
+    asked = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(new)], "page_id long, url string")
+    judged = url_filter.judge_urls(asked, url_filter.train_url_filter(labelled), rules=[]).collect()
+    assert np.mean([(r.verdict == "block") == bad[new[r.page_id][0]] for r in judged]) > 0.9
+
+
+def test_pages_with_odd_rows(spark, tmp_path):
+    """Null and empty pages, repeated rows, a clashing column, and tables without rows."""
+    pages = spark.createDataFrame(
+        [(1, "http://a.org/x", "<p>a</p>", "c"), (1, "http://a.org/x", "<p>a</p>", "c"), (None, None, None, None),
+         (2, "", "", ""), (3, "http://b.net/", "<script>" + "x" * 200_000, "c")],
+        "page_id long, url string, html string, score string")
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    for name, some in (("all", 5), ("none", 0)):
+        for table, rows in (("pages", pages), ("documents", docs), ("labels", labels)):
+            rows.limit(some).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        assert url_filter.page_verdicts(spark, f"{tmp_path}/{name}").count() == some
