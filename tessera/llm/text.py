@@ -63,6 +63,8 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         last = min(max(last, first + 1), len(texts))
         yield first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
+    # Arrow keeps what it has freed, which adds up to 100 MB in every worker.
+    pa.default_memory_pool().release_unused()
 
 
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
