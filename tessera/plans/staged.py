@@ -10,16 +10,17 @@ run. No stored table is ever overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import features, panel
 from tessera.plans.config import DEFAULT, PanelConfig
-from tessera.sources import MonthlyTable, SourceSet, read_table, store_table, table_exists
-from tessera.sources.tables import month_of
+from tessera.sources import SourceSet, read_table, store_table, table_exists
+from tessera.sources.tables import TableExists
 
 FEATURE_STAGES = ("country_profile", "religion_shares", "daily_weather")
 
@@ -79,60 +80,52 @@ def run_panel_job(spark: SparkSession, source_dir: str, job_dir: str,
                                                   src.covid19_tests, stages, cfg, sort=False))
 
 
-def merge_by_key(current: DataFrame, batch_rows: DataFrame,
-                 keys: tuple[str, ...] = ("country", "date"),
-                 replaced: DataFrame | None = None) -> DataFrame:
-    """Rows of ``current`` whose key is not in the batch, plus all batch rows.
+def newest_rows(rows: DataFrame, keys: tuple[str, ...] = ("country", "date"),
+                merge: str = "merge") -> DataFrame:
+    """For each key, the rows of the last merge that brought any; ``merge`` is dropped.
 
-    Keys compare NULL-safely. The batch's distinct keys are pre-aggregated
-    before the anti join, so a key repeated many times in the batch is one
-    row on the join's build side. ``replaced`` holds the batch's keys where
-    they are cheaper to read than ``batch_rows``.
+    Merge 0 is the first load. Only rows of later merges are grouped, and keys
+    compare NULL-safely. A key may have several rows in one merge; all stay.
     """
-    batch_keys = (batch_rows if replaced is None else replaced).select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        part = current[k].eqNullSafe(batch_keys[f"_b_{k}"])
-        cond = part if cond is None else cond & part
-    kept = current.join(batch_keys, cond, "left_anti")
-    return kept.unionByName(batch_rows.select(*current.columns))
+    last = rows.filter(F.col(merge) > 0).groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.max(merge).alias("_last"))
+    same = functools.reduce(Column.__and__, [rows[k].eqNullSafe(last[f"_{k}"]) for k in keys])
+    return (rows.join(last, same, "left").filter(F.col(merge) == F.coalesce("_last", F.lit(0)))
+            .select(*[c for c in rows.columns if c != merge]))
 
 
 class PanelTable:
     """The stored panel, kept current as case rows, test counts and readings arrive.
 
-    It is stored by month (see ``MonthlyTable``), and a merge reads and writes
-    only the months it touches. Rows whose (country, date) occurs in the
-    merged case rows are replaced, other new rows are added. Merging the same
-    rows twice gives the same table as merging them once.
+    It is a Parquet folder that only grows: a merge appends the new panel rows
+    under its number, and reading leaves out the rows they replace, those with
+    the same country and date. Merging the same rows twice gives the same panel
+    as merging them once. Merges run one after another, not side by side.
     """
 
     def __init__(self, spark: SparkSession, path: str, stages: dict[str, DataFrame],
                  covid19_tests: DataFrame, cfg: PanelConfig = DEFAULT):
-        self.table = MonthlyTable(spark, path)
+        self.spark, self.path = spark, path
         self.stages = stages
         self.tests = covid19_tests
         self.cfg = cfg
 
-    def initial_load(self, cases: DataFrame) -> int:
-        if self.table.current_version() is not None:
-            raise RuntimeError(f"panel already stored at {self.table.path}")
-        return self.table.commit(panel_from_stages(cases, self.tests, self.stages, self.cfg, sort=False))
-
-    def merge(self, cases: DataFrame) -> int:
-        """Store the panel rows of ``cases`` in place of those with the same country and date."""
-        version = self.table.current_version()
-        months = [row[0] for row in cases.select(month_of("date")).distinct().collect()]
-        if not months:
-            return version
+    def _append(self, cases: DataFrame, merge: int) -> None:
         rows = panel_from_stages(cases, self.tests, self.stages, self.cfg, sort=False)
-        stored = self.table.read(version, only=months)
-        if stored is not None:
-            rows = merge_by_key(stored, rows, replaced=cases)
-        return self.table.commit(rows, after=version)
+        rows.withColumn("merge", F.lit(merge)).write.mode("append").parquet(self.path)
+
+    def initial_load(self, cases: DataFrame) -> None:
+        if table_exists(self.spark, self.path):
+            raise TableExists(f"panel already stored at {self.path}")
+        self._append(cases, 0)
+
+    def merge(self, cases: DataFrame) -> None:
+        """Put the panel rows of ``cases`` in place of those with the same country and date."""
+        last = read_table(self.spark, self.path).agg(F.max("merge")).first()[0]
+        self._append(cases, (last or 0) + 1)
 
     def refresh_days(self, days: DataFrame, cases: DataFrame, covid19_tests: DataFrame,
-                     weather: DataFrame, countries: DataFrame) -> int:
+                     weather: DataFrame, countries: DataFrame) -> None:
         """Build the rows of ``days`` again from everything known by now.
 
         ``days`` has one row per date with late test counts or readings. The
@@ -142,10 +135,10 @@ class PanelTable:
         self.tests = covid19_tests
         self.stages = self.stages | {
             "daily_weather": features.daily_weather(readings, countries, self.cfg)}
-        return self.merge(cases.join(days, "date", "left_semi"))
+        self.merge(cases.join(days, "date", "left_semi"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return newest_rows(read_table(self.spark, self.path))
 
 
 def split_first_load(cases: DataFrame, first_until: dt.date = dt.date(2020, 8, 31),

@@ -6,122 +6,52 @@ of every key a micro-batch touched. There is no watermark: a row for an old
 day still updates its day, which is what late readings need; the state is
 one entry per output row.
 
-The emitted updates go to a change log: each micro-batch is stored as its
-own table named by its batch id. A replayed batch after a restart finds its
-table already stored and is skipped, and the file source's offsets in the
-checkpoint make sure no input file is read twice or missed, so the result
-neither loses nor double counts a row. The current result is the latest
-change per key, kept as a compacted table that each publish extends with
-the batches stored since, and published as a new version of the result
-table.
+The emitted updates are appended to plain Parquet files with the number of
+their micro-batch. The current result is the latest value of every key, taken
+in one aggregation when it is read. A batch that runs again after a restart
+appends the same values under the same number, and the file source's offsets
+in the checkpoint make sure no input file is read twice or missed, so the
+result neither loses nor double counts a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions import week_start
 from tessera.plans.config import DEFAULT, PanelConfig
 from tessera.operators.rollup import daily_rollup
 from tessera.plans.features import capital_country_map, capital_readings
-from tessera.sources import VersionedTable, store_table
-from tessera.sources.tables import TableExists, read_table, table_exists
 
 BATCH = "_batch"
 
 
-class ChangeLog:
-    """Per-batch updates of a keyed streaming aggregate, stored under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.schema = schema
-
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/changes/b{batch_id:012d}"
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        path = self.batch_path(batch_id)
-        if table_exists(batch.sparkSession, path):
-            return
-        try:
-            store_table(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), path)
-        except TableExists:
-            return
-
-    def compacted_path(self, batch_id: int) -> str:
-        return f"{self.path}/compacted/upto{batch_id:012d}"
-
-    def _listed(self, folder: str, prefix: str) -> list[int]:
-        """Batch ids of the stored tables named ``<prefix><id>`` in ``folder``."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-                found.append(int(name[len(prefix):]))
-        return sorted(found)
-
-    def latest(self) -> DataFrame:
-        """The latest value of every key.
-
-        The changes are folded into compacted tables: ``upto<n>`` holds the
-        latest change per key of all batches up to ``n``. A call reads the
-        newest compacted table and only the batches after it, and stores
-        the merge as the next compacted table, so the work per call grows
-        with the number of keys and new batches, not with the stream's
-        history.
-        """
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        compacted = self._listed("compacted", "upto")
-        base = compacted[-1] if compacted else None
-        newer = [b for b in self._listed("changes", "b") if base is None or b > base]
-        if base is None and not newer:
-            return self.spark.createDataFrame([], self.schema)
-        if newer:
-            stored = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-            parts = self.spark.read.schema(stored).parquet(*[self.batch_path(b) for b in newer])
-            if base is not None:
-                parts = parts.unionByName(read_table(self.spark, self.compacted_path(base)))
-            merged = parts.groupBy(*self.keys).agg(
-                F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_v"))
-            merged = merged.select(*self.keys, *[F.col(f"_v.{c}").alias(c)
-                                                 for c in [*values, BATCH]])
-            base = newer[-1]
-            try:
-                store_table(merged, self.compacted_path(base))
-            except TableExists:
-                pass
-        return read_table(self.spark, self.compacted_path(base)).select(*self.keys, *values)
+def append_updates(updates: DataFrame, batch_id: int, path: str) -> None:
+    """Add a micro-batch's new values to the Parquet files at ``path``."""
+    updates.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+
+def latest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The value of every key in the last micro-batch that has it."""
+    values = [c for c in updates.columns if c not in (*keys, BATCH)]
+    return (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_latest"))
+            .select(*keys, "_latest.*"))
 
 
 def run_keyed_rollup(aggregated: DataFrame, keys: list[str], out_dir: str,
-                     checkpoint_dir: str) -> ChangeLog:
-    """Run a streaming aggregation until its input is drained; return its change log."""
-    spark = aggregated.sparkSession
-    log = ChangeLog(spark, out_dir, keys, aggregated.schema)
+                     checkpoint_dir: str) -> DataFrame:
+    """Run a streaming aggregation until its input is drained; return every key's value."""
+    spark, path = aggregated.sparkSession, f"{out_dir}/updates"
+    # Readable also where the stream has had no rows so far.
+    append_updates(spark.createDataFrame([], aggregated.schema), -1, path)
     query = (aggregated.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(log.write_batch)
+             .foreachBatch(lambda batch, batch_id: append_updates(batch, batch_id, path))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return log
-
-
-def publish(result: DataFrame, out_dir: str) -> DataFrame:
-    """Store ``result`` as the next version of the result table and read it back."""
-    table = VersionedTable(result.sparkSession, f"{out_dir}/result")
-    table.commit(result)
-    return table.read()
+    return latest_values(spark.read.parquet(path), keys)
 
 
 def weather_day_partials(readings: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -133,14 +63,14 @@ def weather_day_partials(readings: DataFrame, cfg: PanelConfig = DEFAULT) -> Dat
 def weather_stream_rollup(readings: DataFrame, countries: DataFrame, out_dir: str,
                           checkpoint_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Daily capital weather maintained from a stream of readings."""
-    log = run_keyed_rollup(weather_day_partials(capital_readings(readings, countries), cfg),
+    days = run_keyed_rollup(weather_day_partials(capital_readings(readings, countries), cfg),
                            ["city", "date"], out_dir, checkpoint_dir)
-    days = log.latest().filter(F.col("daytime_readings") > 0)
+    days = days.filter(F.col("daytime_readings") > 0)
     capitals = capital_country_map(countries)
     joined = days.join(capitals, days["city"] == capitals["capital_city"], "inner")
-    return publish(joined.select("country", "iso3", "date", "max_wind",
-                                 F.col("avg_temp").alias("Avg_daily_temp"),
-                                 F.col("rainy_hours").alias("Number_of_rainy_hours")), out_dir)
+    return joined.select("country", "iso3", "date", "max_wind",
+                         F.col("avg_temp").alias("Avg_daily_temp"),
+                         F.col("rainy_hours").alias("Number_of_rainy_hours"))
 
 
 def tests_stream_series(reports: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -150,8 +80,7 @@ def tests_stream_series(reports: DataFrame, out_dir: str, checkpoint_dir: str,
            .groupBy("ISO", "date")
            .agg(F.max("tests_performed").alias("tests_performed"),
                 F.count(F.lit(1)).alias("reports")))
-    log = run_keyed_rollup(agg, ["ISO", "date"], out_dir, checkpoint_dir)
-    return publish(log.latest(), out_dir)
+    return run_keyed_rollup(agg, ["ISO", "date"], out_dir, checkpoint_dir)
 
 
 def cases_stream_weekly_totals(cases: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -159,8 +88,7 @@ def cases_stream_weekly_totals(cases: DataFrame, out_dir: str, checkpoint_dir: s
     agg = (cases.filter(F.col("country").isNotNull() & F.col("date").isNotNull())
            .groupBy("country", week_start(F.col("date")).alias("week_start"))
            .agg(F.sum("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("rows")))
-    log = run_keyed_rollup(agg, ["country", "week_start"], out_dir, checkpoint_dir)
-    return publish(log.latest(), out_dir)
+    return run_keyed_rollup(agg, ["country", "week_start"], out_dir, checkpoint_dir)
 
 
 def _weather_sql() -> str:

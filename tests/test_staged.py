@@ -47,30 +47,31 @@ def test_merge_replaces_keys_and_is_idempotent(spark, odd, tmp_path):
     assert rows(twice) == rows(full)
 
 
-def test_merge_by_key_null_safe(spark):
-    current = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), (None, 3, 30)],
-                                    "country string, date int, v int")
-    batch = spark.createDataFrame([("a", 2, 21), ("a", 2, 22), (None, 3, 31), ("b", 1, 5)],
-                                  "country string, date int, v int")
-    merged = staged.merge_by_key(current, batch)
-    assert rows(merged) == normalize([("a", 1, 10), ("a", 2, 21), ("a", 2, 22),
-                                      (None, 3, 31), ("b", 1, 5)])
-    assert rows(staged.merge_by_key(merged, batch)) == rows(merged)
-    assert merged.filter(F.col("v") == 30).count() == 0
-
-
-def test_merge_writes_only_the_months_it_touches(spark, odd, tmp_path):
+def test_newest_rows_null_safe(spark):
+    stored = spark.createDataFrame(
+        [("a", 1, 10, 0), ("a", 1, 10, 0), ("a", 2, 20, 0), (None, 3, 30, 0), ("b", None, 40, 0),
+         ("a", 2, 21, 1), ("a", 2, 22, 1), (None, 3, 31, 1), ("b", 1, 5, 1),
+         ("b", 1, 6, 2), ("b", None, 41, 2)], "country string, date int, v int, merge int")
+    assert rows(staged.newest_rows(stored)) == normalize(
+        [("a", 1, 10), ("a", 1, 10), ("a", 2, 21), ("a", 2, 22), (None, 3, 31), ("b", 1, 6), ("b", None, 41)])
+    assert rows(staged.newest_rows(stored.filter("merge = 0"))) == normalize(
+        [("a", 1, 10), ("a", 1, 10), ("a", 2, 20), (None, 3, 30), ("b", None, 40)])
+
+
+def test_merge_adds_its_own_rows_only(spark, odd, tmp_path):
     src = SourceSet(spark, odd)
-    table = staged.PanelTable(spark, str(tmp_path / "panel"),
-                              staged.stored_features(src, str(tmp_path / "features")), src.covid19_tests)
+    stages = staged.stored_features(src, str(tmp_path / "features"))
+    table = staged.PanelTable(spark, str(tmp_path / "panel"), stages, src.covid19_tests)
     first, batch = staged.split_first_load(src.covid19_basic_differences)
     table.initial_load(first)
-    before = table.table.months()
+    with pytest.raises(TableExists):
+        table.initial_load(first)
+    files = lambda: {p.name: p.stat().st_mtime_ns for p in (tmp_path / "panel").glob("*.parquet")}
+    before = files()
     table.merge(batch)
-    after = table.table.months()
-    assert None in before and "2020-07" in before
-    assert {m for m in after if after[m] != before.get(m)} == {
-        r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()}
+    assert before.items() <= files().items()
+    added = spark.read.parquet(table.path).filter("merge = 1").drop("merge")
+    assert rows(added) == rows(staged.panel_from_stages(batch, src.covid19_tests, stages, sort=False))
     merged = rows(table.read())
     table.merge(batch)
     table.merge(batch.limit(0))

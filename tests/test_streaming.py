@@ -97,20 +97,16 @@ def test_case_stream_panel_emits_each_row_once(spark, src, tmp_path):
     assert rows(final) == rows(expected)
 
 
-def test_change_log_compacts_and_keeps_latest_value(spark, tmp_path):
-    schema = "k string, v bigint"
-    log = rollups.ChangeLog(spark, str(tmp_path / "log"), ["k"],
-                            spark.createDataFrame([], schema).schema)
-    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
-    assert rows(log.latest()) == normalize([("a", 2), ("b", 1)])
-    assert log._listed("compacted", "upto") == [1]
-    # A replayed batch is skipped; an empty batch and later updates fold in.
-    log.write_batch(spark.createDataFrame([("a", 99)], schema), 1)
-    log.write_batch(spark.createDataFrame([], schema), 2)
-    log.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), 3)
-    assert rows(log.latest()) == normalize([("a", 2), ("b", 3), ("c", 1)])
-    assert log._listed("compacted", "upto") == [1, 3]
-    # Nothing new: the compacted table is read as it is.
-    assert rows(log.latest()) == normalize([("a", 2), ("b", 3), ("c", 1)])
-    assert log._listed("compacted", "upto") == [1, 3]
+def test_latest_values_after_a_repeated_batch(spark, tmp_path):
+    path = str(tmp_path / "updates")
+    for batch, changes in [(0, [("a", 1), (None, 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (2, []),
+                           (3, [(None, None), ("c", 1)])]:
+        rollups.append_updates(spark.createDataFrame(changes, "k string, v bigint"), batch, path)
+    assert rows(rollups.latest_values(spark.read.parquet(path), ["k"])) == normalize(
+        [("a", 2), (None, None), ("c", 1)])
+
+
+def test_stream_without_rows(spark, src, tmp_path):
+    os.makedirs(tmp_path / "feed")
+    feed = sources.read_stream(spark, str(tmp_path / "feed"), "covid19_tests")
+    assert rollups.tests_stream_series(feed, str(tmp_path / "out"), str(tmp_path / "ckpt")).count() == 0

@@ -19,15 +19,6 @@ def test_second_writer_does_not_replace_a_table(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_outdated_change_is_refused(spark, tmp_path):
-    table = tables.VersionedTable(spark, f"{tmp_path}/v")
-    first = table.commit(spark.range(1))
-    table.commit(spark.range(2), after=first)
-    with pytest.raises(tables.TableExists):
-        table.commit(spark.range(3), after=first)
-    assert table.read().count() == 2
-
-
 def test_sample_ignores_file_layout(spark):
     rows = spark.range(4000).selectExpr("id % 1500 as id", "'x' as name")
     one = panel_reports.panel_sample(rows.repartition(1)).groupBy("id").count()
