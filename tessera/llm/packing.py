@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import FEW_TEXTS, read, store
-from tessera.llm.text import mix, pieces, word_bounds, word_hashes
+from tessera.llm.text import free_unused, mix, pieces, word_bounds, word_hashes
 
 #: Tokens in a sequence.
 WINDOW = 4096
@@ -432,10 +432,11 @@ def _survey(stored: DataFrame) -> Corpus:
                 found = [list_words(ids[i:i + LISTED]).word for i in range(0, len(ids), LISTED)]
                 word, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
+            free_unused()
 
     documents, tokens = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     counts = store(stored.select("tokens").mapInArrow(scan, "word long, n long").groupBy("word")
-                   .agg(F.sum("n").alias("n")).filter("n > 1"), "packing")
+                   .agg(F.sum("n").alias("n")).filter("n > 1"), "packing", FEW_TEXTS)
     least, room = 2, FREQUENT
     level = F.floor(F.log2("n") * 4)
     for row in counts.groupBy(level.alias("level")).agg(
@@ -498,6 +499,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                 found = known.value.vectors(_ids(batch.column(1)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())], names=["size", "vector"])
+            free_unused()
 
     if shards > 1:
         every = max(int(corpus.documents / (DRAWN * shards)), 1)
@@ -519,12 +521,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                     found = known.value.vectors(_ids(part.column(3)))
                     shard = placing.value.place(found, part.column(1).to_numpy())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shard)], names=[*part.schema.names, "shard"])
+                free_unused()
 
     kinds = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
              ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 
     def pack(shard: pa.Table) -> pa.Table:
         worker_tokenizer.cache_clear()
+        free_unused()
         shard = shard.sort_by("number").combine_chunks()
         stored_ids = shard.column("tokens").combine_chunks()
         tokens = _ids(stored_ids)

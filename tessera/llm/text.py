@@ -49,6 +49,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def free_unused() -> None:
+    """Hand back what Arrow has freed but keeps, up to 100 MB in every worker."""
+    pa.default_memory_pool().release_unused()
+
+
 def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, bounds) of consecutive runs of texts; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -63,8 +68,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         last = min(max(last, first + 1), len(texts))
         yield first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
-    # Arrow keeps what it has freed, which adds up to 100 MB in every worker.
-    pa.default_memory_pool().release_unused()
+    free_unused()
 
 
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
