@@ -263,9 +263,14 @@ def test_language_model_counts_and_sums_to_one(docs, rows, empty):
     counts = Counter(w for r in rows for w in tokens(r[1]))
     total = sum(counts.values())
     assert (model.tokens, model.words) == (total, len(counts))
-    assert np.allclose((10 ** model.after).sum(axis=2), 1)
-    assert model.total.sum() == pytest.approx(
-        total + 0.1 * (len(counts) + language_model.CLASSES))
+    size = model.vocabulary.size
+    assert size > 50
+    assert model.others == pytest.approx(0.1 + sum(
+        n + 0.1 for n in sorted(counts.values(), reverse=True)[size:]))
+    number = np.arange(size + 1, dtype=np.int32)
+    for context in np.random.default_rng(1).integers(0, size + 1, (5, language_model.CONTEXT, 1)):
+        likely = model.network.log10_probabilities(np.repeat(context, size + 1, axis=1), number)
+        assert (10 ** likely).sum() == pytest.approx(1, abs=1e-4)
     base = lambda t: sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1)))
                          for w in tokens(t))
     expected = sorted(round(base(r[1]), 6) for r in rows)
@@ -273,7 +278,31 @@ def test_language_model_counts_and_sums_to_one(docs, rows, empty):
     assert sorted(r.base_score for r in got) == pytest.approx(expected, abs=1e-5)
     assert all(r.n_known == r.n_tokens for r in got)
     assert language_model.score_texts(empty, model).count() == 0
-    assert language_model.train_language_model(empty).tokens == 0
+    nothing = language_model.train_language_model(empty)
+    assert nothing.tokens == 0
+    assert all(r.n_known == 0 and r.score == pytest.approx(r.base_score)
+               for r in language_model.score_texts(docs, nothing).collect())
+
+
+def test_context_stays_within_a_text():
+    number, first = np.array([3, 1, 0, 0, 2, 3, 1, 2, 1, 0], np.int32), np.array([0, 3, 4, 10])
+    end = language_model.Vocabulary(
+        np.arange(4, dtype=np.uint64), np.ones(4, np.int64), np.arange(4, dtype=np.int32), 4)
+    expected = [[0] * max(language_model.CONTEXT - i, 0) + number[a:a + i].tolist()
+                for a, b in zip(first, first[1:]) for i in range(b - a)]
+    got = end.before(number, first).T[:, ::-1].tolist()
+    assert got == [e[-language_model.CONTEXT:] for e in expected]
+
+
+def test_language_model_learns_which_words_follow(spark):
+    """Two invented languages of 100 words each: the words before tell which one a text is in."""
+    rng = np.random.default_rng(3)
+    texts = [(i, " ".join(f"{'ab'[i % 2]}{w}" for w in rng.integers(0, 100, 60))) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = language_model.train_language_model(docs.filter("doc_id >= 100"))
+    got = language_model.score_texts(docs.filter("doc_id < 100"), model).collect()
+    gain = sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got)
+    assert gain > 0.2  # log10(2) = 0.301 at best, but for the first word and the end
 
 
 TOKENIZER = lambda: packing.worker_tokenizer(packing.word_tokenizer_path()).tokenizer
