@@ -3,7 +3,7 @@
 Several of them work on the complete country-by-day grid: every country of
 the case data crossed with every date of the panel's range. The grid is
 generated per country with ``sequence`` and ``explode`` (a generator, not a
-join), then meets the case rows pre-aggregated per country and date.
+join), then added up with the case rows per country and date.
 Windows over the grid are partitioned by country, and a country never holds
 more grid rows than the range has days.
 """
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tessera.functions import ratio, season_code, week_start, weekday_number, weekend_flag
 from tessera.plans.config import DEFAULT, PanelConfig
 
+#: Countries whose grid days one task holds on average.
+COUNTRIES_PER_TASK = 500
+
 
 def calendar_features(cases: DataFrame) -> DataFrame:
     """Weekend flag and season code for every case row."""
@@ -27,18 +30,23 @@ def calendar_features(cases: DataFrame) -> DataFrame:
 
 
 def spine_calendar_grid(cases: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    """One row per case-data country and date of the range, repeats collapsed."""
-    names = cases.filter(F.col("country").isNotNull()).select("country").distinct()
-    grid = names.select("country", F.explode(F.sequence(
-        F.lit(cfg.start), F.lit(cfg.end), F.expr("INTERVAL 1 DAY"))).alias("date"))
-    per_day = (cases.filter(F.col("country").isNotNull()
-                            & F.col("date").between(F.lit(cfg.start), F.lit(cfg.end)))
-               .groupBy("country", "date")
-               .agg(F.sum("confirmed").alias("confirmed"),
-                    F.count(F.lit(1)).alias("reported_rows")))
-    return (grid.join(per_day, ["country", "date"], "left")
-            .select("country", "date", "confirmed",
-                    F.coalesce(F.col("reported_rows"), F.lit(0)).alias("reported_rows")))
+    """One row per case-data country and date of the range, repeats collapsed.
+
+    Rows are dealt out by country, ``COUNTRIES_PER_TASK`` to a task on average.
+    Grid rows compress so well that tasks sized by shuffled bytes would hold
+    millions of them, and every window over a country sorts its task's rows.
+    """
+    named = cases.filter(F.col("country").isNotNull())
+    countries = named.agg(F.approx_count_distinct("country")).first()[0]
+    tasks = max(math.ceil(countries / COUNTRIES_PER_TASK), 1)
+    days = named.select("country").distinct().repartition(tasks, "country").select(
+        "country", F.explode(F.sequence(F.lit(cfg.start), F.lit(cfg.end), F.expr("INTERVAL 1 DAY"))).alias("date"),
+        F.lit(None).cast("bigint").alias("confirmed"), F.lit(None).cast("boolean").alias("_reported"))
+    reported = (named.filter(F.col("date").between(F.lit(cfg.start), F.lit(cfg.end)))
+                .select("country", "date", "confirmed", F.lit(True).alias("_reported")))
+    return (days.unionByName(reported).groupBy("country", "date")
+            .agg(F.sum("confirmed").alias("confirmed"), F.count("_reported").alias("reported_rows"))
+            .repartition(tasks, "country"))
 
 
 def _by_date(country: str = "country") -> Window:
@@ -180,16 +188,13 @@ def case_doubling_time(grid: DataFrame) -> DataFrame:
     running = F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).over(w)
     levels = (grid.select("country", "date", running.alias("_cum"))
               .select("country", "date", F.max("_cum").over(w).cast("bigint").alias("level")))
-    anchors = levels.select("country", F.col("level").cast("double").alias("_value"),
-                            F.lit(0).alias("_kind"), F.col("date").alias("_anchor"),
-                            F.lit(None).cast("date").alias("date"),
-                            F.lit(None).cast("bigint").alias("level"))
-    probes = levels.select("country", (F.col("level").cast("double") / 2).alias("_value"),
-                           F.lit(1).alias("_kind"), F.lit(None).cast("date").alias("_anchor"),
-                           "date", "level")
+    anchor = F.struct(F.col("level").cast("double").alias("_value"), F.lit(0).alias("_kind"),
+                      F.col("date").alias("_anchor"))
+    probe = F.struct((F.col("level").cast("double") / 2).alias("_value"), F.lit(1).alias("_kind"),
+                     F.lit(None).cast("date").alias("_anchor"))
     order = Window.partitionBy("country").orderBy("_value", "_kind", "_anchor") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = (anchors.unionByName(probes)
+    matched = (levels.select("country", "date", "level", F.inline(F.array(anchor, probe)))
                .select("*", F.last("_anchor", ignorenulls=True).over(order).alias("_match"))
                .filter(F.col("_kind") == 1))
     days = F.when(F.col("level") > 0, F.datediff(F.col("date"), F.col("_match")))
