@@ -10,6 +10,7 @@ from tessera.plans import case_reports
 REPORTS = [
     case_reports.case_doubling_time,
     case_reports.corrected_daily_cases,
+    case_reports.cumulative_cases,
 ]
 
 
