@@ -11,6 +11,7 @@ REPORTS = [
     case_reports.case_doubling_time,
     case_reports.corrected_daily_cases,
     case_reports.cumulative_cases,
+    case_reports.lagged_case_features,
 ]
 
 
