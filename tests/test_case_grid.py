@@ -12,6 +12,7 @@ REPORTS = [
     case_reports.corrected_daily_cases,
     case_reports.cumulative_cases,
     case_reports.lagged_case_features,
+    case_reports.rolling_cases,
 ]
 
 
