@@ -13,6 +13,7 @@ REPORTS = [
     case_reports.cumulative_cases,
     case_reports.lagged_case_features,
     case_reports.rolling_cases,
+    case_reports.panel_missing_days,
 ]
 
 
