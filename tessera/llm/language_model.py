@@ -8,24 +8,29 @@ probabilities normalised at the cost of two short lists instead of the whole
 vocabulary. Words without a vector are one more group, in which each has its
 share of the count.
 
-Words are counted over all training texts. Vocabulary and training examples
-grow with the corpus up to a bound, so that the fit takes bounded memory.
+Words are counted over all training texts, and every token of them is learnt
+from. Each task fits a copy of the network to its own texts, and the copies are
+averaged. The vocabulary grows with the corpus up to a bound, so that the network
+takes bounded memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import read, store
 from tessera.llm.quality import held_out
-from tessera.llm.text import mix, pieces, words
+from tessera.llm.text import pieces, words
 
 #: Stand-in for a hash of the token that ends every text.
 END = np.uint64(0)
@@ -33,8 +38,12 @@ END = np.uint64(0)
 CONTEXT, WIDTH = 4, 32
 #: Words with vectors: so many times the root of the number of tokens, up to a bound.
 WORDS_PER_ROOT, MOST_WORDS = 4, 1 << 13
-#: Training examples for each word with vectors, and for the whole network besides.
-EXAMPLES, FIRST_EXAMPLES = 64, 50_000
+#: Tokens learnt from in one step at most, and by one copy of the network at least.
+STEP, OWN_TOKENS = 2048, 1 << 20
+#: Small corpora are read again until so many tokens were seen, up to a number of times.
+SEEN, MOST_PASSES = 1 << 21, 8
+#: Numbers of the network that are averaged in one group.
+CHUNK = 1 << 14
 #: Counts added to every word's count.
 SMOOTHING = 0.1
 #: Words whose count is sent to every task, at most; others are joined.
@@ -145,98 +154,119 @@ def _count_words(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def _draw_examples(texts: DataFrame, vocabulary: Vocabulary, share: float) -> np.ndarray:
-    """Tokens drawn from all texts, each behind those before it, in an order that chance decides.
+class Learner:
+    """A network while it is fitted by gradient steps on the likelihood of tokens.
 
-    Draws depend on a token, the one before and their place in the text only.
+    ``counts`` has the words' counts, the largest first, and ``others`` that of all
+    words without vectors, which share the next number. Before it has learnt
+    anything its probabilities are the frequencies. ``state`` holds all numbers that
+    change, and the squares of their slopes so far, which shorten later steps.
     """
-    known = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["draw", "token", *[f"before_{i}" for i in range(CONTEXT)]]
+
+    def __init__(self, counts: np.ndarray, others: float, rate: float = 0.1):
+        rng = np.random.Generator(np.random.PCG64(17))
+        self.words, self.rate = len(counts), rate
+        self.size = int(np.ceil(np.sqrt(len(counts))))
+        self.groups = -(-len(counts) // self.size) if self.size else 0
+        mass = np.zeros(self.groups * self.size)
+        mass[:len(counts)] = counts
+        mass = mass.reshape(self.groups, self.size)
+        in_group = np.append(mass.sum(axis=1), others)
+        with np.errstate(divide="ignore"):
+            biases = np.log(in_group / in_group.sum()), np.log(mass / mass.sum(axis=1, keepdims=True))
+        start = (rng.standard_normal((len(counts) + 1, WIDTH)) * 0.3,
+                 np.ones((CONTEXT, WIDTH)) / np.arange(1, CONTEXT + 1)[:, None] ** 0.5,
+                 np.zeros((self.groups + 1, WIDTH)), biases[0], np.zeros((*mass.shape, WIDTH)), biases[1])
+        self.shapes = [x.shape for x in start]
+        values = np.concatenate([x.ravel() for x in start]).astype(np.float32)
+        self.state = np.concatenate([values, np.ones_like(values)])
+
+    def _views(self) -> list[list[np.ndarray]]:
+        """Context, positions, groups, their biases, words and theirs; then the same of squares."""
+        bounds = np.cumsum([0, *[int(np.prod(shape)) for shape in self.shapes]])
+        return [[half[a:b].reshape(shape) for a, b, shape in zip(bounds, bounds[1:], self.shapes)]
+                for half in np.split(self.state, 2)]
+
+    def network(self) -> Network:
+        context, position, *targets = self._views()[0]
+        return Network(context * position[:, None], *targets)
+
+    def learn(self, before: np.ndarray, number: np.ndarray) -> None:
+        """Learn from all tokens once, in an order that chance decides."""
+        views, squares = self._views()
+        context, position, group, group_bias, word, word_bias = views
+        step = min(max(len(number) // 64, 256), STEP)
+
+        def move(i: int, at, slope: np.ndarray) -> None:
+            squares[i][at] += slope * slope
+            views[i][at] -= self.rate * slope / np.sqrt(squares[i][at])
+
+        def towards(own: np.ndarray, expected: np.ndarray, i: int, at) -> np.ndarray:
+            """Raise the share of each row's own target; returns the slopes of ``expected``."""
+            target = views[i][at]
+            share = expected @ target.T + views[i + 1][at]
+            share -= share.max(axis=1, keepdims=True)
+            np.exp(share, out=share)
+            share /= share.sum(axis=1, keepdims=True)
+            share[np.arange(len(own)), own] -= 1
+            pull = share @ target
+            move(i, at, share.T @ expected)
+            move(i + 1, at, share.sum(axis=0))
+            return pull
+
+        order = np.random.Generator(np.random.PCG64(len(number))).permutation(len(number))
+        for i in range(0, len(order), step):
+            rows = order[i:i + step]
+            own = np.where(number[rows] == self.words, self.groups, number[rows] // self.size)
+            by_group = np.argsort(own.astype(np.int16), kind="stable")
+            rows, own = rows[by_group], own[by_group]
+            near = before[:, rows]
+            vectors = context[near]
+            expected = np.einsum("ibd,id->bd", vectors, position)
+            pull = towards(own, expected, 2, slice(None))
+            bounds = np.searchsorted(own, np.arange(self.groups + 1))
+            for g in np.flatnonzero(np.diff(bounds)):
+                part = slice(bounds[g], bounds[g + 1])
+                pull[part] += towards(number[rows[part]] - g * self.size, expected[part], 4, g)
+            slope = (pull * position[:, None]).reshape(-1, WIDTH)
+            move(1, slice(None), np.einsum("ibd,bd->id", vectors, pull) / len(rows))
+            near = near.ravel()
+            by_word = np.argsort(near, kind="stable")
+            seen, first = np.unique(near[by_word], return_index=True)
+            move(0, seen, np.add.reduceat(slope[by_word], first))
+
+
+def _fit_network(texts: DataFrame, vocabulary: Vocabulary, learner: Learner, tokens: int) -> Network:
+    """Fit copies of the network to all texts and average them, weighted by their tokens."""
+    spark = texts.sparkSession
+    texts = texts.coalesce(max(tokens // OWN_TOKENS, 1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, start = shared.value
+        own, n = copy(start), 0
+        own.state = start.state.copy()
         for batch in batches:
             for h, first in _tokens(batch.column(0)):
-                place = np.arange(len(h)) - np.repeat(first[:-1], np.diff(first))
-                draw = mix(mix(h + place.astype(np.uint64)) + np.roll(h, 1)) >> np.uint64(1)
-                at = np.flatnonzero(draw < share * 2.0 ** 63)
-                number, _ = known.value.look_up(h)
-                before = known.value.before(number, first)[:, at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(draw[at].view(np.int64)), *map(pa.array, (number[at], *before))], names=names)
-
-    drawn = texts.mapInArrow(scan, "draw long, " + ", ".join(f"{n} int" for n in names[1:])).toArrow()
-    columns = [drawn.column(n).to_numpy() for n in names]
-    return np.stack(columns[1:], axis=1)[np.lexsort(columns[::-1])]
-
-
-def fit_network(examples: np.ndarray, counts: np.ndarray, others: float, passes: int = 2,
-                batch: int = 256, noise: int = 100, rate: float = 0.1) -> Network:
-    """Fit vectors by noise-contrastive estimation.
-
-    ``examples`` hold a token and those before it, nearest first, as numbers of
-    words; ``counts`` has the words' counts, the largest first, and ``others``
-    that of all words without vectors, which share the next number. The network
-    learns to tell the group of each token from groups drawn by frequency, and
-    the token from words of its group drawn by frequency. Before it has learnt
-    anything its probabilities are the frequencies.
-    """
-    rng = np.random.Generator(np.random.PCG64(17))
-    size = int(np.ceil(np.sqrt(len(counts)))) if len(counts) else 0
-    groups = -(-len(counts) // size) if size else 0
-    mass = np.zeros(groups * size)
-    mass[:len(counts)] = counts
-    mass = mass.reshape(groups, size)
-    in_group = np.append(mass.sum(axis=1), others)
-    # Groups and words are targets alike: first all groups, then the words of each in turn.
-    with np.errstate(divide="ignore"):
-        bias = np.log(np.concatenate([in_group / in_group.sum(), (mass / mass.sum(axis=1, keepdims=True)).ravel()]))
-    frequency = bias + np.log(noise)
-    target = np.zeros((len(bias), WIDTH))
-    context = rng.standard_normal((len(counts) + 1, WIDTH)) * 0.3
-    position = np.ones((CONTEXT, WIDTH)) / np.arange(1, CONTEXT + 1)[:, None] ** 0.5
-    seen = {id(p): np.ones(p.shape) for p in (target, bias, context, position)}
-
-    def move(values: np.ndarray, at: np.ndarray, slope: np.ndarray) -> None:
-        order = np.argsort(at, kind="stable")
-        rows, first = np.unique(at[order], return_index=True)
-        slope = np.add.reduceat(slope[order], first)
-        total = seen[id(values)]
-        total[rows] += slope ** 2
-        values[rows] -= rate * slope / np.sqrt(total[rows])
-
-    def learn(before: np.ndarray, own: np.ndarray, drawn: np.ndarray) -> None:
-        vectors = context[before]
-        expected = np.einsum("bid,id->bd", vectors, position)
-        right = np.einsum("bd,bd->b", expected, target[own]) + bias[own] - frequency[own]
-        wrong = expected @ target[drawn].T + bias[drawn] - frequency[drawn]
-        right, wrong = -1 / (1 + np.exp(right)), 1 / (1 + np.exp(-wrong))
-        pull = right[:, None] * target[own] + wrong @ target[drawn]
-        both = np.concatenate([own, drawn])
-        move(target, both, np.concatenate([right[:, None] * expected, wrong.T @ expected]))
-        move(bias, both, np.concatenate([right, wrong.sum(axis=0)]))
-        move(context, before.ravel(), (pull[:, None] * position).reshape(-1, WIDTH))
-        move(position, np.arange(CONTEXT), np.einsum("bid,bd->id", vectors, pull) / len(own))
-
-    token, before = examples[:, 0], examples[:, 1:]
-    group = np.where(token == len(counts), groups, token // max(size, 1))
-    order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(groups + 1))
-    batches = [(-1, np.arange(i, min(i + batch, len(token)))) for i in range(0, len(token), batch)]
-    batches += [(g, order[i:min(i + batch, bounds[g + 1])])
-                for g in range(groups) for i in range(bounds[g], bounds[g + 1], batch)]
-    upto = [np.cumsum(m) / np.cumsum(m)[-1] for m in (*mass, in_group)]
-    for _ in range(passes if groups else 0):
-        for k in rng.permutation(len(batches)):
-            g, rows = batches[k]
-            drawn = np.searchsorted(upto[g], rng.random(noise), "right")
-            if g < 0:
-                learn(before[rows], group[rows], drawn)
-            else:
-                learn(before[rows], token[rows] + groups + 1, drawn + groups + 1 + g * size)
-    short = lambda x: x.astype(np.float32)
-    return Network(short(context * position[:, None]), short(target[:groups + 1]), short(bias[:groups + 1]),
-                   short(target[groups + 1:]).reshape(groups, size, WIDTH),
-                   short(bias[groups + 1:]).reshape(groups, size))
+                number, _ = known.look_up(h)
+                own.learn(known.before(number, first), number)
+                n += len(h)
+        for i in range(0, len(own.state) if n else 0, CHUNK):
+            yield pa.RecordBatch.from_pydict({"chunk": [i], "task": [TaskContext.get().partitionId()],
+                                              "n": [n], "state": [own.state[i:i + CHUNK].tobytes()]})
+
+    def average(copies: pd.DataFrame) -> pd.DataFrame:
+        copies = copies.sort_values("task")
+        total = sum(n * np.frombuffer(state, np.float32).astype(np.float64)
+                    for n, state in zip(copies["n"], copies["state"]))
+        return pd.DataFrame({"chunk": copies["chunk"].iloc[:1],
+                             "state": [(total / copies["n"].sum()).astype(np.float32).tobytes()]})
+
+    for _ in range(min(-(-SEEN // tokens), MOST_PASSES) if learner.words else 0):
+        shared = spark.sparkContext.broadcast((vocabulary, learner))
+        chunks = (texts.mapInArrow(scan, "chunk long, task long, n long, state binary")
+                  .groupBy("chunk").applyInPandas(average, "chunk long, state binary").collect())
+        learner.state = np.frombuffer(b"".join(c.state for c in sorted(chunks)), np.float32)
+    return learner.network()
 
 
 def train_language_model(texts: DataFrame, text_col: str = "text") -> LanguageModel:
@@ -257,8 +287,7 @@ def train_language_model(texts: DataFrame, text_col: str = "text") -> LanguageMo
     vocabulary = Vocabulary(word, count, number, size)
     # The others also hold one place for words that were never seen.
     others = float(tokens - count[top].sum() + SMOOTHING * (distinct - size + 1))
-    examples = _draw_examples(texts, vocabulary, min((FIRST_EXAMPLES + EXAMPLES * size) / max(tokens, 1), 1))
-    network = fit_network(examples, count[top], others)
+    network = _fit_network(texts, vocabulary, Learner(count[top], others), int(tokens))
     return LanguageModel(vocabulary, counts, int(tokens), int(distinct), network, others)
 
 

@@ -284,6 +284,29 @@ def test_language_model_counts_and_sums_to_one(docs, rows, empty):
                for r in language_model.score_texts(docs, nothing).collect())
 
 
+class Counts:
+    """Stands in for the network and counts the tokens that it is shown."""
+
+    words = 50
+
+    def __init__(self):
+        self.state = np.zeros(51, np.float32)
+
+    def learn(self, before, number):
+        self.state += np.bincount(number, minlength=51)
+
+    def network(self):
+        return self.state
+
+
+def test_language_model_learns_from_every_token(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MOST_PASSES", 1)
+    docs = spark.createDataFrame([(" ".join(WORDS[:50] * 20),)] * 150, "text string")
+    counts = language_model.train_language_model(docs).vocabulary
+    got = language_model._fit_network(docs, counts, Counts(), 150_150)
+    assert got.sum() == counts.count.sum() == 150_150
+
+
 def test_context_stays_within_a_text():
     number, first = np.array([3, 1, 0, 0, 2, 3, 1, 2, 1, 0], np.int32), np.array([0, 3, 4, 10])
     end = language_model.Vocabulary(
