@@ -5,16 +5,18 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import case_reports
+from tessera.plans import case_reports, epidemics
 
-REPORTS = [
-    case_reports.case_doubling_time,
-    case_reports.corrected_daily_cases,
-    case_reports.cumulative_cases,
-    case_reports.lagged_case_features,
-    case_reports.rolling_cases,
-    case_reports.panel_missing_days,
-]
+REPORTS = {
+    "case_doubling_time": lambda grid, *_: case_reports.case_doubling_time(grid),
+    "corrected_daily_cases": lambda grid, *_: case_reports.corrected_daily_cases(grid),
+    "cumulative_cases": lambda grid, *_: case_reports.cumulative_cases(grid),
+    "lagged_case_features": lambda grid, *_: case_reports.lagged_case_features(grid),
+    "rolling_cases": lambda grid, *_: case_reports.rolling_cases(grid),
+    "panel_missing_days": lambda grid, *_: case_reports.panel_missing_days(grid),
+    "early_growth_rate": lambda grid, cases, *_: case_reports.early_growth_rate(
+        case_reports.cumulative_cases(grid), case_reports.first_case_date(cases)),
+}
 
 
 @pytest.fixture(scope="module")
@@ -22,13 +24,17 @@ def cases(spark):
     """Three times the countries of one task, with one report each."""
     return spark.range(3 * case_reports.COUNTRIES_PER_TASK).select(
         F.concat(F.lit("Land "), "id").alias("country"), F.lit(dt.date(2020, 3, 1)).alias("date"),
-        F.col("id").alias("confirmed"))
+        (F.col("id") + 1).alias("confirmed"))
 
 
-@pytest.mark.parametrize("report", REPORTS, ids=lambda f: f.__name__)
-def test_no_task_holds_most_countries(cases, report):
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_task_holds_most_countries(spark, cases, name):
     countries = 3 * case_reports.COUNTRIES_PER_TASK
-    tasks = (report(case_reports.spine_calendar_grid(cases)).groupBy(F.spark_partition_id())
-             .agg(F.countDistinct("country").alias("n")).collect())
-    assert sum(t.n for t in tasks) == countries
-    assert max(t.n for t in tasks) < 0.9 * countries
+    codes = spark.createDataFrame([("Land 1", "LND", None)], "country string, iso3 string, province string")
+    tests = spark.createDataFrame([("LND", dt.date(2020, 3, 1), "tests performed", 5)],
+                                  "ISO string, date date, entity string, tests_performed bigint")
+    report = REPORTS[name](case_reports.spine_calendar_grid(cases), cases, codes, tests)
+    tasks = (report.groupBy(F.spark_partition_id())
+             .agg(F.collect_set("country").alias("names")).collect())
+    assert len({n for t in tasks for n in t.names}) == countries
+    assert max(len(t.names) for t in tasks) < 0.9 * countries
