@@ -16,6 +16,7 @@ REPORTS = {
     "panel_missing_days": lambda grid, *_: case_reports.panel_missing_days(grid),
     "early_growth_rate": lambda grid, cases, *_: case_reports.early_growth_rate(
         case_reports.cumulative_cases(grid), case_reports.first_case_date(cases)),
+    "spine_calendar_grid": lambda grid, *_: grid,
 }
 
 
