@@ -17,6 +17,7 @@ REPORTS = {
     "early_growth_rate": lambda grid, cases, *_: case_reports.early_growth_rate(
         case_reports.cumulative_cases(grid), case_reports.first_case_date(cases)),
     "spine_calendar_grid": lambda grid, *_: grid,
+    "positivity_rate": lambda grid, _, *tests: case_reports.positivity_rate(grid, *tests),
 }
 
 
