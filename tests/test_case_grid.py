@@ -18,6 +18,7 @@ REPORTS = {
         case_reports.cumulative_cases(grid), case_reports.first_case_date(cases)),
     "spine_calendar_grid": lambda grid, *_: grid,
     "positivity_rate": lambda grid, _, *tests: case_reports.positivity_rate(grid, *tests),
+    "case_peak_week": lambda grid, *_: case_reports.case_peak_week(grid),
 }
 
 
