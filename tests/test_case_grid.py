@@ -19,6 +19,7 @@ REPORTS = {
     "spine_calendar_grid": lambda grid, *_: grid,
     "positivity_rate": lambda grid, _, *tests: case_reports.positivity_rate(grid, *tests),
     "case_peak_week": lambda grid, *_: case_reports.case_peak_week(grid),
+    "epidemic_waves": lambda grid, *_: epidemics.epidemic_waves(case_reports.corrected_daily_cases(grid)),
 }
 
 
