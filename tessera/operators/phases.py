@@ -20,8 +20,8 @@ class LineFits:
         n, t, tt, y, ty, yy = (s[end] - s[start] for s in self.sums)
         return tt - t * t / n, ty - t * y / n, yy - y * y / n
 
-    def residual(self, start, end: int):
-        """Squared residuals of the lines from each ``start`` up to before ``end``."""
+    def residual(self, start, end):
+        """Squared residuals of the lines from each ``start`` up to before its ``end``."""
         tt, ty, yy = self._moments(start, end)
         return np.maximum(yy - ty * ty / tt, 0)
 
@@ -40,25 +40,31 @@ def split_phases(values: np.ndarray, shortest: int, penalty: float, prune: bool
 
     The best split up to each place is found from the best ones before it. A start
     from which a place was reached at more than its least cost cannot win again
-    once a phase may begin at that place, so it is left out from then on.
+    once a phase may begin at that place, so it is left out from then on. No phase
+    begins and ends within ``shortest`` places, so as many are worked out at once.
     """
     if len(values) < 2 * shortest:
         return [0]
-    fits = LineFits(np.asarray(values, np.float64))
-    best = {0: (0.0, 0, [])}  # cost, phases and starts up to a place
+    fits, last = LineFits(np.asarray(values, np.float64)), len(values)
+    costs = np.zeros(last + 1)  # of the best phases up to a place
+    best = {0: (0, [])}  # their number and starts
     starts = np.array([0])
-    lost_from = {}  # start: the place from which it cannot win
-    for end in range(shortest, len(values) + 1):
+    lost_from = np.full(last + 1, last + 1)  # the place from which a start cannot win
+    for first in range(shortest, last + 1, shortest):
+        ends = np.arange(first, min(first + shortest, last + 1))[:, None]
         if prune:
-            starts = starts[[lost_from.get(int(s), end + 1) > end for s in starts]]
-        ready = starts[starts <= end - shortest]
-        before = np.array([best[int(s)][0] for s in ready])
-        fitted = np.round(before + fits.residual(ready, end), DECIMALS)
-        ties = ready[fitted == fitted.min()]
-        previous = min((best[int(s)][1], best[int(s)][2] + [int(s)]) for s in ties)
-        cost = float(fitted.min()) + penalty
-        best[end] = (cost, previous[0] + 1, previous[1])
-        for s in ready[fitted > cost]:
-            lost_from.setdefault(int(s), end + shortest)
-        starts = np.append(starts, end)
-    return best[len(values)][2]
+            starts = starts[lost_from[starts] > first]
+        latest = ends - shortest
+        fitted = np.round(costs[starts] + fits.residual(np.minimum(starts, latest), ends), DECIMALS)
+        fitted[starts > latest] = np.inf
+        least = fitted.min(axis=1, keepdims=True)
+        for i, k in np.argwhere(fitted == least).tolist():
+            end, s = first + i, int(starts[k])
+            found = (best[s][0] + 1, [*best[s][1], s])
+            best[end] = min(best.get(end, found), found)
+        costs[ends] = least + penalty
+        late = (fitted > costs[ends]) & (starts <= latest)
+        lost = np.where(late, ends + shortest, last + 1).min(axis=0)
+        lost_from[starts] = np.minimum(lost_from[starts], lost)
+        starts = np.append(starts, ends)
+    return best[last][1]

@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tessera.operators.phases import split_phases
+from tessera.operators.phases import LineFits, split_phases
 from tessera.plans import epidemics, jobs
 
 
@@ -42,6 +42,14 @@ def test_leaving_starts_out_changes_nothing():
         assert split_phases(values, 14, 2.0) == split_phases(values, 14, 2.0, prune=False)
 
 
+def test_a_phase_length_of_places_is_fitted_at_once(monkeypatch):
+    fitted = []
+    residual = LineFits.residual
+    monkeypatch.setattr(LineFits, "residual", lambda *a: fitted.append(1) or residual(*a))
+    split_phases(np.sin(np.arange(293.0) / 20), 14, 0.5)
+    assert len(fitted) <= 293 / 14
+
+
 def test_waves_cover_every_day_once(spark, sf001):
     corrected = jobs.corrected_daily_cases(spark, sf001).toPandas()
     waves = epidemics.epidemic_waves(spark.createDataFrame(corrected)).toPandas()
