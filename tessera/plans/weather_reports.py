@@ -1,8 +1,9 @@
 """Reports on the sub-daily weather readings.
 
-Every report here starts from one aggregation of the readings per city and
-day (or per city, or per date), combined per map task before the shuffle, so
-a busy city name with many stations costs no more shuffle than a quiet one.
+Reports start from one aggregation of the readings per city and day (or per
+city, or per date), combined per map task before the shuffle, so a busy city
+name with many stations costs no more shuffle than a quiet one. Only the
+reports on repeated readings shuffle the readings themselves.
 """
 
 from __future__ import annotations
@@ -178,6 +179,17 @@ def capital_weather_extremes(daily: DataFrame) -> DataFrame:
         (-F.col("_rain.k")).cast("bigint").alias("max_rainy_hours"))
 
 
+def repeated_slots(weather: DataFrame) -> DataFrame:
+    """The readings of slots (city, date, hour) that were read more than once.
+
+    Most slots are read once, so combining readings before the shuffle would keep
+    a wide row of partial results for each, more than a task's memory holds. Every
+    reading is shuffled once as it is, and only those of repeated slots go on.
+    """
+    readings = F.count(F.lit(1)).over(Window.partitionBy("city", "date", "hour"))
+    return weather.withColumn("_readings", readings).filter(F.col("_readings") > 1).drop("_readings")
+
+
 def weather_repeated_readings(weather: DataFrame) -> DataFrame:
     """Slots (city, date, hour) with several readings, and whether they agree.
 
@@ -208,15 +220,13 @@ def weather_station_spread(weather: DataFrame,
     Several stations can report under one city name; their readings of one
     slot should agree. Per measure, the spread is the largest minus the
     smallest non-NULL value (NULL when none is present), and a measure is
-    partly missing when some readings hold it and others do not. One
-    aggregation per slot of minima, maxima and counts, all combined per map
-    task before the shuffle.
+    partly missing when some readings hold it and others do not.
     """
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in measures:
         aggs += [F.max(m).alias(f"_max_{m}"), F.min(m).alias(f"_min_{m}"),
                  F.count(m).alias(f"_n_{m}")]
-    slots = weather.groupBy("city", "date", "hour").agg(*aggs).filter(F.col("readings") > 1)
+    slots = repeated_slots(weather).groupBy("city", "date", "hour").agg(*aggs)
     spreads = {m: (F.col(f"_max_{m}") - F.col(f"_min_{m}")).cast("double") for m in measures}
     disagreeing = sum((F.coalesce(spreads[m], F.lit(0.0)) > 0).cast("int") for m in measures)
     partly = sum(((F.col(f"_n_{m}") > 0) & (F.col(f"_n_{m}") < F.col("readings"))).cast("int")
