@@ -193,17 +193,14 @@ def repeated_slots(weather: DataFrame) -> DataFrame:
 def weather_repeated_readings(weather: DataFrame) -> DataFrame:
     """Slots (city, date, hour) with several readings, and whether they agree.
 
-    Exact copies are first collapsed over all columns (NULL equal to NULL),
-    which is an aggregation with map-side combining, so a slot with a huge
-    number of copies never gathers its rows in one task.
+    Exact copies are first collapsed over all columns (NULL equal to NULL).
     """
     columns = weather.columns
-    copies = weather.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = repeated_slots(weather).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (copies.groupBy("city", "date", "hour")
             .agg(F.sum("_copies").alias("readings"),
                  F.count(F.lit(1)).alias("_distinct"),
                  (F.max("temp") - F.min("temp")).alias("temp_spread"))
-            .filter(F.col("readings") > 1)
             .select("city", "date", "hour", "readings",
                     (F.col("readings") - F.col("_distinct")).alias("exact_repeats"),
                     "temp_spread"))

@@ -10,7 +10,8 @@ COLUMNS = "city string, date date, hour int, temp double, rain double, gust doub
           "humidity int, cloud int, pressure double"
 
 
-@pytest.mark.parametrize("report", [weather_reports.weather_station_spread])
+@pytest.mark.parametrize("report", [weather_reports.weather_station_spread,
+                                    weather_reports.weather_repeated_readings])
 def test_slots_read_once_are_not_aggregated(spark, capsys, report):
     day, rest = dt.date(2020, 3, 1), (0.0, 9.0, 4.0, 80, 10, 1010.0)
     rows = [("Aa", day, 6, 1.5, *rest), ("Aa", day, 6, 4.0, *rest), ("Aa", day, 6, 4.0, *rest),
