@@ -48,8 +48,8 @@ CHUNK = 1 << 14
 SMOOTHING = 0.1
 #: Words whose count is sent to every task, at most; others are joined.
 FREQUENT = 1 << 19
-#: Tokens scored at a time; bounds memory.
-SCORED = 1 << 16
+#: Tokens scored at a time; bounds memory. Those of one block stay in the processor's cache.
+SCORED, BLOCK = 1 << 16, 1 << 10
 
 
 class Vocabulary(NamedTuple):
@@ -100,23 +100,26 @@ class Network(NamedTuple):
         groups, size = self.word_bias.shape
         group = number // max(size, 1)
         group[number == self.context.shape[1] - 1] = groups
-        out = np.empty(len(number))
-        for i in range(0, len(number), 4096):
-            part = slice(i, i + 4096)
-            out[part] = _log_share(expected[part] @ self.group.T + self.group_bias, group[part])
+        out = _log_shares(expected, self.group, self.group_bias, group)
         order = np.argsort(group, kind="stable")
         bounds = np.searchsorted(group[order], np.arange(groups + 1))
         for g in np.flatnonzero(np.diff(bounds)):
             rows = order[bounds[g]:bounds[g + 1]]
-            out[rows] += _log_share(expected[rows] @ self.word[g].T + self.word_bias[g], number[rows] - g * size)
+            out[rows] += _log_shares(expected.take(rows, axis=0), self.word[g], self.word_bias[g],
+                                     number[rows] - g * size)
         return out / np.log(10)
 
 
-def _log_share(score: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Logarithm of the chosen column's share in each row, once scores are exponentiated."""
-    score -= score.max(axis=1, keepdims=True)
-    own = score[np.arange(len(score)), chosen].astype(np.float64)
-    return own - np.log(np.exp(score, out=score).sum(axis=1, dtype=np.float64))
+def _log_shares(expected: np.ndarray, target: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithm of the chosen target's share for each expected vector."""
+    out, ones = np.empty(len(chosen)), np.ones(len(bias), np.float32)
+    for i in range(0, len(chosen), BLOCK):
+        score = expected[i:i + BLOCK] @ target.T
+        score += bias
+        score -= score.max(axis=1, keepdims=True)
+        own = score[np.arange(len(score)), chosen[i:i + BLOCK]].astype(np.float64)
+        out[i:i + BLOCK] = own - np.log((np.exp(score, out=score) @ ones).astype(np.float64))
+    return out
 
 
 class LanguageModel(NamedTuple):
@@ -196,23 +199,12 @@ class Learner:
         views, squares = self._views()
         context, position, group, group_bias, word, word_bias = views
         step = min(max(len(number) // 64, 256), STEP)
+        in_order = np.uint16 if self.words < 1 << 16 else np.int32  # short numbers are sorted faster
 
         def move(i: int, at, slope: np.ndarray) -> None:
-            squares[i][at] += slope * slope
-            views[i][at] -= self.rate * slope / np.sqrt(squares[i][at])
-
-        def towards(own: np.ndarray, expected: np.ndarray, i: int, at) -> np.ndarray:
-            """Raise the share of each row's own target; returns the slopes of ``expected``."""
-            target = views[i][at]
-            share = expected @ target.T + views[i + 1][at]
-            share -= share.max(axis=1, keepdims=True)
-            np.exp(share, out=share)
-            share /= share.sum(axis=1, keepdims=True)
-            share[np.arange(len(own)), own] -= 1
-            pull = share @ target
-            move(i, at, share.T @ expected)
-            move(i + 1, at, share.sum(axis=0))
-            return pull
+            moved = squares[i][at] + slope * slope
+            squares[i][at] = moved
+            views[i][at] -= self.rate * slope / np.sqrt(moved)
 
         order = np.random.Generator(np.random.PCG64(len(number))).permutation(len(number))
         for i in range(0, len(order), step):
@@ -220,20 +212,68 @@ class Learner:
             own = np.where(number[rows] == self.words, self.groups, number[rows] // self.size)
             by_group = np.argsort(own.astype(np.int16), kind="stable")
             rows, own = rows[by_group], own[by_group]
-            near = before[:, rows]
-            vectors = context[near]
+            near = before.take(rows, axis=1)
+            vectors = context.take(near, axis=0)
             expected = np.einsum("ibd,id->bd", vectors, position)
-            pull = towards(own, expected, 2, slice(None))
-            bounds = np.searchsorted(own, np.arange(self.groups + 1))
-            for g in np.flatnonzero(np.diff(bounds)):
-                part = slice(bounds[g], bounds[g + 1])
-                pull[part] += towards(number[rows[part]] - g * self.size, expected[part], 4, g)
+            pull, *slopes = _slopes(expected[None], own[None], group[None], group_bias[None])
+            pull = pull[0]
+            move(2, slice(None), slopes[0][0])
+            move(3, slice(None), slopes[1][0])
+            first = np.searchsorted(own, np.arange(self.groups + 1))
+            for some, at, real in _alike(first):
+                here = number[rows[at]] - some[:, None] * self.size
+                more, *found = _slopes(expected.take(at, axis=0), np.where(real, here, 0),
+                                       word[some], word_bias[some], real)
+                pull[at[real]] += more[real]
+                move(4, some, found[0])
+                move(5, some, found[1])
             slope = (pull * position[:, None]).reshape(-1, WIDTH)
             move(1, slice(None), np.einsum("ibd,bd->id", vectors, pull) / len(rows))
-            near = near.ravel()
+            near = near.ravel().astype(in_order)
             by_word = np.argsort(near, kind="stable")
-            seen, first = np.unique(near[by_word], return_index=True)
-            move(0, seen, np.add.reduceat(slope[by_word], first))
+            near = near[by_word]
+            start = np.flatnonzero(np.append(True, near[1:] != near[:-1]))
+            move(0, near[start], np.add.reduceat(slope.take(by_word, axis=0), start))
+
+
+def _alike(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups with about as many rows each, so that they can be worked out at once.
+
+    The rows of group ``g`` start at ``first[g]``. Returns the groups, the places of
+    their rows, one line for each group, and which of these places are real: lines
+    are filled up to the longest, which is less than twice as long as any other.
+    """
+    size = np.diff(first)
+    order = np.argsort(-size, kind="stable")
+    order = order[:np.count_nonzero(size)]
+    while len(order):
+        most = size[order[0]]
+        n = np.count_nonzero(2 * size[order] > most)
+        some, order = order[:n], order[n:]
+        place = np.arange(most)
+        real = place < size[some, None]
+        yield some, first[some, None] + np.where(real, place, 0), real
+
+
+def _slopes(expected: np.ndarray, own: np.ndarray, target: np.ndarray, bias: np.ndarray,
+            real: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slopes of the rows' expected vectors, of the targets and of their biases.
+
+    They lead away from a larger share of each row's own target. The first axis
+    numbers lists of targets, each with rows of its own; only ``real`` rows count.
+    """
+    share = expected @ target.transpose(0, 2, 1)
+    share += bias[:, None]
+    share -= share.max(axis=2, keepdims=True)
+    np.exp(share, out=share)
+    total = share @ np.ones((share.shape[2], 1), np.float32)
+    share[np.arange(len(own))[:, None], np.arange(own.shape[1]), own] -= total[:, :, 0]
+    # The shares are never divided by their totals, as all else is smaller than they are.
+    part = 1 / total
+    if real is not None:
+        part *= real[:, :, None]
+    return ((share @ target) * part, share.transpose(0, 2, 1) @ (expected * part),
+            (part.transpose(0, 2, 1) @ share)[:, 0])
 
 
 def _fit_network(texts: DataFrame, vocabulary: Vocabulary, learner: Learner, tokens: int) -> Network:

@@ -284,6 +284,28 @@ def test_language_model_counts_and_sums_to_one(docs, rows, empty):
                for r in language_model.score_texts(docs, nothing).collect())
 
 
+def test_language_model_works_out_groups_of_like_size_together():
+    rng = np.random.default_rng(3)
+    size = np.append(rng.integers(0, 9, 60), 200)
+    first = np.concatenate([[0], np.cumsum(size)])
+    expected = rng.standard_normal((first[-1], 4)).astype(np.float32)
+    own = rng.integers(0, 5, first[-1])
+    target, bias = rng.standard_normal((61, 5, 4)).astype(np.float32), rng.standard_normal((61, 5)).astype(np.float32)
+    parts = list(language_model._alike(first))
+    assert len(parts) <= 5
+    assert sorted(np.concatenate([some for some, *_ in parts])) == list(np.flatnonzero(size))
+    for some, at, real in parts:
+        found = language_model._slopes(expected[at], own[at], target[some], bias[some], real)
+        for g, *slopes, n in zip(some, *found, size[some]):
+            x = expected[first[g]:first[g + 1]]
+            share = np.exp(x @ target[g].T + bias[g])
+            share /= share.sum(axis=1, keepdims=True)
+            share[np.arange(n), own[first[g]:first[g + 1]]] -= 1
+            np.testing.assert_allclose(slopes[0][:n], share @ target[g], atol=1e-4)
+            np.testing.assert_allclose(slopes[1], share.T @ x, atol=1e-4)
+            np.testing.assert_allclose(slopes[2], share.sum(axis=0), atol=1e-4)
+
+
 class Counts:
     """Stands in for the network and counts the tokens that it is shown."""
 
