@@ -31,6 +31,8 @@ FREQUENT = 1 << 20
 WIDTH, DRAWN = 128, 32
 #: Documents whose words are listed at a time where no index is needed; bounds memory.
 LISTED = 256
+#: Tokens from which on a word is hashed by itself.
+LONG = 32
 #: Bits of a posting's key that number the document; the others hold the word.
 DOCUMENT_BITS = 24
 #: Words whose ids a worker remembers, at most; it takes about 40 bytes for each.
@@ -41,10 +43,11 @@ LAST = np.uint32(1 << 31)
 
 
 # Kinds of bytes: basic letters and the two bytes of U+00C0 to U+00FF, digits, other
-# printable signs, and those that may have to be read with what is around them.
-_LETTER, _DIGIT, _SIGN, _ODD = 0, 1, 2, 3
+# printable signs, white space, and those that may have to be read with what is around them.
+_LETTER, _DIGIT, _SIGN, _SPACE, _ODD = 0, 1, 2, 3, 4
 _KIND = np.full(256, _ODD, np.int8)
 _KIND[32:127], _KIND[48:58], _KIND[39] = _SIGN, _DIGIT, _ODD
+_KIND[[32, *range(9, 14)]] = _SPACE
 _KIND[[*range(65, 91), *range(97, 123), *range(128, 192), 0xC3]] = _LETTER
 
 
@@ -60,20 +63,32 @@ def cut_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     kind = _KIND[data]
     sign = np.flatnonzero(data == 0xC3)  # the multiplication and division signs are no letters
     kind[sign[np.isin(data[np.minimum(sign + 1, len(data) - 1)], (0x97, 0xB7))]] = _ODD
-    odd = np.maximum.reduceat(kind, starts) == _ODD
-    new = np.zeros(len(data) + 1, bool)
-    new[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[ends[~odd]] -= 1
-    inside[starts[~odd]] += 1
-    new &= np.cumsum(inside, dtype=np.int8).astype(bool)
-    new[starts] = True
+    begins = np.zeros(len(data), bool)
+    begins[starts] = True
+    new = begins | (kind == _DIGIT)
+    new[1:] |= kind[1:] != kind[:-1]
+    new &= kind != _SPACE
     first = np.flatnonzero(new)
-    chunk = np.searchsorted(starts, first, "right") - 1
+    leads = begins[first]
+    chunk = np.cumsum(leads) - 1
+    odd = np.zeros(len(starts), bool)
+    odd[chunk[kind[first] == _ODD]] = True
+    whole = leads | ~odd[chunk]
+    first, chunk = first[whole], chunk[whole]
     last = np.append(first[1:], len(data))
     return first, np.minimum(last, ends[chunk]), ~odd[chunk]
 
 
+def _spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> str:
+    """The words between each start and end, with a space behind each."""
+    size = ends - starts + 1
+    upto = np.cumsum(size)
+    at = np.arange(size.sum()) + np.repeat(starts - (upto - size), size)
+    found = data.take(at, mode="clip")
+    found[upto - 1] = 32
+    return found.tobytes().decode()
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer that treats each word by itself.
 
@@ -85,6 +100,8 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Every core has a task of its own; more threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         last = np.zeros(self.tokenizer.get_vocab_size(), np.uint32)
         last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = LAST
@@ -93,8 +110,9 @@ class WordTokenizer:
 
     def clear(self) -> None:
         """Forget all words but the end of a document, which has hash 0."""
-        self.hash = np.zeros(2 * REMEMBERED, np.uint64)
-        self.place = np.zeros(2 * REMEMBERED, np.int32)  # 0 where no word is
+        slots = 1 << (2 * REMEMBERED - 1).bit_length()
+        self.hash = np.zeros(slots, np.uint64)
+        self.place = np.zeros(slots, np.int32)  # 0 where no word is
         self.ids, self.used = np.array([END | LAST], np.uint32), 1
         self.start = np.zeros(REMEMBERED + 2, np.int32)
         self.start[2], self.known, self.place[0] = 1, 2, 1
@@ -106,7 +124,7 @@ class WordTokenizer:
 
     def _slots(self, h: np.ndarray) -> np.ndarray:
         """For each hash its slot, or the free one where it belongs."""
-        slot = (h % np.uint64(len(self.hash))).astype(np.int64)
+        slot = (h & np.uint64(len(self.hash) - 1)).view(np.int64)
         moving = np.flatnonzero((self.hash[slot] != h) & (self.place[slot] > 0))
         while len(moving):
             slot[moving] = (slot[moving] + 1) % len(self.hash)
@@ -114,22 +132,23 @@ class WordTokenizer:
             moving = moving[(self.hash[at] != h[moving]) & (self.place[at] > 0)]
         return slot
 
-    def _learn(self, h: np.ndarray, new: list[str], single: np.ndarray) -> None:
+    def _learn(self, h: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               single: np.ndarray) -> None:
         order = np.argsort(~single, kind="stable")  # single words first
-        h, new, n = h[order], [new[i] for i in order], int(single.sum())
-        total, = self._tokenize([" ".join(new[:n])])
+        h, starts, ends, n = h[order], starts[order], ends[order], int(single.sum())
+        total, = self._tokenize([_spaced(data, starts[:n], ends[:n])])
         size = np.diff(np.flatnonzero(total & LAST), prepend=-1)
         if len(size) != n:
             raise ValueError("the tokenizer does not treat words by themselves")
-        others = self._tokenize(new[n:])
+        others = self._tokenize([data[a:b].tobytes().decode() for a, b in zip(starts[n:], ends[n:])])
         total = np.concatenate([total, *others])
         if self.used + len(total) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(total), np.uint32)])
         self.ids[self.used:self.used + len(total)] = total
-        places = self.known + np.arange(len(new))
+        places = self.known + np.arange(len(h))
         self.start[places + 1] = self.used + np.cumsum([*size, *map(len, others)])
-        self.used, self.known = self.used + len(total), self.known + len(new)
-        waiting = np.arange(len(new))
+        self.used, self.known = self.used + len(total), self.known + len(h)
+        waiting = np.arange(len(h))
         while len(waiting):  # words that want the same slot take it in turn
             slot = self._slots(h[waiting])
             _, first = np.unique(slot, return_index=True)
@@ -147,8 +166,7 @@ class WordTokenizer:
                 return place
             first = np.flatnonzero(place == 0)[first]
             if self.known + len(new) <= REMEMBERED:
-                found = [data[a:b].tobytes().decode() for a, b in zip(starts[first], ends[first])]
-                self._learn(new, found, single[first])
+                self._learn(new, data, starts[first], ends[first], single[first])
                 return self.place[self._slots(h)]
             self.clear()
             place = self.place[self._slots(h)]
@@ -204,6 +222,10 @@ def _token_hashes(bits: int) -> np.ndarray:
     return mix(np.arange(1, (1 << bits) + 1, dtype=np.uint64))
 
 
+def _hash_long(h: np.ndarray) -> np.uint64:
+    return (h * np.arange(1, 2 * len(h), 2, dtype=np.uint64)).sum()
+
+
 def list_words(tokens: list[np.ndarray]) -> Postings:
     """Postings of documents given by their marked token ids.
 
@@ -220,13 +242,21 @@ def list_words(tokens: list[np.ndarray]) -> Postings:
 def _count_words(tokens: list[np.ndarray], first: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of word and document, which are numbered from ``first``, and their counts."""
     ids, bounds = np.concatenate(tokens), np.cumsum([len(t) for t in tokens])
-    ends = np.flatnonzero(ids & LAST) + 1
+    ends = np.flatnonzero(ids >= LAST) + 1
     ids = ids & ~LAST
     starts = np.concatenate([[0], ends[:-1]])
-    place = np.arange(ends[-1]) - np.repeat(starts, ends - starts)
     hashes = _token_hashes(int(ids.max()).bit_length())
-    h = mix(np.add.reduceat(hashes[ids] * (2 * place + 1).astype(np.uint64), starts))
-    doc = np.searchsorted(bounds, starts, "right") + first
+    h = hashes.take(ids.take(starts))
+    more, k = np.flatnonzero(ends - starts > 1), 1
+    while len(more):  # the tokens of all words at place ``k``
+        if k == LONG:
+            h[more] = [_hash_long(hashes.take(ids[a:b])) for a, b in zip(starts[more], ends[more])]
+            break
+        at = starts.take(more) + k
+        h[more] += hashes.take(ids.take(at)) * np.uint64(2 * k + 1)
+        more, k = more[ends.take(more) > at + 1], k + 1
+    h = mix(h)
+    doc = np.repeat(np.arange(len(tokens)), np.diff(np.searchsorted(ends, bounds, "right"), prepend=0)) + first
     key = (h >> np.uint64(DOCUMENT_BITS + 1) << np.uint64(DOCUMENT_BITS)).view(np.int64) + doc
     return np.unique(key, return_counts=True)
 
@@ -273,6 +303,7 @@ class InvertedIndex:
     def __init__(self, tokens: list[np.ndarray], corpus: Corpus):
         found = list_words(tokens)
         self.documents, self.doc = len(tokens), found.doc
+        self.wanted, self.scored, self.left_out = np.ones(len(tokens), bool), len(tokens), 0
         first = np.flatnonzero(np.diff(found.word, prepend=-1))
         self.start = np.append(first, len(found.word))
         here = np.diff(self.start)
@@ -284,11 +315,24 @@ class InvertedIndex:
         self.first = np.searchsorted(found.doc[order], np.arange(len(tokens) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """Score of every document for all distinct words of document ``seed``."""
+        """Score of every document not left out for all distinct words of document ``seed``."""
         terms = self.terms[self.first[seed]:self.first[seed + 1]]
         size = self.start[terms + 1] - self.start[terms]
         at = np.arange(size.sum()) + np.repeat(self.start[terms] - (np.cumsum(size) - size), size)
-        return np.bincount(self.doc[at], self.weight[at], self.documents)
+        return np.bincount(self.doc.take(at), self.weight.take(at), self.documents)
+
+    def leave_out(self, doc: int) -> None:
+        """Score ``doc`` no more; it can still be a seed.
+
+        Postings are removed each time a quarter of the documents has been left out.
+        """
+        self.wanted[doc] = False
+        self.left_out += 1
+        if self.left_out * 4 > max(self.scored, 64):
+            keep = self.wanted[self.doc]
+            self.start = np.append(0, np.cumsum(keep))[self.start]
+            self.doc, self.weight = self.doc[keep], self.weight[keep]
+            self.scored, self.left_out = np.count_nonzero(self.wanted), 0
 
 
 def pack_shard(size: np.ndarray, index: InvertedIndex, window: int = WINDOW,
@@ -534,7 +578,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
         tokens = _ids(stored_ids)
         size = np.array([len(t) for t in tokens])
         index = InvertedIndex(tokens, known.value)
-        found = np.array(list(pack_shard(size, index, window, _copies(stored_ids))), np.int64).reshape(-1, 5)
+        found = []
+        for piece in pack_shard(size, index, window, _copies(stored_ids)):
+            found.append(piece)
+            index.leave_out(piece[0])
+        found = np.array(found, np.int64).reshape(-1, 5)
         parts = [tokens[d][s:s + n] & ~LAST for d, s, n, _, _ in found]
         first_sequence = shard.column("shard")[0].as_py() << 32
         columns = [found[:, 1], found[:, 2], [zlib.crc32(p.tobytes()) for p in parts],

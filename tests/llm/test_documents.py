@@ -364,6 +364,37 @@ def test_word_tokens_are_the_tokenizers(text):
     assert token_ids(text) == [*TOKENIZER().encode(text, add_special_tokens=False).ids, packing.END]
 
 
+def test_words_before_a_line_break_are_cut_like_others():
+    data = np.frombuffer("end.\nIt's 42\tß’x\r\nno".encode(), np.uint8)
+    starts, ends, single = packing.cut_words(data, np.array([0, len(data)]))
+    found = [data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
+    assert found == ["end", ".", "It's", "4", "2", "ß’x", "no"]
+    assert single.tolist() == [True, True, False, True, True, False, True]
+
+
+def test_documents_left_out_change_no_other_score():
+    rng = np.random.default_rng(6)
+    tokens = [rng.integers(3, 60, 40).astype(np.uint32) | packing.LAST for _ in range(200)]
+    found = packing.list_words(tokens)
+    corpus = packing.Corpus(200, 8000, *np.unique(found.word, return_counts=True))
+    whole, index = (packing.InvertedIndex(tokens, corpus) for _ in range(2))
+    for doc in range(150):
+        index.leave_out(doc)
+    assert len(index.doc) < len(whole.doc) / 2
+    for seed in (0, 149, 150, 199):
+        assert (index.scores(seed)[150:] == whole.scores(seed)[150:]).all()
+
+
+def test_words_of_many_tokens_are_told_apart():
+    long = np.arange(3, 103, dtype=np.uint32)
+    other = long[::-1].copy()
+    long[-1] |= packing.LAST
+    other[-1] |= packing.LAST
+    found = packing.list_words([np.concatenate([long, long]), other, long])
+    assert sorted(zip(found.doc.tolist(), found.count.tolist())) == [(0, 2), (1, 1), (2, 1)]
+    assert len(set(found.word.tolist())) == 2
+
+
 def test_words_are_learnt_anew_when_too_many(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED", 50)
     encoder = packing.WordTokenizer(packing.word_tokenizer_path())
