@@ -96,7 +96,9 @@ class Network(NamedTuple):
         return np.concatenate(parts) if parts else np.zeros(0)
 
     def _score(self, before: np.ndarray, number: np.ndarray) -> np.ndarray:
-        expected = sum(vectors[b] for vectors, b in zip(self.context, before))
+        expected = self.context[0].take(before[0], axis=0)
+        for vectors, b in zip(self.context[1:], before[1:]):
+            expected += vectors.take(b, axis=0)
         groups, size = self.word_bias.shape
         group = number // max(size, 1)
         group[number == self.context.shape[1] - 1] = groups
@@ -202,9 +204,7 @@ class Learner:
         in_order = np.uint16 if self.words < 1 << 16 else np.int32  # short numbers are sorted faster
 
         def move(i: int, at, slope: np.ndarray) -> None:
-            moved = squares[i][at] + slope * slope
-            squares[i][at] = moved
-            views[i][at] -= self.rate * slope / np.sqrt(moved)
+            _move(views[i], squares[i], at, slope, self.rate)
 
         order = np.random.Generator(np.random.PCG64(len(number))).permutation(len(number))
         for i in range(0, len(order), step):
@@ -236,6 +236,24 @@ class Learner:
             move(0, near[start], np.add.reduceat(slope.take(by_word, axis=0), start))
 
 
+def _move(values: np.ndarray, squares: np.ndarray, at, slope: np.ndarray, rate: float) -> None:
+    """Take a step against ``slope``, which is used up, and add its square to ``squares``."""
+    moved = slope * slope
+    if isinstance(at, slice):
+        squares += moved
+        np.sqrt(squares, out=moved)
+    else:
+        moved += squares.take(at, axis=0)
+        squares[at] = moved
+        np.sqrt(moved, out=moved)
+    slope *= rate
+    slope /= moved
+    if isinstance(at, slice):
+        values -= slope
+    else:
+        values[at] = np.subtract(values.take(at, axis=0), slope, out=slope)
+
+
 def _alike(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Groups with about as many rows each, so that they can be worked out at once.
 
@@ -272,8 +290,9 @@ def _slopes(expected: np.ndarray, own: np.ndarray, target: np.ndarray, bias: np.
     part = 1 / total
     if real is not None:
         part *= real[:, :, None]
-    return ((share @ target) * part, share.transpose(0, 2, 1) @ (expected * part),
-            (part.transpose(0, 2, 1) @ share)[:, 0])
+    pull = share @ target
+    pull *= part
+    return pull, share.transpose(0, 2, 1) @ (expected * part), (part.transpose(0, 2, 1) @ share)[:, 0]
 
 
 def _fit_network(texts: DataFrame, vocabulary: Vocabulary, learner: Learner, tokens: int) -> Network:

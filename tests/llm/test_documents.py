@@ -329,6 +329,18 @@ def test_language_model_learns_from_every_token(spark, monkeypatch):
     assert got.sum() == counts.count.sum() == 150_150
 
 
+@pytest.mark.parametrize("at", [slice(None), np.array([4, 0, 7])])
+def test_steps_shorten_with_the_squares_of_slopes_so_far(at):
+    rng = np.random.default_rng(5)
+    values, squares = rng.standard_normal((8, 3)), rng.random((8, 3)) + 1
+    slope = rng.standard_normal(values[at].shape)
+    new_values, new_squares = values.copy(), squares.copy()
+    new_squares[at] += slope ** 2
+    new_values[at] -= 0.1 * slope / np.sqrt(new_squares[at])
+    language_model._move(values, squares, at, slope, 0.1)
+    assert np.allclose(values, new_values) and np.allclose(squares, new_squares)
+
+
 def test_context_stays_within_a_text():
     number, first = np.array([3, 1, 0, 0, 2, 3, 1, 2, 1, 0], np.int32), np.array([0, 3, 4, 10])
     end = language_model.Vocabulary(
